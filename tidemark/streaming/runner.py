@@ -1,0 +1,69 @@
+"""Running a streaming query over bounded input, exactly once, and closing it at the end.
+
+A stream never learns that its input has ended, so windows and sessions
+that wait for the watermark stay open. :class:`BoundedReplay` unions the
+data stream with a marker stream over its own folder. After the data has
+been processed, :meth:`BoundedReplay.close` appends one marker row whose
+times lie far in the future: the watermark jumps past every real window,
+and the no-data batch that follows emits them. The marker's own window
+never closes, so it never reaches the output.
+
+All state lives in the shared checkpoint folder (``spark.checkpoint.dir``);
+the file sink's commit log makes output exactly-once across restarts.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tidemark.session import scratch_path
+
+# Far enough ahead to close every real window, and still inside the range pandas can hold.
+END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
+END_OF_INPUT_SECONDS = int(END_OF_INPUT.timestamp())
+
+
+class BoundedReplay:
+    """Checkpoint, sink and marker folders for one streaming job."""
+
+    def __init__(self, spark: SparkSession, label: str, root: str | None = None):
+        self.spark = spark
+        self.root = root or scratch_path(spark, label)
+        self.checkpoint = f"{self.root}/checkpoint"
+        self.output = f"{self.root}/output"
+        self.marker = f"{self.root}/marker"
+        self._marker_schema: T.StructType | None = None
+        self._marker_row: dict | None = None
+
+    def with_end_marker(self, stream: DataFrame, marker_row: dict) -> DataFrame:
+        """``stream`` plus the (still empty) marker stream; ``marker_row`` holds the far-future values."""
+        from tidemark.streaming.sources import read_landing
+
+        schema = stream.schema
+        self._marker_schema, self._marker_row = schema, marker_row
+        self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.marker)
+        return stream.unionByName(read_landing(self.spark, self.marker, schema))
+
+    def run(self, result: DataFrame, output_mode: str = "append") -> None:
+        """Process everything available now, then stop."""
+        query = (result.writeStream.format("parquet").option("path", self.output)
+                 .option("checkpointLocation", self.checkpoint).outputMode(output_mode)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def close(self, result: DataFrame) -> None:
+        """Append the end-of-input marker and run once more so every open window is emitted."""
+        if self._marker_schema is None:
+            raise RuntimeError("with_end_marker was not used for this stream")
+        values = [self._marker_row.get(f.name) for f in self._marker_schema.fields]
+        self.spark.createDataFrame([tuple(values)], self._marker_schema).write.mode("append").parquet(self.marker)
+        self.run(result)
+
+    def result(self, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.output)

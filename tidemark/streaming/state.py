@@ -1,0 +1,180 @@
+"""Keyed streaming state with ``applyInPandasWithState``.
+
+Each function takes a streaming DataFrame and returns the appended output
+stream. Within a micro-batch a key's rows are sorted by ``seq`` before they
+are folded into the state, so each key's rows must reach the stream in
+``seq`` order across micro-batches (a feed replayed in ascending ``seq``).
+State is one small row per key; output rows are appended, never revised.
+The work for a key within one micro-batch runs in one Python call, so the
+trigger size bounds how much a hot key puts on one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidemark.functions.bridge import _NULL, _decoded, _encode_rows, _encoded_fields
+from tidemark.session import ship_package_code
+
+ship_package_code()
+
+
+def _add(total, value):
+    """Null-skipping sum step: NaN propagates, only nulls stay null."""
+    if value is None:
+        return total
+    return value if total is None else total + value
+
+
+def _sorted_rows(pdfs: Iterator[pd.DataFrame], value: str) -> list[tuple]:
+    frames = [p for p in pdfs if not p.empty]
+    if not frames:
+        return []
+    pdf = pd.concat(frames).sort_values("seq")
+    values = [None if isnull else float(v) for v, isnull in zip(pdf[value], pdf[_NULL + value])]
+    return list(zip(pdf["seq"].tolist(), pdf["ts"].tolist(), values))
+
+
+def _prepare(df: DataFrame, key: str, value: str) -> DataFrame:
+    return df.select("seq", key, "ts", value, F.col(value).isNull().alias(_NULL + value))
+
+
+def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
+    return pd.DataFrame(_encode_rows(rows, schema), columns=[f.name for f in _encoded_fields(schema)])
+
+
+def rolling_sum_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                       out_col: str = "running_sum") -> DataFrame:
+    """One output row per input row: the key's running sum so far, with the row's own ts."""
+    out_schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField(key, df.schema[key].dataType),
+                               T.StructField("ts", T.LongType()), T.StructField(out_col, T.DoubleType())])
+    state_schema = T.StructType([T.StructField("total", T.DoubleType(), True)])
+
+    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        total = state.get[0] if state.exists else None
+        out = []
+        for seq, ts, v in _sorted_rows(pdfs, value):
+            total = _add(total, v)
+            out.append((seq, k[0], ts, total))
+        state.update((total,))
+        yield _frame(out, out_schema)
+
+    return (_prepare(df, key, value).groupBy(key)
+            .applyInPandasWithState(fold, T.StructType(_encoded_fields(out_schema)), state_schema,
+                                    "append", GroupStateTimeout.NoTimeout)
+            .select(*_decoded(out_schema)))
+
+
+def count_trigger_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                         n: int = 3) -> DataFrame:
+    """On every ``n``-th row of a key, its cumulative sum; count, sum and first ts live in state."""
+    out_schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("k", T.LongType()),
+                               T.StructField("ts", T.LongType()), T.StructField("total", T.DoubleType())])
+    state_schema = T.StructType([T.StructField("count", T.LongType()), T.StructField("total", T.DoubleType()),
+                                 T.StructField("first_ts", T.LongType())])
+
+    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        count, total, first_ts = state.get if state.exists else (0, None, None)
+        out = []
+        for _, ts, v in _sorted_rows(pdfs, value):
+            count += 1
+            total = _add(total, v)
+            first_ts = ts if first_ts is None else first_ts
+            if count % n == 0:
+                out.append((k[0], count, first_ts, total))
+        state.update((count, total, first_ts))
+        yield _frame(out, out_schema)
+
+    return (_prepare(df, key, value).groupBy(key)
+            .applyInPandasWithState(fold, T.StructType(_encoded_fields(out_schema)), state_schema,
+                                    "append", GroupStateTimeout.NoTimeout)
+            .select(*_decoded(out_schema)))
+
+
+def count_window_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                        n: int = 3) -> DataFrame:
+    """Sums of disjoint runs of ``n`` rows per key; the open run waits in state, incomplete runs never emit."""
+    out_schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("run", T.LongType()),
+                               T.StructField("ts", T.LongType()), T.StructField("total", T.DoubleType())])
+    state_schema = T.StructType([T.StructField("runs", T.LongType()), T.StructField("open", T.LongType()),
+                                 T.StructField("total", T.DoubleType()), T.StructField("first_ts", T.LongType())])
+
+    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        runs, open_rows, total, first_ts = state.get if state.exists else (0, 0, None, None)
+        out = []
+        for _, ts, v in _sorted_rows(pdfs, value):
+            if open_rows == 0:
+                first_ts, total = ts, None
+            open_rows += 1
+            total = _add(total, v)
+            if open_rows == n:
+                runs += 1
+                out.append((k[0], runs, first_ts, total))
+                open_rows, total, first_ts = 0, None, None
+        state.update((runs, open_rows, total, first_ts))
+        yield _frame(out, out_schema)
+
+    return (_prepare(df, key, value).groupBy(key)
+            .applyInPandasWithState(fold, T.StructType(_encoded_fields(out_schema)), state_schema,
+                                    "append", GroupStateTimeout.NoTimeout)
+            .select(*_decoded(out_schema)))
+
+
+def timer_average_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
+                         delay_s: int = 3, watermark_delay: str = "0 seconds") -> DataFrame:
+    """Event-time timers: each reading sets a timer at ``ts + delay``; when the watermark passes it,
+    the key's mean over everything received so far is emitted. Equal timers merge.
+
+    A timer whose time the watermark has already passed fires at once. The
+    state holds the count, the sum and the pending timer times of the key.
+    """
+    out_schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("ts", T.LongType()),
+                               T.StructField("fire_ts", T.LongType()),
+                               T.StructField("avg_temperature", T.DoubleType())])
+    state_schema = T.StructType([T.StructField("count", T.LongType()), T.StructField("total", T.DoubleType()),
+                                 T.StructField("pending", T.ArrayType(T.LongType()))])
+
+    def mean(count, total):
+        return None if count == 0 or total is None else total / count
+
+    def on_rows(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if k[0] is None:
+            yield _frame([], out_schema)
+            return
+        count, total, pending = state.get if state.exists else (0, None, [])
+        pending = set(pending or [])
+        watermark_s = state.getCurrentWatermarkMs() / 1000.0
+        out = []
+        if state.hasTimedOut:
+            due = sorted(t for t in pending if t <= watermark_s)
+            for t in due:
+                out.append((k[0], t - delay_s, t, mean(count, total)))
+            pending -= set(due)
+        else:
+            for _, ts, v in _sorted_rows(pdfs, value):
+                if v is not None:
+                    count += 1
+                    total = v if total is None else total + v
+                fire = ts + delay_s
+                if fire <= watermark_s:
+                    out.append((k[0], ts, fire, mean(count, total)))
+                else:
+                    pending.add(fire)
+        state.update((count, total, sorted(pending)))
+        if pending:
+            state.setTimeoutTimestamp(int(min(pending)) * 1000)
+        yield _frame(out, out_schema)
+
+    prepared = (_prepare(df, key, value).withColumn("_event_time", F.timestamp_seconds("ts"))
+                .withWatermark("_event_time", watermark_delay))
+    return (prepared.groupBy(key)
+            .applyInPandasWithState(on_rows, T.StructType(_encoded_fields(out_schema)), state_schema,
+                                    "append", GroupStateTimeout.EventTimeTimeout)
+            .select(*_decoded(out_schema)))
+
