@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+# \A and \z anchor the whole value: Java's $ would also match before a trailing line break.
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 # Characters a strict trim removes: space and the C0 control characters.
 _EDGE_JUNK = r"^[\x00-\x20]+|[\x00-\x20]+$"
 

@@ -191,7 +191,12 @@ def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, tuple[st
           for n, (kind, _) in aggs.items()])
     # One row per hot block: far smaller than the data; Spark broadcasts it only
     # when its measured size is under the broadcast threshold.
-    joined = within.join(prefixes, [*keys, block], "left")
+    renamed = prefixes.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
+                              F.col(block).alias("_pb"), *[c for c in prefixes.columns if c.startswith("_pre")])
+    cond = within[block] == F.col("_pb")
+    for i, k in enumerate(keys):
+        cond = cond & within[k].eqNullSafe(F.col(f"_pk{i}"))
+    joined = within.join(renamed, cond, "left")
     combined = [
         _combine(kind, F.col(f"_pre_{n}"), F.col(f"_in_{n}"), F.col("_pre_rows")).alias(n)
         for n, (kind, _) in aggs.items()

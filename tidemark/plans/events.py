@@ -11,7 +11,10 @@ from tidemark.sources.tables import read_table
 
 
 def event_type_window_avg(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean event value per event type per 3-hour event-time window (ts read as UTC wall time)."""
+    """Mean event value per event type per 3-hour event-time window (ts read as UTC wall time).
+
+    A row without a time belongs to no window and is left out.
+    """
     events = read_table(spark, folder, "events").select("ts", "event_type", "value")
     return window_aggregate(events, ["event_type"], ntz_as_utc(F.col("ts")), "3 hours",
                             {"avg_value": ("avg", "value")}, carry=None)

@@ -3,4 +3,5 @@
 EVENT_TYPE_WINDOW_AVG_SQL = (
     "SELECT event_type, to_timestamp(ws) AS window_start, to_timestamp(ws + 10800) AS window_end, "
     "avg(value) AS avg_value "
-    "FROM (SELECT *, (epoch_us(ts) // 10800000000) * 10800 AS ws FROM events) GROUP BY event_type, ws")
+    "FROM (SELECT *, (epoch_us(ts) // 10800000000) * 10800 AS ws FROM events WHERE ts IS NOT NULL) "
+    "GROUP BY event_type, ws")
