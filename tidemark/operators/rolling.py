@@ -83,9 +83,9 @@ def sliding_count_all(df: DataFrame, value: str, size: int = 3, order: str = "se
                        block_rows=block_rows)
     spread = numbered.select(
         "*", F.explode(F.sequence(F.col("_rn"), F.col("_rn") + F.lit(size - 1))).alias("_end"))
-    oldest = F.min_by(F.struct(*[F.col(c) for c in carry]), F.col("_rn"))
+    # One min_by per carried column keeps fixed-width buffers, so the aggregate stays hash-based.
     grouped = (spread.groupBy("_end")
                .agg(F.max("_rn").alias("_last_rn"), F.max_by(order, "_rn").alias(order),
-                    oldest.alias("_oldest"), F.sum(value).alias(out_col))
+                    *[F.min_by(c, "_rn").alias(c) for c in carry], F.sum(value).alias(out_col))
                .where(F.col("_last_rn") == F.col("_end")))
-    return grouped.select(order, *[F.col(f"_oldest.{c}").alias(c) for c in carry], out_col)
+    return grouped.select(order, *carry, out_col)
