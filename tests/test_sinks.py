@@ -87,3 +87,36 @@ def test_job_runner_writes_outputs(spark, sf001, tmp_path):
     jobs.run_job(spark, "car_sliding_three_sum_job", sf001, out)
     assert spark.read.parquet(f"{out}/car_sliding_three_sum_job-parsed").count() == \
         len(_lines(f"{out}/car_sliding_three_sum_job"))
+
+
+def test_job_on_raw_text_files(spark, tmp_path):
+    # A made-up raw feed in the original comma-separated layout, with one damaged line.
+    raw = ["0,sensor1,1", "1,sensor1,4", "1,sensor2,2", "oops", "2,sensor1,7", "2,sensor2,5"]
+    src = tmp_path / "raw"
+    src.mkdir()
+    (src / "sensorData.csv").write_text("\n".join(raw))
+    out = str(tmp_path / "out")
+    jobs.run_job_on_text(spark, "sensor_rolling_sum_job", str(src), out)
+    assert sorted(_lines(f"{out}/sensor_rolling_sum_job")) == sorted(
+        ["0,sensor1,1.0", "1,sensor1,5.0", "1,sensor2,2.0", "2,sensor1,12.0", "2,sensor2,7.0"])
+    bad = spark.read.parquet(f"{out}/sensor_rolling_sum_job-quarantine").collect()
+    assert [(r["seq"], r["line"]) for r in bad] == [(4, "oops")]
+
+
+def test_paced_arrival(spark):
+    import datetime as dt
+
+    from tidemark.operators.clocks import with_arrival_time
+
+    start = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+    df = with_arrival_time(spark.range(1, 4).withColumnRenamed("id", "seq"), "paced", start=start, step_ms=500)
+    got = [r["arrival_time"].replace(tzinfo=None) for r in df.orderBy("seq").collect()]
+    base = start.replace(tzinfo=None)
+    assert got == [base, base + dt.timedelta(milliseconds=500), base + dt.timedelta(seconds=1)]
+
+
+def test_command_line_lists_jobs(capsys):
+    from tidemark.__main__ import main
+
+    main(["list"])
+    assert "sensor_rolling_sum_job" in capsys.readouterr().out

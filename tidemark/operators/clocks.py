@@ -24,6 +24,27 @@ def with_event_time(df: DataFrame, ts_col: str = "ts", out_col: str = "event_tim
     raise ValueError("unit must be 's' or 'ms'")
 
 
+def with_arrival_time(df: DataFrame, how: str = "paced", out_col: str = "arrival_time",
+                      start=None, step_ms: int = 500, order: str = "seq", source: str | None = None) -> DataFrame:
+    """Stamp each row with the time it arrived, for processing-time windows.
+
+    * ``"paced"``: ``start + (order - 1) * step_ms``, a replay at a fixed rate,
+      which makes arrival windows reproducible;
+    * ``"column"``: copy an existing timestamp column ``source``;
+    * ``"now"``: the wall clock when the query runs.
+    """
+    if how == "paced":
+        start_us = 0 if start is None else int(start.timestamp() * 1_000_000)
+        stamp = F.timestamp_micros(F.lit(start_us) + (F.col(order) - 1) * F.lit(step_ms * 1000))
+    elif how == "column":
+        stamp = F.col(source)
+    elif how == "now":
+        stamp = F.current_timestamp()
+    else:
+        raise ValueError("how must be 'paced', 'column' or 'now'")
+    return df.withColumn(out_col, stamp)
+
+
 def ntz_as_utc(col: Column) -> Column:
     """A TIMESTAMP_NTZ wall-clock value read as UTC, independent of the session time zone."""
     return F.make_timestamp(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col),

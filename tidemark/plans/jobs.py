@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import clocks, rolling as roll, rows
 from tidemark.operators.timers import timer_average
 from tidemark.plans import cars, purchases, sensors
-from tidemark.plans.ingest import parse_feed
+from tidemark.operators.ingest import parse_lines
+from tidemark.plans.ingest import FORMATS, parse_feed
 from tidemark.sinks.files import fan_out, write_csv_lines, write_text
 from tidemark.sources.tables import read_feed
+from tidemark.sources.text import read_lines
 
 
 @dataclass(frozen=True)
@@ -149,18 +151,29 @@ JOBS: dict[str, LineJob] = {
 
 
 def run_job(spark: SparkSession, name: str, folder: str, out_dir: str) -> DataFrame:
-    """Run a job: quarantine bad lines, write its CSV output(s), and the parsed rows if it taps them.
+    """Run a job on its landing feed table in ``folder``; see :func:`run_job_on_lines`."""
+    return run_job_on_lines(spark, name, read_feed(spark, folder, JOBS[name].feed), out_dir)
 
-    Output folders are ``<out_dir>/<name><suffix>`` (``out`` has no suffix),
-    ``<out_dir>/<name>-quarantine`` and ``<out_dir>/<name>-parsed``.
+
+def run_job_on_text(spark: SparkSession, name: str, path: str, out_dir: str) -> DataFrame:
+    """Run a job on raw text file(s): lines are numbered in file order and arrive with their file."""
+    return run_job_on_lines(spark, name, read_lines(spark, path, arrival_col="arrival_time"), out_dir)
+
+
+def run_job_on_lines(spark: SparkSession, name: str, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantine bad lines, write the job's CSV output(s), and the parsed rows if it taps them.
+
+    ``lines`` has ``seq``, ``arrival_time`` and ``line``. Output folders are
+    ``<out_dir>/<name><suffix>`` (``out`` has no suffix), ``<out_dir>/<name>-quarantine``
+    and ``<out_dir>/<name>-parsed``.
     """
     job = JOBS[name]
-    parsed = parse_feed(spark, folder, job.feed)
+    parsed = parse_lines(lines, FORMATS[job.feed])
     base = out_dir.rstrip("/") + "/" + name
     parsed.bad.write.mode("overwrite").parquet(base + "-quarantine")
     if job.tap:
         parsed.good.write.mode("overwrite").parquet(base + "-parsed")
-    result = job.build(parsed.good, read_feed(spark, folder, job.feed))
+    result = job.build(parsed.good, lines)
     targets = {suffix: (out.columns, base + ("" if suffix == "out" else suffix), out.mode)
                for suffix, out in job.outputs.items()}
     if len(targets) > 1:

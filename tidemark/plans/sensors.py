@@ -33,6 +33,15 @@ def expand_unit_conversion(spark: SparkSession, folder: str) -> DataFrame:
                                  keep=["seq", "ts", "sensor_id"])
 
 
+def dedup_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings without redelivered copies: of rows with equal ts, sensor_id and temperature, keep the
+    first arrival (lowest seq). Each copy group is pre-aggregated per task before the shuffle."""
+    df = readings(spark, folder)
+    return (df.groupBy("ts", "sensor_id", "temperature")
+            .agg(F.min("seq").alias("seq"), F.min_by("arrival_time", "seq").alias("arrival_time"))
+            .select("seq", "arrival_time", "ts", "sensor_id", "temperature"))
+
+
 def readings_per_probe(spark: SparkSession, folder: str) -> DataFrame:
     return count_by_key(readings(spark, folder), "sensor_id")
 

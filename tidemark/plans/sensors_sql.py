@@ -106,3 +106,7 @@ ROLLING_STATS_EXPORT_SQL = (
     f"SELECT seq, ts, sensor_id, sum(temperature) OVER ({_RUN}) AS running_sum, "
     f"min(temperature) OVER ({_RUN}) AS running_min, max(temperature) OVER ({_RUN}) AS running_max "
     f"FROM sensor_readings")
+
+DEDUP_SENSOR_READINGS_SQL = (
+    "SELECT min(seq) AS seq, arg_min(arrival_time, seq) AS arrival_time, ts, sensor_id, temperature "
+    "FROM sensor_readings GROUP BY ts, sensor_id, temperature")

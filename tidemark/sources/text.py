@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str, seq_col: str = "seq") -> DataFrame:
-    """Read text file(s) at ``path`` as ``(seq BIGINT, line STRING)``, seq from 1 in file order."""
+def read_lines(spark: SparkSession, path: str, seq_col: str = "seq", arrival_col: str | None = None) -> DataFrame:
+    """Read text file(s) at ``path`` as ``(seq BIGINT, line STRING)``, seq from 1 in file order.
+
+    With ``arrival_col``, each line also gets its file's modification time as
+    its arrival time (a file landed as a whole).
+    """
     raw = (spark.read.text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_file"),
-                   F.col("_metadata.file_block_start").alias("_block"))
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.col("_metadata.file_modification_time").alias("_arrival"))
            .withColumn("_mono", F.monotonically_increasing_id()))
     splits = (raw.groupBy("_file", "_block")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first_mono")))
@@ -26,4 +31,4 @@ def read_lines(spark: SparkSession, path: str, seq_col: str = "seq") -> DataFram
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(order), F.lit(0)))
     return (raw.join(splits.select("_file", "_block", "_offset", "_first_mono"), ["_file", "_block"])
             .select((F.col("_offset") + F.col("_mono") - F.col("_first_mono") + 1).alias(seq_col),
-                    "line"))
+                    *([F.col("_arrival").alias(arrival_col)] if arrival_col else []), "line"))
