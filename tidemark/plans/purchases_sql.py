@@ -7,7 +7,8 @@ def unit_sessions(table: str, having: str = "") -> str:
     order = f"PARTITION BY {_KEY} ORDER BY arrival_time"
     return (f"WITH o AS (SELECT *, CASE WHEN arrival_time - lag(arrival_time) OVER ({order}) "
             f"<= INTERVAL 10 SECOND THEN 0 ELSE 1 END AS brk FROM {table}), "
-            f"s AS (SELECT *, sum(brk) OVER ({order} ROWS UNBOUNDED PRECEDING) AS sid FROM o) "
+            # RANGE: rows with the same arrival time always share a session id.
+            f"s AS (SELECT *, sum(brk) OVER ({order} RANGE UNBOUNDED PRECEDING) AS sid FROM o) "
             f"SELECT {_KEY}, min(arrival_time) AS session_start, "
             f"max(arrival_time) + INTERVAL 10 SECOND AS session_end, count(*) AS quantity "
             f"FROM s GROUP BY {_KEY}, sid {having}")
