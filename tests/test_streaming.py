@@ -200,3 +200,34 @@ def test_ingest_stream_exactly_once(spark, tmp_path):
     assert sorted(good + bad) == list(range(len(raw)))
     exp = parse_lines(spark.createDataFrame(rows, FEED_SCHEMAS["sensor_lines"]), SENSOR_LINE)
     assert sorted(good) == sorted(r["seq"] for r in exp.good.collect())
+
+
+def test_word_count_over_arriving_text_files(spark, tmp_path):
+    import os
+
+    from tidemark.plans.streams import run_text_word_count
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "one.txt").write_text("a b a\n\n  \n")
+    os.utime(landing / "one.txt", (1772438400, 1772438400))
+    root = str(tmp_path / "job")
+    run_text_word_count(spark, str(landing), root)
+    (landing / "two.txt").write_text("b  c\n")
+    os.utime(landing / "two.txt", (1772438407, 1772438407))
+    out = run_text_word_count(spark, str(landing), root, close=True)
+    got = sorted((r["word"], r["window_start"].timestamp(), r["count"]) for r in out.collect())
+    first, second = 1772438400.0, 1772438405.0
+    assert got == [("", first, 1), ("", second, 1), ("a", first, 2), ("b", first, 1), ("b", second, 1),
+                   ("c", second, 1)]
+
+
+def test_fan_out_stream(spark, tmp_path, sensor_feed):
+    rows, landing, _ = sensor_feed
+    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=2)
+    targets = {"ids": (["seq", "sensor_id"], str(tmp_path / "ids")), "temps": (["seq", "temperature"],
+                                                                              str(tmp_path / "temps"))}
+    batches.fan_out_stream(stream, targets, str(tmp_path / "ckpt")).awaitTermination()
+    ids = spark.read.text(str(tmp_path / "ids")).count()
+    temps = spark.read.text(str(tmp_path / "temps")).count()
+    assert ids == temps == len(rows)

@@ -16,7 +16,7 @@ from tidemark.operators.ingest import SENSOR_LINE
 from tidemark.plans import purchases
 from tidemark.streaming import batches, state
 from tidemark.streaming.runner import END_OF_INPUT, END_OF_INPUT_SECONDS, BoundedReplay
-from tidemark.streaming.sources import read_feed_stream
+from tidemark.streaming.sources import read_feed_stream, read_text_stream
 
 # How far arrival time may step back before a row counts as late on a stream.
 ARRIVAL_DELAY = "10 minutes"
@@ -114,18 +114,34 @@ def stream_purchase_bulk_alert(spark: SparkSession, folder: str) -> DataFrame:
     return _run_closed(spark, "stream-bulk-alert", src, marker, build)
 
 
+def word_counts_stream(lines: DataFrame, window: str = "5 seconds", delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """Occurrences of each word per arrival window on a stream of ``arrival_time``, ``line`` rows."""
+    words = (lines.withWatermark("arrival_time", delay)
+             .select(F.window("arrival_time", window).alias("w"), F.explode(tokens("line")).alias("word")))
+    agg = words.groupBy("word", "w").agg(F.count(F.lit(1)).alias("count"))
+    return agg.select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+
+
 def streaming_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
-    src = read_feed_stream(spark, folder, "text_lines")
+    src = read_feed_stream(spark, folder, "text_lines").select("arrival_time", "line")
     marker = {"arrival_time": END_OF_INPUT, "line": ""}
+    return _run_closed(spark, "stream-word-count", src, marker, word_counts_stream)
 
-    def build(stream: DataFrame) -> DataFrame:
-        words = (stream.withWatermark("arrival_time", ARRIVAL_DELAY)
-                 .select(F.window("arrival_time", "5 seconds").alias("w"), F.explode(tokens("line")).alias("word")))
-        agg = words.groupBy("word", "w").agg(F.count(F.lit(1)).alias("count"))
-        return agg.select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          "count")
 
-    return _run_closed(spark, "stream-word-count", src, marker, build)
+def run_text_word_count(spark: SparkSession, landing: str, root: str, close: bool = False) -> DataFrame:
+    """Word counts per 5 s of arrival over a folder of arriving text files.
+
+    Each call processes the files that have arrived since the last one
+    (state and progress live under ``root``); ``close=True`` marks the end of
+    input and emits the windows still open. Returns the counts emitted so far.
+    """
+    replay = BoundedReplay(spark, "text-word-count", root=root)
+    src = read_text_stream(spark, landing)
+    result = word_counts_stream(replay.with_end_marker(src, {"arrival_time": END_OF_INPUT, "line": ""}))
+    replay.run(result)
+    if close:
+        replay.close(result)
+    return replay.result(result.schema)
 
 
 def stream_ingest_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:

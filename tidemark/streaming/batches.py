@@ -75,3 +75,28 @@ def sliding_all_stream(rows: DataFrame, value: str, out_path: str, state_path: s
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def fan_out_stream(rows: DataFrame, targets: dict[str, tuple[list[str], str]], checkpoint: str,
+                   available_now: bool = True) -> StreamingQuery:
+    """Write several projections of one stream, computed once per micro-batch.
+
+    ``targets`` maps a name to ``(columns, path)``; each micro-batch is
+    cached once and written as headerless CSV lines to
+    ``<path>/batch_id=<n>`` for every target.
+    """
+    from tidemark.sinks.files import write_csv_lines
+
+    paths = [path for _, path in targets.values()]
+    if len(set(paths)) != len(paths):
+        raise ValueError("fan-out targets must have distinct paths")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for columns, path in targets.values():
+            write_csv_lines(batch, columns, batch_folder(path, batch_id), mode="overwrite")
+        batch.unpersist()
+
+    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

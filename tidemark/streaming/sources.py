@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.sources.tables import FEED_SCHEMAS
@@ -24,6 +25,15 @@ def read_feed_stream(spark: SparkSession, folder: str, name: str,
                         max_files_per_trigger=max_files_per_trigger)
 
 
-def read_text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Arriving plain-text files as a stream of ``value`` lines (the socket-free line source)."""
-    return spark.readStream.text(path)
+def read_text_stream(spark: SparkSession, path: str, arrival_col: str = "arrival_time",
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving plain-text files as a stream of ``line`` rows, stamped with their file's arrival.
+
+    This replaces a socket line source: producers drop files into ``path``
+    and every line of a file arrives at the file's modification time.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select(F.col("_metadata.file_modification_time").alias(arrival_col),
+                                    F.col("value").alias("line"))
