@@ -78,3 +78,42 @@ def test_window_apply_counts_sessions(spark):
     assert sorted(r["quantity"] for r in out.collect()) == [1, 2, 3]
     ends = sorted(r["session_end"] for r in out.select(F.col("session_end")).collect())
     assert len(ends) == 3
+
+
+def test_window_apply_split_path_equals_window_path(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(3)
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+    t, data = 0.0, []
+    for _ in range(400):
+        t += rng.choice([0.5, 1, 3, 9.9, 10, 10.5, 25])
+        data.append((1 if rng.random() < 0.8 else 2, 1, 0, t0 + dt.timedelta(seconds=t)))
+    df = spark.createDataFrame(data, "ts_ms long, product_id int, customer_id int, arrival_time timestamp")
+    schema = T.StructType([T.StructField("ts_ms", T.LongType()), T.StructField("product_id", T.IntegerType()),
+                           T.StructField("customer_id", T.IntegerType()),
+                           T.StructField("session_start", T.TimestampType()),
+                           T.StructField("session_end", T.TimestampType()),
+                           T.StructField("quantity", T.LongType())])
+    keys = ["ts_ms", "product_id", "customer_id"]
+    small = udfs.window_apply(df, keys, "arrival_time", 10.0, user.count_units, ["arrival_time"], schema,
+                              block_rows=20)
+    large = udfs.window_apply(df, keys, "arrival_time", 10.0, user.count_units, ["arrival_time"], schema)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
+
+
+def test_timer_split_path_equals_window_path(spark):
+    from tidemark.operators.timers import timer_average
+
+    rows = [(i, "hot" if i % 5 else "cold", i // 3, None if i % 17 == 0 else float(i % 9)) for i in range(500)]
+    df = spark.createDataFrame(rows, "seq long, sensor_id string, ts long, temperature double")
+    split = timer_average(df, block_rows=10)
+    plain = timer_average(df)
+    def key(r):
+        return r["sensor_id"], r["ts"]
+
+    a = sorted(split.collect(), key=key)
+    b = sorted(plain.collect(), key=key)
+    assert [(r["sensor_id"], r["ts"], r["fire_ts"]) for r in a] == [(r["sensor_id"], r["ts"], r["fire_ts"]) for r in b]
+    assert all(math.isclose(x["avg_temperature"], y["avg_temperature"], rel_tol=1e-9) for x, y in zip(a, b))
