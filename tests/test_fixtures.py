@@ -1,5 +1,5 @@
-"""Small hand-built cases with known answers: the probe series of the original course data and
-out-of-order, repeated-time input that the saved outputs never exercised."""
+"""Small hand-built cases with known answers: one probe's rising series, and out-of-order,
+repeated-time input with values that rise and fall."""
 
 from __future__ import annotations
 

@@ -90,7 +90,7 @@ def test_job_runner_writes_outputs(spark, sf001, tmp_path):
 
 
 def test_job_on_raw_text_files(spark, tmp_path):
-    # A made-up raw feed in the original comma-separated layout, with one damaged line.
+    # A made-up raw feed in the plain comma-separated layout, with one damaged line.
     raw = ["0,sensor1,1", "1,sensor1,4", "1,sensor2,2", "oops", "2,sensor1,7", "2,sensor2,5"]
     src = tmp_path / "raw"
     src.mkdir()

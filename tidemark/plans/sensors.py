@@ -12,7 +12,7 @@ from tidemark.operators.windows import window_aggregate
 from tidemark.sources.tables import read_feed
 
 HOT_PROBE = "hq/cold-room-0/th-main"
-# Linear conversion coefficients of the original double-emit job (not Fahrenheit).
+# Coefficients of the double-emit conversion value * 9 / 12 + 32, as the jobs specify (not 9/5 Fahrenheit).
 CONVERSION = (9.0, 12.0, 32.0)
 WINDOW_S = 3
 
