@@ -87,3 +87,12 @@ def test_hot_key_is_split(spark):
     assert "_blk" in text
     got = {r["seq"]: r["s"] for r in plan.collect()}
     assert got[399] == 300.0 and got[396] == 100.0
+
+
+def test_null_hot_key(spark):
+    rows = [(i, None if i % 3 else "k", i % 7, float(i % 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq long, key string, ts long, v double")
+    out = running(df, ["key"], "seq", {"s": ("sum", "v"), "f": ("first", "ts")}, block_rows=20, max_hot_keys=4)
+    expected = _fold([(s, k, t, v) for s, k, t, v in rows])
+    got = {r["seq"]: (r["s"], r["f"]) for r in out.collect()}
+    assert got == {seq: (e[0], e[4]) for seq, e in expected.items()}

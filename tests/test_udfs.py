@@ -117,3 +117,12 @@ def test_timer_split_path_equals_window_path(spark):
     b = sorted(plain.collect(), key=key)
     assert [(r["sensor_id"], r["ts"], r["fire_ts"]) for r in a] == [(r["sensor_id"], r["ts"], r["fire_ts"]) for r in b]
     assert all(math.isclose(x["avg_temperature"], y["avg_temperature"], rel_tol=1e-9) for x, y in zip(a, b))
+
+
+def test_fold_with_null_hot_key(spark):
+    rows = [(i, i, None if i % 4 else 3, float(i % 6)) for i in range(200)]
+    df = spark.createDataFrame(rows, "seq long, ts long, car_id long, value double")
+    folded = udfs.fold_by_key(df, ["car_id"], "seq", user.sum_speeds, ["ts", "car_id", "value"], block_rows=15)
+    builtin = rolling(df, "car_id", "value", ["sum"], carry="first")
+    got = {r["seq"]: (r["ts"], r["value"]) for r in folded.collect()}
+    assert got == {r["seq"]: (r["ts"], r["running_sum"]) for r in builtin.collect()}

@@ -33,6 +33,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_MAX_HOT_KEYS = 1024
@@ -99,7 +100,12 @@ def _prefix_of_blocks(kind: str, col: str, spec) -> Column:
 
 
 class Blocks:
-    """Rows tagged with a block column, and how the blocks were cut."""
+    """Rows tagged with a block column, and how the blocks were cut.
+
+    ``keys`` are the columns to partition and join by: the caller's keys, or
+    non-null stand-ins for them when some key value is null (so every join
+    stays a plain equi-join on the window's own partitioning).
+    """
 
     def __init__(self, tagged: DataFrame, keys: list[str], split: bool, hot_flag: Column,
                  block: str = "_blk"):
@@ -114,6 +120,26 @@ class Blocks:
         return self.keys + ([self.block] if self.split else [])
 
 
+def _filler(dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return F.lit(0).cast("timestamp").cast(dtype)
+    return F.lit(0).cast(dtype)
+
+
+def _non_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by (value or filler, is-null flag): equal exactly when the keys are null-safe equal."""
+    names = []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType
+        df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), _filler(dtype))).withColumn(f"_kn{i}", F.col(k).isNull())
+        names += [f"_kv{i}", f"_kn{i}"]
+    return df, names
+
+
 def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int = DEFAULT_BLOCK_ROWS,
                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> Blocks:
     """Tag rows with ``_blk``: contiguous ``order`` ranges of a hot key, else one block per key."""
@@ -122,7 +148,9 @@ def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int =
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")))
     summary = stats.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest"),
-                        F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+                        F.min("_lo").alias("lo"), F.max("_hi").alias("hi"),
+                        F.max(F.greatest(F.lit(False), F.lit(False), *[F.col(k).isNull() for k in keys]))
+                        .alias("null_key")).first()
     total = summary["total"] or 0
     largest = summary["largest"] or 0
 
@@ -137,14 +165,19 @@ def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int =
     threshold = max(block_rows, math.ceil(total / max_hot_keys))
     if largest <= threshold:
         return Blocks(df, list(keys), False, F.lit(False), block)
+    if summary["null_key"]:
+        df, part_keys = _non_null_keys(df, keys)
+        stats, _ = _non_null_keys(stats, keys)
+    else:
+        part_keys = list(keys)
     hot = (stats.where(F.col("_n") > F.lit(threshold))
-           .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)],
+           .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(part_keys)],
                    F.col("_lo"),
                    F.ceil((F.col("_hi") - F.col("_lo") + 1)
                           / F.ceil(F.col("_n") / F.lit(block_rows))).alias("_width")))
     cond = None
-    for i, k in enumerate(keys):
-        c = df[k].eqNullSafe(F.col(f"_hk{i}"))
+    for i, k in enumerate(part_keys):
+        c = df[k] == F.col(f"_hk{i}")
         cond = c if cond is None else cond & c
     # At most max_hot_keys rows: each hot key holds over 1/max_hot_keys of all rows.
     tagged = (df.join(F.broadcast(hot), cond, "left")
@@ -152,8 +185,8 @@ def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int =
                   F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long"),
                   F.lit(0).cast("long")))
               .withColumn("_hot", F.col("_width").isNotNull())
-              .drop(*[f"_hk{i}" for i in range(len(keys))], "_lo", "_width"))
-    return Blocks(tagged, list(keys), True, F.col("_hot"), block)
+              .drop(*[f"_hk{i}" for i in range(len(part_keys))], "_lo", "_width"))
+    return Blocks(tagged, part_keys, True, F.col("_hot"), block)
 
 
 def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, tuple[str, str | None]],
@@ -180,23 +213,20 @@ def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, tuple[st
         return tagged.select(*df.columns, *[c.alias(n) for n, c in inner.items()])
 
     within = tagged.select("*", *[c.alias(f"_in_{n}") for n, c in inner.items()])
-    block_totals = (tagged.where(blocks.hot_flag).groupBy(*keys, block)
+    part_keys = blocks.keys
+    block_totals = (tagged.where(blocks.hot_flag).groupBy(*part_keys, block)
                     .agg(F.count(F.lit(1)).alias("_rows"),
                          *[_block_agg(kind, col, order).alias(f"_bt_{n}")
                            for n, (kind, col) in aggs.items()]))
-    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*part_keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     prefixes = block_totals.select(
-        *keys, block, F.sum("_rows").over(earlier).alias("_pre_rows"),
+        *part_keys, block, F.sum("_rows").over(earlier).alias("_pre_rows"),
         *[_prefix_of_blocks(kind, f"_bt_{n}", earlier).alias(f"_pre_{n}")
           for n, (kind, _) in aggs.items()])
-    # One row per hot block: far smaller than the data; Spark broadcasts it only
-    # when its measured size is under the broadcast threshold.
-    renamed = prefixes.select(*[F.col(k).alias(f"_pk{i}") for i, k in enumerate(keys)],
-                              F.col(block).alias("_pb"), *[c for c in prefixes.columns if c.startswith("_pre")])
-    cond = within[block] == F.col("_pb")
-    for i, k in enumerate(keys):
-        cond = cond & within[k].eqNullSafe(F.col(f"_pk{i}"))
-    joined = within.join(renamed, cond, "left")
+    # One row per hot block, joined on the window's own partitioning so the large
+    # side is not shuffled again; Spark broadcasts the small side when its measured
+    # size is under the broadcast threshold.
+    joined = within.join(prefixes, [*part_keys, block], "left")
     combined = [
         _combine(kind, F.col(f"_pre_{n}"), F.col(f"_in_{n}"), F.col("_pre_rows")).alias(n)
         for n, (kind, _) in aggs.items()
