@@ -231,3 +231,48 @@ def test_fan_out_stream(spark, tmp_path, sensor_feed):
     ids = spark.read.text(str(tmp_path / "ids")).count()
     temps = spark.read.text(str(tmp_path / "temps")).count()
     assert ids == temps == len(rows)
+
+
+def _carried(spark, tmp_path, landing, paths, start):
+    from tidemark.streaming import carried
+
+    out, saved, ckpt = str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    hidden = _hide(paths[2:])
+    for _ in range(2):
+        stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=1)
+        start(carried, stream, out, saved, ckpt).awaitTermination()
+        _reveal(hidden)
+        hidden = []
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def test_carried_rolling_sum_with_hot_key_split(spark, tmp_path, sensor_feed):
+    rows, landing, paths = sensor_feed
+    out = _carried(spark, tmp_path, landing, paths,
+                   lambda c, s, o, st, ck: c.rolling_sum_batches(s, o, st, ck, block_rows=4))
+    df = spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"])
+    exp = batch_rolling.rolling(df, "sensor_id", "temperature", ["sum"])
+    assert out.count() == len(rows)
+    assert _equal(_as_map(out, "seq", "ts", "running_sum"), _as_map(exp, "seq", "ts", "running_sum"))
+
+
+def test_carried_count_trigger(spark, tmp_path, sensor_feed):
+    rows, landing, paths = sensor_feed
+    out = _carried(spark, tmp_path, landing, paths,
+                   lambda c, s, o, st, ck: c.count_trigger_batches(s, o, st, ck, block_rows=4))
+    df = spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"])
+    exp = batch_rolling.count_trigger(df, "sensor_id", "temperature", 3)
+    key = F.concat_ws("#", "sensor_id", F.col("k").cast("string")).alias("id")
+    assert _equal(_as_map(out.select(key, "ts", "total"), "id", "ts", "total"),
+                  _as_map(exp.select(key, "ts", "total"), "id", "ts", "total"))
+
+
+def test_carried_count_window(spark, tmp_path, sensor_feed):
+    rows, landing, paths = sensor_feed
+    out = _carried(spark, tmp_path, landing, paths,
+                   lambda c, s, o, st, ck: c.count_window_batches(s, o, st, ck, block_rows=4))
+    df = spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"])
+    exp = batch_rolling.count_window(df, "sensor_id", "temperature", 3)
+    key = F.concat_ws("#", "sensor_id", F.col("run").cast("string")).alias("id")
+    assert _equal(_as_map(out.select(key, "ts", "total"), "id", "ts", "total"),
+                  _as_map(exp.select(key, "ts", "total"), "id", "ts", "total"))

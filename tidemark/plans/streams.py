@@ -3,7 +3,11 @@
 Outputs, checkpoints and state live under ``spark.checkpoint.dir``. Jobs
 with windows or sessions close them at the end with an end-of-input marker
 (see :class:`tidemark.streaming.runner.BoundedReplay`); row-by-row stateful
-jobs need none. Each function returns the sink's content as a DataFrame.
+jobs need none. Keyed running state is carried between micro-batches as a
+table (:mod:`tidemark.streaming.carried`), so a hot probe is split across
+tasks; :mod:`tidemark.streaming.state` offers the same operators on
+``applyInPandasWithState``. Each function returns the sink's content as a
+DataFrame.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import tokens
 from tidemark.operators.ingest import SENSOR_LINE
 from tidemark.plans import purchases
-from tidemark.streaming import batches, state
+from tidemark.streaming import batches, carried, state
 from tidemark.streaming.runner import END_OF_INPUT, END_OF_INPUT_SECONDS, BoundedReplay
 from tidemark.streaming.sources import read_feed_stream, read_text_stream
 
@@ -36,19 +40,28 @@ def _run_closed(spark: SparkSession, label: str, source: DataFrame, marker: dict
     return replay.result(result.schema)
 
 
-def stream_rolling_sum_last(spark: SparkSession, folder: str) -> DataFrame:
+def _run_carried(spark: SparkSession, label: str, folder: str, start, columns: list[str]) -> DataFrame:
+    replay = BoundedReplay(spark, label)
+    out, saved = f"{replay.root}/output", f"{replay.root}/state"
     src = read_feed_stream(spark, folder, "sensor_readings")
-    return _run_rows(spark, "stream-rolling-sum", state.rolling_sum_stream(src))
+    start(src, out, saved, replay.checkpoint).awaitTermination()
+    return spark.read.parquet(out).select(*columns)
+
+
+def stream_rolling_sum_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Running sum per probe on a stream; state carried as a table so hot probes split across tasks."""
+    return _run_carried(spark, "stream-rolling-sum", folder, carried.rolling_sum_batches,
+                        ["seq", "sensor_id", "ts", "running_sum"])
 
 
 def stream_count_trigger_cumulative(spark: SparkSession, folder: str) -> DataFrame:
-    src = read_feed_stream(spark, folder, "sensor_readings")
-    return _run_rows(spark, "stream-count-trigger", state.count_trigger_stream(src))
+    return _run_carried(spark, "stream-count-trigger", folder, carried.count_trigger_batches,
+                        ["sensor_id", "k", "ts", "total"])
 
 
 def stream_count_window_tumbling(spark: SparkSession, folder: str) -> DataFrame:
-    src = read_feed_stream(spark, folder, "sensor_readings")
-    return _run_rows(spark, "stream-count-window", state.count_window_stream(src))
+    return _run_carried(spark, "stream-count-window", folder, carried.count_window_batches,
+                        ["sensor_id", "run", "ts", "total"])
 
 
 def stream_timer_cumulative_avg(spark: SparkSession, folder: str) -> DataFrame:
