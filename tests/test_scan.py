@@ -96,3 +96,19 @@ def test_null_hot_key(spark):
     expected = _fold([(s, k, t, v) for s, k, t, v in rows])
     got = {r["seq"]: (r["s"], r["f"]) for r in out.collect()}
     assert got == {seq: (e[0], e[4]) for seq, e in expected.items()}
+
+
+def test_first_copy_of_huge_copy_groups(spark):
+    # Copy groups keyed by a double that may be null or NaN; one group holds most rows.
+    rows = []
+    for i in range(240):
+        t = None if i % 3 == 0 else math.nan if i % 3 == 1 else 1.5
+        rows.append((100 + i, 7, "p", t if i < 200 else 2.0 + i))
+    df = spark.createDataFrame(rows, "seq long, ts long, sensor_id string, temperature double")
+    out = running(df, ["ts", "sensor_id", "temperature"], "seq", {"first": ("first", "seq")},
+                  block_rows=10, max_hot_keys=2)
+    got = {r["seq"]: r["first"] for r in out.collect()}
+    assert got[100] == 100 and got[199] == 100
+    assert got[101] == 101 and got[198] == 101
+    assert got[102] == 102 and got[197] == 102
+    assert all(got[s] == s for s in range(300, 340))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import clocks, rolling as roll, rows
 from tidemark.operators.keys import count_by_key, site_of
+from tidemark.operators.scan import running
 from tidemark.operators.timers import timer_average
 from tidemark.operators.windows import window_aggregate
 from tidemark.sources.tables import read_feed
@@ -42,6 +43,29 @@ def dedup_sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
             .select("seq", "arrival_time", "ts", "sensor_id", "temperature"))
 
 
+def redelivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each redelivered copy (same ts, sensor_id and temperature as an earlier row) with the seq of the
+    first copy and how many seconds after it the copy arrived.
+
+    The first copy comes from the block-split running scan over each copy
+    group in seq order, so even a very large group of copies is split.
+    """
+    df = readings(spark, folder)
+    first = running(df, ["ts", "sensor_id", "temperature"], "seq",
+                    {"first_seq": ("first", "seq"), "_first_arrival": ("first", "arrival_time")})
+    delay = (F.unix_micros("arrival_time") - F.unix_micros("_first_arrival")) / F.lit(1_000_000.0)
+    return (first.where(F.col("seq") != F.col("first_seq"))
+            .select("seq", "first_seq", "ts", "sensor_id", "temperature", delay.alias("delay_s")))
+
+
+def late_rows_per_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """Per probe: its rows, how many 3 s event-time windows drop as late (delay 0), and the largest lag."""
+    flagged = clocks.flag_late(readings(spark, folder).select("seq", "sensor_id", "ts"), WINDOW_S, 0)
+    return flagged.groupBy("sensor_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("late").cast("long")).alias("late_rows"),
+        F.max(F.when(F.col("late"), F.col("prior_max_ts") - F.col("ts"))).alias("max_behind_s"))
+
+
 def readings_per_probe(spark: SparkSession, folder: str) -> DataFrame:
     return count_by_key(readings(spark, folder), "sensor_id")
 

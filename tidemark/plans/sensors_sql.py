@@ -110,3 +110,15 @@ ROLLING_STATS_EXPORT_SQL = (
 DEDUP_SENSOR_READINGS_SQL = (
     "SELECT min(seq) AS seq, arg_min(arrival_time, seq) AS arrival_time, ts, sensor_id, temperature "
     "FROM sensor_readings GROUP BY ts, sensor_id, temperature")
+
+REDELIVERY_REPORT_SQL = (
+    "WITH f AS (SELECT *, first_value(seq) OVER w AS first_seq, first_value(arrival_time) OVER w AS fa "
+    "FROM sensor_readings WINDOW w AS (PARTITION BY ts, sensor_id, temperature ORDER BY seq)) "
+    "SELECT seq, first_seq, ts, sensor_id, temperature, (epoch_us(arrival_time) - epoch_us(fa)) / 1000000.0 "
+    "AS delay_s FROM f WHERE seq <> first_seq")
+
+LATE_ROWS_PER_PROBE_SQL = (
+    f"WITH f AS (SELECT *, {_PRIOR_MAX} AS m, (ts // 3) * 3 AS ws FROM sensor_readings), "
+    "g AS (SELECT *, coalesce(ws + 3 <= m, false) AS late FROM f) "
+    "SELECT sensor_id, count(*) AS n, sum(late::BIGINT) AS late_rows, "
+    "max(CASE WHEN late THEN m - ts END) AS max_behind_s FROM g GROUP BY sensor_id")
