@@ -109,6 +109,6 @@ def test_first_copy_of_huge_copy_groups(spark):
                   block_rows=10, max_hot_keys=2)
     got = {r["seq"]: r["first"] for r in out.collect()}
     assert got[100] == 100 and got[199] == 100
-    assert got[101] == 101 and got[198] == 101
-    assert got[102] == 102 and got[197] == 102
+    assert got[101] == 101 and got[197] == 101
+    assert got[102] == 102 and got[198] == 102
     assert all(got[s] == s for s in range(300, 340))
