@@ -43,14 +43,18 @@ def trim_edges(field: Column) -> Column:
     return F.regexp_replace(field, _EDGE_JUNK, "")
 
 
-def is_decimal_literal(field: Column) -> Column:
-    """True when ``field``, trimmed of spaces and control characters, is a decimal literal."""
-    return field.isNotNull() & trim_edges(field).rlike(DECIMAL_PATTERN)
+def is_decimal_literal(field: Column, trimmed: Column | None = None) -> Column:
+    """True when ``field``, trimmed of spaces and control characters, is a decimal literal.
 
+    ``trimmed`` may pass an already trimmed copy of the field.
+    """
+    cleaned = trim_edges(field) if trimmed is None else trimmed
+    return field.isNotNull() & cleaned.rlike(DECIMAL_PATTERN)
 
-def parse_decimal(field: Column) -> Column:
+
+def parse_decimal(field: Column, trimmed: Column | None = None) -> Column:
     """The double value of a field that passed :func:`is_decimal_literal`."""
-    cleaned = trim_edges(field)
+    cleaned = trim_edges(field) if trimmed is None else trimmed
     unsigned = F.regexp_replace(cleaned, r"^[+-]", "")
     negative = cleaned.startswith("-")
     return (F.when(unsigned == "NaN", F.lit(float("nan")))

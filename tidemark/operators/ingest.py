@@ -24,6 +24,7 @@ from tidemark.functions.parse import (
     is_integer_literal,
     parse_decimal,
     split_fields,
+    trim_edges,
 )
 
 LineFormat = list[tuple[str, str]]
@@ -40,21 +41,21 @@ class ParsedLines(NamedTuple):
     bad: DataFrame
 
 
-def _field_check(field: Column, kind: str) -> Column:
+def _field_check(field: Column, kind: str, trimmed: Column | None = None) -> Column:
     if kind in _INTEGER_TYPES:
         return is_integer_literal(field, _INTEGER_TYPES[kind])
     if kind == "decimal":
-        return is_decimal_literal(field)
+        return is_decimal_literal(field, trimmed)
     if kind == "text":
         return field.isNotNull()
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def _field_value(field: Column, kind: str) -> Column:
+def _field_value(field: Column, kind: str, trimmed: Column | None = None) -> Column:
     if kind in _INTEGER_TYPES:
         return field.try_cast(_INTEGER_TYPES[kind])
     if kind == "decimal":
-        return parse_decimal(field)
+        return parse_decimal(field, trimmed)
     return field
 
 
@@ -72,13 +73,31 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line",
     """Split ``lines`` into typed good rows and quarantined bad lines.
 
     ``good`` holds the ``keep`` columns followed by the typed fields; ``bad``
-    holds the ``keep`` columns and the original line.
+    holds the ``keep`` columns and the original line. The split fields and
+    trimmed decimals are computed once per line, and the checks and typed
+    values read them from there.
     """
     keep_cols = [c for c in keep if c in lines.columns]
-    parts = split_fields(F.col(line_col))
-    flagged = lines.select(*keep_cols, F.col(line_col),
-                           line_is_valid(F.col(line_col), fmt).alias("_ok"))
-    typed = [_field_value(F.get(parts, i), kind).alias(name) for i, (name, kind) in enumerate(fmt)]
+    # Each derived value comes out of a one-row Generate, which filters cannot be pushed
+    # below: the split and the trims then run once per line instead of once per use.
+    staged = lines.select(*keep_cols, F.col(line_col),
+                          F.inline(F.array(F.struct(split_fields(F.col(line_col)).alias("_f")))))
+    decimals = [i for i, (_, kind) in enumerate(fmt) if kind == "decimal"]
+    if decimals:
+        staged = staged.select("*", F.inline(F.array(F.struct(
+            *[trim_edges(F.get(F.col("_f"), i)).alias(f"_t{i}") for i in decimals]))))
+
+    def field(i: int) -> Column:
+        return F.get(F.col("_f"), i)
+
+    def trimmed(i: int, kind: str) -> Column | None:
+        return F.col(f"_t{i}") if kind == "decimal" else None
+
+    ok = F.size(F.col("_f")) >= F.lit(len(fmt))
+    for i, (_, kind) in enumerate(fmt):
+        ok = ok & _field_check(field(i), kind, trimmed(i, kind))
+    flagged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    typed = [_field_value(field(i), kind, trimmed(i, kind)).alias(name) for i, (name, kind) in enumerate(fmt)]
     good = flagged.where(F.col("_ok")).select(*keep_cols, *typed)
     bad = flagged.where(~F.col("_ok")).select(*keep_cols, F.col(line_col))
     return ParsedLines(good, bad)

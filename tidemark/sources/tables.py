@@ -61,3 +61,16 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name not in FEED_SCHEMAS:
         raise KeyError(f"unknown feed {name!r}; known: {sorted(FEED_SCHEMAS)}")
     return read_table(spark, folder, name)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A feed stored in few large row groups is scanned by few tasks, which then
+    also run all per-row work up to the first shuffle (parsing, tokenising,
+    Python functions). When the scan has fewer partitions than cores, a
+    round-robin repartition hands that work to every core; inputs that
+    already have enough partitions are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
