@@ -126,3 +126,20 @@ def test_fold_with_null_hot_key(spark):
     builtin = rolling(df, "car_id", "value", ["sum"], carry="first")
     got = {r["seq"]: (r["ts"], r["value"]) for r in folded.collect()}
     assert got == {r["seq"]: (r["ts"], r["running_sum"]) for r in builtin.collect()}
+
+
+def test_integers_with_nulls_stay_integers(spark):
+    df = spark.createDataFrame([(1, None, "p", 1.0), (2, 5, "p", 2.0)],
+                               "seq long, ts long, sensor_id string, temperature double")
+    def emit(ts, sensor_id, temperature):
+        if ts is not None and not isinstance(ts, int):
+            raise TypeError("ts should reach user code as an int")
+        return [(ts, sensor_id, temperature)]
+
+    schema = T.StructType([T.StructField("ts", T.LongType()), T.StructField("sensor_id", T.StringType()),
+                           T.StructField("value", T.DoubleType())])
+    out = udfs.flat_map(df, emit, schema, ["ts", "sensor_id", "temperature"], keep=["seq"])
+    got = {r["seq"]: r["ts"] for r in out.collect()}
+    assert got == {1: None, 2: 5}
+    kept = udfs.filter_rows(df, lambda ts: ts is None or isinstance(ts, int), ["ts"])
+    assert kept.count() == 2
