@@ -276,3 +276,51 @@ def test_carried_count_window(spark, tmp_path, sensor_feed):
     key = F.concat_ws("#", "sensor_id", F.col("run").cast("string")).alias("id")
     assert _equal(_as_map(out.select(key, "ts", "total"), "id", "ts", "total"),
                   _as_map(exp.select(key, "ts", "total"), "id", "ts", "total"))
+
+
+def _in_order_rows(n=90, seed=21):
+    rows = _sensor_rows(n, seed)
+    for i, r in enumerate(rows):
+        r["ts"] = 1772438400 + i // 2
+    return rows
+
+
+def test_event_window_stream_equals_batch_for_in_order_input(spark, tmp_path):
+    from tidemark.plans.streams import event_window_min_stream
+    from tidemark.plans.sensors import event_window_min
+    from tidemark.streaming.runner import END_OF_INPUT_SECONDS
+
+    rows = _in_order_rows()
+    landing = tmp_path / "landing"
+    _land(landing, "sensor_readings", rows, 4)
+    replay = BoundedReplay(spark, "ew", root=str(tmp_path / "job"))
+    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=1)
+    result = event_window_min_stream(replay.with_end_marker(
+        stream, {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}))
+    replay.run(result)
+    replay.close(result)
+    got = replay.result(result.schema)
+    exp = event_window_min(spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"]))
+    key = F.concat_ws("#", "sensor_id", F.col("window_start").cast("string")).alias("id")
+    assert _equal(_as_map(got.select(key, "ts", "min_temperature"), "id", "ts", "min_temperature"),
+                  _as_map(exp.select(key, "ts", "min_temperature"), "id", "ts", "min_temperature"))
+
+
+def test_timer_stream_in_one_batch_gives_whole_input_means(spark, tmp_path):
+    from tidemark.operators.timers import timer_average
+    from tidemark.streaming.runner import END_OF_INPUT_SECONDS
+
+    rows = _in_order_rows(60, seed=4)
+    landing = tmp_path / "landing"
+    _land(landing, "sensor_readings", rows, 1)
+    replay = BoundedReplay(spark, "tm", root=str(tmp_path / "job"))
+    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"])
+    result = state.timer_average_stream(replay.with_end_marker(
+        stream, {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}))
+    replay.run(result)
+    replay.close(result)
+    got = replay.result(result.schema)
+    exp = timer_average(spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"]), horizon="end_of_input")
+    key = F.concat_ws("#", "sensor_id", F.col("ts").cast("string")).alias("id")
+    assert _equal(_as_map(got.select(key, "avg_temperature"), "id", "avg_temperature"),
+                  _as_map(exp.select(key, "avg_temperature"), "id", "avg_temperature"))

@@ -70,18 +70,19 @@ def stream_timer_cumulative_avg(spark: SparkSession, folder: str) -> DataFrame:
     return _run_closed(spark, "stream-timer-avg", src, marker, state.timer_average_stream)
 
 
+def event_window_min_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Minimum per probe per 3 s event-time window on a stream; Spark's watermark closes windows."""
+    timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
+    agg = timed.groupBy("sensor_id", F.window("event_time", "3 seconds").alias("w")).agg(
+        F.min_by("ts", "seq").alias("ts"), F.min("temperature").alias("min_temperature"))
+    return agg.select("sensor_id", F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"), "ts", "min_temperature")
+
+
 def stream_tumbling_event_min(spark: SparkSession, folder: str) -> DataFrame:
     src = read_feed_stream(spark, folder, "sensor_readings")
     marker = {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}
-
-    def build(stream: DataFrame) -> DataFrame:
-        timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", "0 seconds")
-        agg = timed.groupBy("sensor_id", F.window("event_time", "3 seconds").alias("w")).agg(
-            F.min_by("ts", "seq").alias("ts"), F.min("temperature").alias("min_temperature"))
-        return agg.select("sensor_id", F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "ts", "min_temperature")
-
-    return _run_closed(spark, "stream-event-min", src, marker, build)
+    return _run_closed(spark, "stream-event-min", src, marker, event_window_min_stream)
 
 
 def stream_sliding_arrival_avg(spark: SparkSession, folder: str) -> DataFrame:
