@@ -324,3 +324,24 @@ def test_timer_stream_in_one_batch_gives_whole_input_means(spark, tmp_path):
     key = F.concat_ws("#", "sensor_id", F.col("ts").cast("string")).alias("id")
     assert _equal(_as_map(got.select(key, "avg_temperature"), "id", "avg_temperature"),
                   _as_map(exp.select(key, "avg_temperature"), "id", "avg_temperature"))
+
+
+def test_continuous_word_count_then_close(spark, tmp_path):
+    import os
+    import time
+
+    from tidemark.plans.streams import run_text_word_count, start_text_word_count
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "one.txt").write_text("x y x\n")
+    os.utime(landing / "one.txt", (1772438400, 1772438400))
+    root = str(tmp_path / "job")
+    query = start_text_word_count(spark, str(landing), root, every="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline and (query.lastProgress is None or query.lastProgress["numInputRows"] == 0):
+        time.sleep(0.5)
+    query.processAllAvailable()
+    query.stop()
+    out = run_text_word_count(spark, str(landing), root, close=True)
+    assert sorted((r["word"], r["count"]) for r in out.collect()) == [("x", 2), ("y", 1)]

@@ -5,6 +5,7 @@
     python -m tidemark job <name> --text <file-or-folder> --out <dir>
     python -m tidemark ingest <sensor_lines|car_lines|scan_lines> --tables <folder> --out <dir>
     python -m tidemark export-rolling --tables <folder> --sum <path> --min <path> --max <path>
+    python -m tidemark stream-word-count --landing <folder> --root <folder> [--every 10s] [--close]
 
 Run it with ``spark-submit`` on a cluster; without one, Spark starts locally.
 """
@@ -44,6 +45,11 @@ def main(argv: list[str] | None = None) -> None:
     exp.add_argument("--tables", required=True)
     for name in ("sum", "min", "max"):
         exp.add_argument(f"--{name}", required=True)
+    words = sub.add_parser("stream-word-count")
+    words.add_argument("--landing", required=True, help="folder that text files arrive in")
+    words.add_argument("--root", required=True, help="shared folder for checkpoint, state and output")
+    words.add_argument("--every", help="run continuously with this trigger interval, e.g. '10 seconds'")
+    words.add_argument("--close", action="store_true", help="input has ended: emit the windows still open")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -55,6 +61,13 @@ def main(argv: list[str] | None = None) -> None:
             jobs.run_job(spark, args.name, args.tables, args.out)
         else:
             jobs.run_job_on_text(spark, args.name, args.text, args.out)
+    elif args.command == "stream-word-count":
+        from tidemark.plans.streams import start_text_word_count, run_text_word_count
+
+        if args.every:
+            start_text_word_count(spark, args.landing, args.root, args.every).awaitTermination()
+        else:
+            run_text_word_count(spark, args.landing, args.root, close=args.close)
     elif args.command == "ingest":
         ingest.run_ingest(spark, args.tables, args.feed, f"{args.out}/{args.feed}-typed",
                           f"{args.out}/{args.feed}-quarantine")

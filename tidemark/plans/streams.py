@@ -158,6 +158,14 @@ def run_text_word_count(spark: SparkSession, landing: str, root: str, close: boo
     return replay.result(result.schema)
 
 
+def start_text_word_count(spark: SparkSession, landing: str, root: str, every: str = "10 seconds"):
+    """The word count over arriving text files as a continuous query; returns the running query."""
+    replay = BoundedReplay(spark, "text-word-count", root=root)
+    src = read_text_stream(spark, landing)
+    result = word_counts_stream(replay.with_end_marker(src, {"arrival_time": END_OF_INPUT, "line": ""}))
+    return replay.start(result, every)
+
+
 def stream_ingest_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
     replay = BoundedReplay(spark, "stream-ingest")
     typed, quarantine = f"{replay.root}/typed", f"{replay.root}/quarantine"

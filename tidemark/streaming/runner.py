@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.session import scratch_path
 
@@ -47,12 +48,21 @@ class BoundedReplay:
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.marker)
         return stream.unionByName(read_landing(self.spark, self.marker, schema))
 
+    def _writer(self, result: DataFrame, output_mode: str):
+        return (result.writeStream.format("parquet").option("path", self.output)
+                .option("checkpointLocation", self.checkpoint).outputMode(output_mode))
+
     def run(self, result: DataFrame, output_mode: str = "append") -> None:
         """Process everything available now, then stop."""
-        query = (result.writeStream.format("parquet").option("path", self.output)
-                 .option("checkpointLocation", self.checkpoint).outputMode(output_mode)
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        self._writer(result, output_mode).trigger(availableNow=True).start().awaitTermination()
+
+    def start(self, result: DataFrame, every: str = "10 seconds", output_mode: str = "append") -> StreamingQuery:
+        """Run continuously, one micro-batch every ``every``; stop it with ``query.stop()``.
+
+        The same checkpoint serves both modes, so a continuous job can later be
+        closed with :meth:`close` after its producers have stopped.
+        """
+        return self._writer(result, output_mode).trigger(processingTime=every).start()
 
     def close(self, result: DataFrame) -> None:
         """Append the end-of-input marker and run once more so every open window is emitted."""
