@@ -138,3 +138,16 @@ def test_session_gap_is_inclusive(spark):
                             {"s": ("sum", "value")}).orderBy("session_start").collect()
     assert [r["s"] for r in out][:2] == [105.0, 65.0]
     assert math.isnan(out[2]["s"])
+
+
+def test_key_forms(spark):
+    from tidemark.operators.keys import count_by_key, site_of, with_key
+
+    df = spark.createDataFrame([(1, "hq/a", 2.0), (2, "hq/b", 3.0), (3, "HQ/a", 1.0), (4, "lab", 5.0)],
+                               "seq long, sensor_id string, temperature double")
+    _, names = with_key(df, 1)
+    assert names == ["sensor_id"]
+    _, names = with_key(df, ["sensor_id", 0])
+    assert names == ["sensor_id", "seq"]
+    sites = {r["key"]: r["n"] for r in count_by_key(df, site_of("sensor_id")).collect()}
+    assert sites == {"hq": 2, "HQ": 1, "lab": 1}

@@ -345,3 +345,26 @@ def test_continuous_word_count_then_close(spark, tmp_path):
     query.stop()
     out = run_text_word_count(spark, str(landing), root, close=True)
     assert sorted((r["word"], r["count"]) for r in out.collect()) == [("x", 2), ("y", 1)]
+
+
+def test_row_operators_run_on_streams(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tidemark.operators import udfs
+    from tidemark.operators.rows import expand_converted
+    from tidemark.plans.udfs import parse_sensor_line
+
+    # Made-up landing lines, one damaged on purpose.
+    raw = ["1,a,2", "oops", "3,b,NaN"]
+    rows = [{"seq": i, "arrival_time": T0 + dt.timedelta(seconds=i), "line": line} for i, line in enumerate(raw)]
+    landing = tmp_path / "lines"
+    _land(landing, "sensor_lines", rows, 1)
+    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_lines"])
+    schema = T.StructType([T.StructField("ts", T.LongType()), T.StructField("sensor_id", T.StringType()),
+                           T.StructField("temperature", T.DoubleType())])
+    good = udfs.map_rows(stream, parse_sensor_line, schema, ["line"], keep=["seq"]).good
+    doubled = expand_converted(good, "temperature", 9, 12, 32, keep=["seq", "ts", "sensor_id"])
+    replay = BoundedReplay(spark, "rows", root=str(tmp_path / "job"))
+    replay.run(doubled)
+    got = sorted((r["seq"], r["copy"]) for r in replay.result(doubled.schema).collect())
+    assert got == [(0, 0), (0, 1), (2, 0), (2, 1)]

@@ -143,3 +143,14 @@ def test_integers_with_nulls_stay_integers(spark):
     assert got == {1: None, 2: 5}
     kept = udfs.filter_rows(df, lambda ts: ts is None or isinstance(ts, int), ["ts"])
     assert kept.count() == 2
+
+
+def test_aggregate_does_not_depend_on_partitioning(spark):
+    rows = [(k, 1, None if i % 7 == 0 else float(i % 10) / 3) for i, k in enumerate("abcab" * 40)]
+    df = spark.createDataFrame(rows, "k string, w long, v double")
+    results = []
+    for parts in (1, 3, 8):
+        out = udfs.aggregate(df.repartition(parts), ["k", "w"], ["v"], user.MeanAggregate(),
+                             T.StructField("m", T.DoubleType()))
+        results.append({r["k"]: round(r["m"], 12) for r in out.collect()})
+    assert results[0] == results[1] == results[2]

@@ -70,7 +70,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     also run all per-row work up to the first shuffle (parsing, tokenising,
     Python functions). When the scan has fewer partitions than cores, a
     round-robin repartition hands that work to every core; inputs that
-    already have enough partitions are returned unchanged.
+    already have enough partitions, and streams, are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
