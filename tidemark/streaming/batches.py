@@ -26,6 +26,27 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
+def latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The table written by the latest micro-batch before ``batch_id`` under ``path``, or None.
+
+    Only folder names are listed; just the one folder is read, so the cost
+    does not grow with the number of batches already run.
+    """
+    if not path_exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id:
+                ids.append(n)
+    return spark.read.parquet(batch_folder(path, max(ids))) if ids else None
+
+
 def ingest_stream(lines: DataFrame, fmt: LineFormat, typed_path: str, quarantine_path: str,
                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse arriving lines; append typed rows and quarantined lines, one folder per micro-batch."""
@@ -54,12 +75,8 @@ def sliding_all_stream(rows: DataFrame, value: str, out_path: str, state_path: s
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = batch.select(order, value, *carry)
-        tail = None
-        if path_exists(spark, state_path):
-            saved = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-            last = saved.agg(F.max("batch_id")).first()[0]
-            if last is not None:
-                tail = saved.where(F.col("batch_id") == last).select(order, value, *carry)
+        saved = latest_before(spark, state_path, batch_id)
+        tail = None if saved is None else saved.select(order, value, *carry)
         combined = current if tail is None else current.unionByName(tail)
         combined = combined.persist()
         result = sliding_count_all(combined, value, size=size, order=order, carry=carry, out_col=out_col)

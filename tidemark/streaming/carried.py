@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.scan import DEFAULT_BLOCK_ROWS, running
-from tidemark.streaming.batches import batch_folder, path_exists
+from tidemark.streaming.batches import batch_folder, latest_before
 
 STATS = ("sum", "min", "max")
 
@@ -54,11 +54,7 @@ def carried_running(batch: DataFrame, state: DataFrame | None, key: str, value:
 
 
 def _latest_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, state_path):
-        return None
-    saved = spark.read.parquet(state_path).where(F.col("batch_id") < batch_id)
-    last = saved.agg(F.max("batch_id")).first()[0]
-    return None if last is None else saved.where(F.col("batch_id") == last).drop("batch_id")
+    return latest_before(spark, state_path, batch_id)
 
 
 def _run(rows: DataFrame, emit, key: str, value: str, out_path: str, state_path: str, checkpoint: str,
