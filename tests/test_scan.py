@@ -112,3 +112,13 @@ def test_first_copy_of_huge_copy_groups(spark):
     assert got[101] == 101 and got[197] == 101
     assert got[102] == 102 and got[198] == 102
     assert all(got[s] == s for s in range(300, 340))
+
+
+@pytest.mark.parametrize("keyed", [True, False])
+def test_empty_and_single_row(spark, keyed):
+    schema = "seq long, key string, ts long, v double"
+    empty = spark.createDataFrame([], schema)
+    assert running(empty, ["key"] if keyed else [], "seq", AGGS).count() == 0
+    one = spark.createDataFrame([(5, "k", 1, 2.5)], schema)
+    row = running(one, ["key"] if keyed else [], "seq", AGGS, block_rows=1).first()
+    assert (row["s"], row["lo"], row["hi"], row["n"], row["f"]) == (2.5, 2.5, 2.5, 1, 1)
