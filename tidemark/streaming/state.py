@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.bridge import _NULL, _decoded, _encode_rows, _encoded_fields
+from tidemark.functions.bridge import NULL_FLAG, decoded, encode_rows, encoded_fields
 from tidemark.session import ship_package_code
 
 ship_package_code()
@@ -37,16 +37,16 @@ def _sorted_rows(pdfs: Iterator[pd.DataFrame], value: str) -> list[tuple]:
     if not frames:
         return []
     pdf = pd.concat(frames).sort_values("seq")
-    values = [None if isnull else float(v) for v, isnull in zip(pdf[value], pdf[_NULL + value])]
+    values = [None if isnull else float(v) for v, isnull in zip(pdf[value], pdf[NULL_FLAG + value])]
     return list(zip(pdf["seq"].tolist(), pdf["ts"].tolist(), values))
 
 
 def _prepare(df: DataFrame, key: str, value: str) -> DataFrame:
-    return df.select("seq", key, "ts", value, F.col(value).isNull().alias(_NULL + value))
+    return df.select("seq", key, "ts", value, F.col(value).isNull().alias(NULL_FLAG + value))
 
 
 def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
-    return pd.DataFrame(_encode_rows(rows, schema), columns=[f.name for f in _encoded_fields(schema)])
+    return pd.DataFrame(encode_rows(rows, schema), columns=[f.name for f in encoded_fields(schema)])
 
 
 def rolling_sum_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
@@ -66,9 +66,9 @@ def rolling_sum_stream(df: DataFrame, key: str = "sensor_id", value: str = "temp
         yield _frame(out, out_schema)
 
     return (_prepare(df, key, value).groupBy(key)
-            .applyInPandasWithState(fold, T.StructType(_encoded_fields(out_schema)), state_schema,
+            .applyInPandasWithState(fold, T.StructType(encoded_fields(out_schema)), state_schema,
                                     "append", GroupStateTimeout.NoTimeout)
-            .select(*_decoded(out_schema)))
+            .select(*decoded(out_schema)))
 
 
 def count_trigger_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
@@ -92,9 +92,9 @@ def count_trigger_stream(df: DataFrame, key: str = "sensor_id", value: str = "te
         yield _frame(out, out_schema)
 
     return (_prepare(df, key, value).groupBy(key)
-            .applyInPandasWithState(fold, T.StructType(_encoded_fields(out_schema)), state_schema,
+            .applyInPandasWithState(fold, T.StructType(encoded_fields(out_schema)), state_schema,
                                     "append", GroupStateTimeout.NoTimeout)
-            .select(*_decoded(out_schema)))
+            .select(*decoded(out_schema)))
 
 
 def count_window_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
@@ -121,9 +121,9 @@ def count_window_stream(df: DataFrame, key: str = "sensor_id", value: str = "tem
         yield _frame(out, out_schema)
 
     return (_prepare(df, key, value).groupBy(key)
-            .applyInPandasWithState(fold, T.StructType(_encoded_fields(out_schema)), state_schema,
+            .applyInPandasWithState(fold, T.StructType(encoded_fields(out_schema)), state_schema,
                                     "append", GroupStateTimeout.NoTimeout)
-            .select(*_decoded(out_schema)))
+            .select(*decoded(out_schema)))
 
 
 def timer_average_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
@@ -174,7 +174,7 @@ def timer_average_stream(df: DataFrame, key: str = "sensor_id", value: str = "te
     prepared = (_prepare(df, key, value).withColumn("_event_time", F.timestamp_seconds("ts"))
                 .withWatermark("_event_time", watermark_delay))
     return (prepared.groupBy(key)
-            .applyInPandasWithState(on_rows, T.StructType(_encoded_fields(out_schema)), state_schema,
+            .applyInPandasWithState(on_rows, T.StructType(encoded_fields(out_schema)), state_schema,
                                     "append", GroupStateTimeout.EventTimeTimeout)
-            .select(*_decoded(out_schema)))
+            .select(*decoded(out_schema)))
 
