@@ -55,15 +55,24 @@ def _arrow_schema(name):
 
 
 def _land(folder, name, rows, files):
-    """Write rows, in order, as ``files`` Parquet files; returns the file paths."""
+    """Write rows, in order, as ``files`` Parquet files; returns the file paths.
+
+    Each file gets a later modification time than the one before, as files
+    that arrive one after another do; the stream source reads them in that order.
+    """
+    import os
+    import time
+
     folder.mkdir(parents=True, exist_ok=True)
     size = math.ceil(len(rows) / files)
     paths = []
+    first = time.time() - 3600
     for i in range(files):
         chunk = rows[i * size:(i + 1) * size]
         table = pa.Table.from_pylist(chunk, schema=_arrow_schema(name))
         path = folder / f"{name}-{i:03d}.parquet"
         pq.write_table(table, path)
+        os.utime(path, (first + 10 * i, first + 10 * i))
         paths.append(path)
     return paths
 

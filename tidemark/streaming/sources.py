@@ -11,7 +11,12 @@ from tidemark.sources.tables import FEED_SCHEMAS
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """A stream over the files arriving in ``path``; each new file is read once, in arrival order."""
+    """A stream over the files arriving in ``path``; each new file is read once.
+
+    New files are taken in order of modification time, so a producer that
+    appends a feed in ``seq`` order must close each file before starting the
+    next; files with equal times may be read in any order.
+    """
     reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
