@@ -151,3 +151,19 @@ def test_key_forms(spark):
     assert names == ["sensor_id", "seq"]
     sites = {r["key"]: r["n"] for r in count_by_key(df, site_of("sensor_id")).collect()}
     assert sites == {"hq": 2, "HQ": 1, "lab": 1}
+
+
+@pytest.mark.parametrize("block_rows", [1, 2, 5, 1 << 20])
+def test_sliding_count_window_across_blocks(spark, block_rows):
+    import random
+
+    rng = random.Random(block_rows)
+    seqs = sorted(rng.sample(range(1000), 120))
+    data = [(s, s // 10, 7, None if s % 13 == 0 else float(s % 17)) for s in seqs]
+    df = spark.createDataFrame(data, "seq long, ts long, car_id long, value double")
+    out = {r["seq"]: (r["ts"], r["value_sum"]) for r in
+           rolling.sliding_count_all(df, "value", 3, block_rows=block_rows).collect()}
+    for i, (s, _, _, _) in enumerate(data):
+        window = data[max(0, i - 2):i + 1]
+        values = [v for *_, v in window if v is not None]
+        assert out[s] == (window[0][1], sum(values) if values else None), s

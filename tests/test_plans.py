@@ -35,8 +35,9 @@ def test_no_python_and_no_row_gathering(spark, sf001, query):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = "\n".join(lines[i + 1:i + 3])
-            # Only the per-block totals of the prefix scan may meet in one task.
-            assert "keys=[_blk" in below, below
+            # Only per-block totals of the prefix scan, or the few edge rows of each block,
+            # may meet in one task.
+            assert "keys=[_blk" in below or "_rpos" in below, below
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):

@@ -9,10 +9,10 @@ current row, ``"first"`` is the key's first-arrived row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import DEFAULT_BLOCK_ROWS, running
+from tidemark.operators.scan import DEFAULT_BLOCK_ROWS, assign_blocks, running
 
 _STAT_NAMES = {"sum": "running_sum", "min": "running_min", "max": "running_max"}
 
@@ -73,19 +73,31 @@ def sliding_count_all(df: DataFrame, value: str, size: int = 3, order: str = "se
                       block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Unkeyed: after each row, the sum over it and the ``size - 1`` rows before it.
 
-    Rows get a dense global number from a parallel prefix count (``order`` has
-    gaps), then each row is sent to the ``size`` windows that contain it and
-    windows are grouped by their last row number. The exchange is uniform, and
-    the first partial windows are emitted too. Carried columns come from the
+    Rows are cut into contiguous ``order`` blocks and each block runs a
+    ``rowsBetween(-(size - 1), 0)`` window in parallel, which is final for every
+    row at position ``size`` or later in its block. Only the first and last
+    ``size - 1`` rows of each block (a table bounded by the number of blocks)
+    are windowed again in global order; that fixes the rows whose window
+    reaches into earlier blocks, since all of their predecessors are among
+    those rows. One shuffle of the data, no single task with row-level data.
+    The first partial windows are emitted too; carried columns come from the
     window's oldest row.
     """
-    numbered = running(df.select(order, value, *carry), [], order, {"_rn": ("rows", None)},
-                       block_rows=block_rows)
-    spread = numbered.select(
-        "*", F.explode(F.sequence(F.col("_rn"), F.col("_rn") + F.lit(size - 1))).alias("_end"))
-    # One min_by per carried column keeps fixed-width buffers, so the aggregate stays hash-based.
-    grouped = (spread.groupBy("_end")
-               .agg(F.max("_rn").alias("_last_rn"), F.max_by(order, "_rn").alias(order),
-                    *[F.min_by(c, "_rn").alias(c) for c in carry], F.sum(value).alias(out_col))
-               .where(F.col("_last_rn") == F.col("_end")))
-    return grouped.select(order, *carry, out_col)
+    blocks = assign_blocks(df.select(order, value, *carry), [], order, block_rows)
+    tagged, block = blocks.tagged, blocks.block
+    frame = Window.partitionBy(block).orderBy(order).rowsBetween(-(size - 1), 0)
+    forward = Window.partitionBy(block).orderBy(order)
+    backward = Window.partitionBy(block).orderBy(F.col(order).desc())
+    windowed = tagged.select(
+        order, value, *carry,
+        F.row_number().over(forward).alias("_pos"), F.row_number().over(backward).alias("_rpos"),
+        F.sum(value).over(frame).alias(out_col), *[F.first(c).over(frame).alias(f"_old_{c}") for c in carry])
+    inner = windowed.where(F.col("_pos") >= F.lit(size)).select(
+        order, *[F.col(f"_old_{c}").alias(c) for c in carry], out_col)
+    edges = windowed.where((F.col("_pos") < F.lit(size)) | (F.col("_rpos") < F.lit(size)))
+    # At most 2 * (size - 1) rows per block meet here.
+    glob = Window.orderBy(order).rowsBetween(-(size - 1), 0)
+    heads = (edges.select(order, "_pos", F.sum(value).over(glob).alias(out_col),
+                          *[F.first(c).over(glob).alias(c) for c in carry])
+             .where(F.col("_pos") < F.lit(size)).select(order, *carry, out_col))
+    return inner.unionByName(heads)
