@@ -28,6 +28,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="tidemark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

@@ -40,6 +40,7 @@ def _try_cast(field: Column, type_name: str) -> Column:
 
 
 def trim_edges(field: Column) -> Column:
+    """The field without leading and trailing spaces and control characters."""
     return F.regexp_replace(field, _EDGE_JUNK, "")
 
 

@@ -16,10 +16,12 @@ SESSION_GAP = "2 seconds"
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed car feed of ``folder``."""
     return read_feed(spark, folder, "car_readings")
 
 
 def assign_event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each car reading with its event time (epoch seconds as a timestamp) beside its arrival time."""
     df = clocks.with_event_time(readings(spark, folder), "ts", "event_time")
     return df.select("seq", "car_id", "event_time", "arrival_time")
 
@@ -43,12 +45,15 @@ def arrival_session_sum(df: DataFrame) -> DataFrame:
 
 
 def count_window_sliding_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Unkeyed: after each car reading, the speed sum over it and the two readings before it."""
     return sliding_three_sum(readings(spark, folder))
 
 
 def tumbling_event_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed sum per car per 3 s event-time window, 1 s watermark delay."""
     return event_window_sum(readings(spark, folder))
 
 
 def session_arrival_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed sum per car per arrival session (new session after more than 2 s)."""
     return arrival_session_sum(readings(spark, folder))

@@ -17,18 +17,22 @@ FORMATS = {"sensor_lines": SENSOR_LINE, "car_lines": CAR_LINE, "scan_lines": SCA
 
 
 def parse_feed(spark: SparkSession, folder: str, feed: str) -> ParsedLines:
+    """Typed rows and quarantined lines of one landing feed."""
     return parse_lines(read_feed(spark, folder, feed), FORMATS[feed])
 
 
 def ingest_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed probe readings from the raw sensor lines."""
     return parse_feed(spark, folder, "sensor_lines").good
 
 
 def ingest_car_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed car readings from the raw car lines."""
     return parse_feed(spark, folder, "car_lines").good
 
 
 def ingest_scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed unit scans from the raw scan lines."""
     return parse_feed(spark, folder, "scan_lines").good
 
 

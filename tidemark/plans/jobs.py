@@ -189,6 +189,7 @@ def sensor_file_copy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sensor_file_copy(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy the raw sensor lines unchanged into a text folder, replacing it."""
     write_text(sensor_file_copy(spark, folder), path, mode="overwrite")
 
 

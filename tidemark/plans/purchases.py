@@ -15,6 +15,7 @@ BULK_THRESHOLD = 10
 
 
 def scans(spark: SparkSession, folder: str) -> DataFrame:
+    """The checkout-scan feed of ``folder``: one row per scanned unit."""
     return read_feed(spark, folder, "scans")
 
 
@@ -30,10 +31,12 @@ def bulk_alerts(df: DataFrame, threshold: int = BULK_THRESHOLD) -> DataFrame:
 
 
 def session_purchase_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per (purchase time, product, customer) per 10 s arrival session."""
     return unit_sessions(scans(spark, folder))
 
 
 def filter_threshold_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase sessions of ten or more units of one product."""
     return bulk_alerts(scans(spark, folder))
 
 

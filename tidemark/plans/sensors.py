@@ -19,6 +19,7 @@ WINDOW_S = 3
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed probe feed of ``folder``."""
     return read_feed(spark, folder, "sensor_readings")
 
 
@@ -67,10 +68,12 @@ def late_rows_per_probe(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def readings_per_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per probe id, ids compared exactly."""
     return count_by_key(readings(spark, folder), "sensor_id")
 
 
 def readings_per_site(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per site: the part of the probe id before its first '/'."""
     return count_by_key(readings(spark, folder), site_of("sensor_id").alias("site"), count_col="n") \
         .withColumnRenamed("key", "site")
 
@@ -80,26 +83,32 @@ def _rolling(spark, folder, stat, carry):
 
 
 def rolling_sum_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Running sum of each probe's temperatures in arrival order, with the current row's ts."""
     return _rolling(spark, folder, "sum", "last")
 
 
 def rolling_min_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Running minimum of each probe's temperatures in arrival order, with the current row's ts."""
     return _rolling(spark, folder, "min", "last")
 
 
 def rolling_max_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Running maximum of each probe's temperatures in arrival order, with the current row's ts."""
     return _rolling(spark, folder, "max", "last")
 
 
 def rolling_sum_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Running sum of each probe's temperatures, stamped with the probe's first-arrived ts."""
     return _rolling(spark, folder, "sum", "first")
 
 
 def rolling_min_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Running minimum of each probe's temperatures, stamped with the probe's first-arrived ts."""
     return _rolling(spark, folder, "min", "first")
 
 
 def rolling_max_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Running maximum of each probe's temperatures, stamped with the probe's first-arrived ts."""
     return _rolling(spark, folder, "max", "first")
 
 
@@ -115,22 +124,27 @@ def rolling_stats_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_trigger_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """On every third reading of a probe, the sum of all its readings so far."""
     return roll.count_trigger(readings(spark, folder), "sensor_id", "temperature", n=3)
 
 
 def count_window_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums of each probe's disjoint runs of three readings; an incomplete last run is withheld."""
     return roll.count_window(readings(spark, folder), "sensor_id", "temperature", n=3)
 
 
 def watermark_bounded_delay(spark: SparkSession, folder: str, delay_s: int = 0) -> DataFrame:
+    """The feed-wide watermark after each reading, in epoch milliseconds."""
     return clocks.watermark_trace(readings(spark, folder), delay_s=delay_s)
 
 
 def drop_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings a 3 s event-time window still accepts when they arrive (delay 0)."""
     return clocks.drop_late(readings(spark, folder), WINDOW_S, 0)
 
 
 def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings dropped as late by 3 s event-time windows, with how far behind they were."""
     return clocks.late_report(readings(spark, folder), WINDOW_S, 0)
 
 
@@ -161,29 +175,36 @@ def sliding_arrival_mean(df: DataFrame) -> DataFrame:
 
 
 def tumbling_event_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum temperature per probe per 3 s event-time window, late rows ignored."""
     return event_window_min(readings(spark, folder))
 
 
 def tumbling_event_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature per probe per 3 s event-time window, late rows ignored."""
     return event_window_avg(readings(spark, folder))
 
 
 def tumbling_arrival_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum temperature per probe per 3 s arrival-time window, ts of the first arrival."""
     return arrival_window_min(readings(spark, folder))
 
 
 def closed_windows_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-time window minima of windows that closed before the last arrival."""
     df = readings(spark, folder)
     return clocks.closed_only(arrival_window_min(df), clocks.latest_time(df, "arrival_time"))
 
 
 def sliding_arrival_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature per probe over 3 s arrival windows starting every second."""
     return sliding_arrival_mean(readings(spark, folder))
 
 
 def timer_cumulative_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct (probe, ts): the probe's mean over readings with ts up to 3 s later."""
     return timer_average(readings(spark, folder), horizon="timer")
 
 
 def timer_cumulative_avg_end_of_input(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct (probe, ts): the probe's mean over the whole input."""
     return timer_average(readings(spark, folder), horizon="end_of_input")

@@ -55,16 +55,19 @@ def stream_rolling_sum_last(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_count_trigger_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: every third reading's cumulative sum per probe."""
     return _run_carried(spark, "stream-count-trigger", folder, carried.count_trigger_batches,
                         ["sensor_id", "k", "ts", "total"])
 
 
 def stream_count_window_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: sums of each probe's disjoint runs of three readings."""
     return _run_carried(spark, "stream-count-window", folder, carried.count_window_batches,
                         ["sensor_id", "run", "ts", "total"])
 
 
 def stream_timer_cumulative_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: each probe's running mean when a timer 3 s after a reading fires."""
     src = read_feed_stream(spark, folder, "sensor_readings")
     marker = {"seq": None, "ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}
     return _run_closed(spark, "stream-timer-avg", src, marker, state.timer_average_stream)
@@ -80,12 +83,14 @@ def event_window_min_stream(stream: DataFrame, delay: str = "0 seconds") -> Data
 
 
 def stream_tumbling_event_min(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: minimum per probe per 3 s event-time window, closed by the watermark."""
     src = read_feed_stream(spark, folder, "sensor_readings")
     marker = {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}
     return _run_closed(spark, "stream-event-min", src, marker, event_window_min_stream)
 
 
 def stream_sliding_arrival_avg(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: mean per probe over 3 s arrival windows sliding by 1 s."""
     src = read_feed_stream(spark, folder, "sensor_readings")
     marker = {"arrival_time": END_OF_INPUT}
 
@@ -100,6 +105,7 @@ def stream_sliding_arrival_avg(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_session_arrival_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: speed sum per car per arrival session, emitted when it closes."""
     src = read_feed_stream(spark, folder, "car_readings")
     marker = {"arrival_time": END_OF_INPUT}
 
@@ -114,6 +120,7 @@ def stream_session_arrival_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_purchase_bulk_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: purchase sessions of ten or more units, emitted when they close."""
     src = read_feed_stream(spark, folder, "scans")
     marker = {"arrival_time": END_OF_INPUT}
 
@@ -137,6 +144,7 @@ def word_counts_stream(lines: DataFrame, window: str = "5 seconds", delay: str =
 
 
 def streaming_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: occurrences of each word per 5 s arrival window."""
     src = read_feed_stream(spark, folder, "text_lines").select("arrival_time", "line")
     marker = {"arrival_time": END_OF_INPUT, "line": ""}
     return _run_closed(spark, "stream-word-count", src, marker, word_counts_stream)
@@ -167,6 +175,7 @@ def start_text_word_count(spark: SparkSession, landing: str, root: str, every: s
 
 
 def stream_ingest_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: sensor lines into a typed table and a quarantine, exactly once."""
     replay = BoundedReplay(spark, "stream-ingest")
     typed, quarantine = f"{replay.root}/typed", f"{replay.root}/quarantine"
     src = read_feed_stream(spark, folder, "sensor_lines")
@@ -175,6 +184,7 @@ def stream_ingest_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_count_window_sliding_all(spark: SparkSession, folder: str) -> DataFrame:
+    """On a stream: the unkeyed three-reading speed sum after each car reading."""
     replay = BoundedReplay(spark, "stream-sliding-all")
     out, saved = f"{replay.root}/output", f"{replay.root}/state"
     src = read_feed_stream(spark, folder, "car_readings")

@@ -12,6 +12,7 @@ WORD_WINDOW = "5 seconds"
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text-line feed of ``folder``."""
     return read_feed(spark, folder, "text_lines")
 
 
@@ -23,12 +24,15 @@ def windowed_counts(df: DataFrame) -> DataFrame:
 
 
 def tokenize_words(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per single-space token of each line, with its position."""
     return tokenize(lines(spark, folder), keep=["seq"]).select("seq", "pos", "word", "one")
 
 
 def word_count_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each token over all lines."""
     return word_counts(lines(spark, folder))
 
 
 def windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each token per 5 s arrival window."""
     return windowed_counts(lines(spark, folder))

@@ -45,6 +45,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -17,12 +17,14 @@ from tidemark.operators.rolling import sliding_count_all
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
 def batch_folder(path: str, batch_id: int) -> str:
+    """The output folder of one micro-batch."""
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
