@@ -52,9 +52,27 @@ class BoundedReplay:
         return (result.writeStream.format("parquet").option("path", self.output)
                 .option("checkpointLocation", self.checkpoint).outputMode(output_mode))
 
-    def run(self, result: DataFrame, output_mode: str = "append") -> None:
-        """Process everything available now, then stop."""
-        self._writer(result, output_mode).trigger(availableNow=True).start().awaitTermination()
+    def run(self, result: DataFrame, output_mode: str = "append", state_partitions: int | None = None) -> None:
+        """Process everything available now, then stop.
+
+        A new checkpoint fixes the number of state partitions from
+        ``spark.sql.shuffle.partitions`` at its first batch; for that batch the
+        setting is made ``state_partitions`` (default: the cluster's cores) and
+        restored afterwards. An existing checkpoint keeps its own count.
+        """
+        from tidemark.streaming.batches import path_exists
+
+        conf = self.spark.conf
+        fresh = not path_exists(self.spark, f"{self.checkpoint}/offsets")
+        previous = conf.get("spark.sql.shuffle.partitions")
+        if fresh:
+            conf.set("spark.sql.shuffle.partitions",
+                     str(state_partitions or self.spark.sparkContext.defaultParallelism))
+        try:
+            self._writer(result, output_mode).trigger(availableNow=True).start().awaitTermination()
+        finally:
+            if fresh:
+                conf.set("spark.sql.shuffle.partitions", previous)
 
     def start(self, result: DataFrame, every: str = "10 seconds", output_mode: str = "append") -> StreamingQuery:
         """Run continuously, one micro-batch every ``every``; stop it with ``query.stop()``.
