@@ -10,7 +10,9 @@ all rows), so this operator splits them:
    ``1 / max_hot_keys`` of all rows, so at most ``max_hot_keys`` keys are hot
    and their statistics can be broadcast with a proven bound.
 3. A hot key's rows are cut into contiguous ranges of ``order`` (blocks) of
-   about ``block_rows`` rows each; other keys form a single block.
+   about ``block_rows / OVERSAMPLE`` rows each, so a key that is unevenly
+   spread over its range still keeps each block near ``block_rows``; other
+   keys form a single block.
 4. A window over ``(key, block)`` gives the in-block running values in
    parallel, and a prefix over the small block-total table supplies what all
    earlier blocks of the key contributed.
@@ -37,6 +39,9 @@ from pyspark.sql import types as T
 
 DEFAULT_BLOCK_ROWS = 1 << 20
 DEFAULT_MAX_HOT_KEYS = 1024
+# Blocks are cut this many times finer than the row count needs, so a key whose rows are up to
+# this much denser in part of its seq range still stays within block_rows per block.
+OVERSAMPLE = 4
 _KINDS = ("sum", "count", "rows", "min", "max", "first")
 
 
@@ -156,7 +161,7 @@ def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int =
 
     if not keys:
         parallelism = spark.sparkContext.defaultParallelism
-        pieces = max(1, min(total, max(math.ceil(total / block_rows), parallelism)))
+        pieces = max(1, min(total, max(math.ceil(OVERSAMPLE * total / block_rows), parallelism)))
         width = max(1, math.ceil((summary["hi"] - summary["lo"] + 1) / pieces)) if total else 1
         tagged = df.withColumn(
             block, F.floor((F.col(order) - F.lit(summary["lo"] or 0)) / F.lit(width)).cast("long"))
@@ -174,7 +179,7 @@ def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int =
            .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(part_keys)],
                    F.col("_lo"),
                    F.ceil((F.col("_hi") - F.col("_lo") + 1)
-                          / F.ceil(F.col("_n") / F.lit(block_rows))).alias("_width")))
+                          / F.ceil(F.col("_n") * F.lit(OVERSAMPLE) / F.lit(block_rows))).alias("_width")))
     cond = None
     for i, k in enumerate(part_keys):
         c = df[k] == F.col(f"_hk{i}")
