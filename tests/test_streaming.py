@@ -377,3 +377,37 @@ def test_row_operators_run_on_streams(spark, tmp_path):
     replay.run(doubled)
     got = sorted((r["seq"], r["copy"]) for r in replay.result(doubled.schema).collect())
     assert got == [(0, 0), (0, 1), (2, 0), (2, 1)]
+
+
+def test_timer_stream_over_several_batches(spark, tmp_path):
+    from tidemark.streaming.runner import END_OF_INPUT_SECONDS
+
+    rows = _in_order_rows(80, seed=9)
+    files = 4
+    landing = tmp_path / "landing"
+    _land(landing, "sensor_readings", rows, files)
+    size = math.ceil(len(rows) / files)
+    batches_of_rows = [rows[i * size:(i + 1) * size] for i in range(files)]
+    replay = BoundedReplay(spark, "tm", root=str(tmp_path / "job"))
+    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=1)
+    result = state.timer_average_stream(replay.with_end_marker(
+        stream, {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}))
+    replay.run(result)
+    replay.close(result)
+    got = {(r["sensor_id"], r["ts"]): r["avg_temperature"] for r in replay.result(result.schema).collect()}
+
+    # A timer at ts + 3 fires once the largest time of the batches processed so far reaches it,
+    # with the probe's mean over exactly those batches; timers never reached fire at the end.
+    expected = {}
+    for sensor, ts in {(r["sensor_id"], r["ts"]) for r in rows}:
+        fire, seen = ts + 3, len(batches_of_rows)
+        for n in range(1, len(batches_of_rows) + 1):
+            if max(r["ts"] for b in batches_of_rows[:n] for r in b) >= fire:
+                seen = n
+                break
+        temps = [r["temperature"] for b in batches_of_rows[:seen] for r in b
+                 if r["sensor_id"] == sensor and r["temperature"] is not None]
+        expected[(sensor, ts)] = (sum(temps) / len(temps)) if temps else None
+    assert got.keys() == expected.keys()
+    for key, value in expected.items():
+        assert _equal({0: (got[key],)}, {0: (value,)}), (key, got[key], value)

@@ -151,12 +151,14 @@ def timer_average_stream(df: DataFrame, key: str = "sensor_id", value: str = "te
         pending = set(pending or [])
         watermark_s = state.getCurrentWatermarkMs() / 1000.0
         out = []
-        if state.hasTimedOut:
-            due = sorted(t for t in pending if t <= watermark_s)
-            for t in due:
-                out.append((k[0], t - delay_s, t, mean(count, total)))
-            pending -= set(due)
-        else:
+        # Timers the watermark has passed fire first, with the mean before this batch's rows:
+        # those rows arrived after the watermark was set. With new rows in the batch Spark calls
+        # this function with data rather than as a timeout, so both paths fire due timers.
+        due = sorted(t for t in pending if t <= watermark_s)
+        for t in due:
+            out.append((k[0], t - delay_s, t, mean(count, total)))
+        pending -= set(due)
+        if not state.hasTimedOut:
             for _, ts, v in _sorted_rows(pdfs, value):
                 if v is not None:
                     count += 1
