@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the queries in :mod:`tidemark.plans.cars`."""
 
+from tidemark.plans.sql_common import naive_constants
+
 
 def sliding_three(table: str) -> str:
     w = "ORDER BY seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW"
@@ -29,3 +31,6 @@ ASSIGN_EVENT_TIME_SQL = "SELECT seq, car_id, to_timestamp(ts) AS event_time, arr
 COUNT_WINDOW_SLIDING_ALL_SQL = sliding_three("car_readings")
 TUMBLING_EVENT_SUM_SQL = event_window_sum("car_readings")
 SESSION_ARRIVAL_SUM_SQL = arrival_sessions("car_readings")
+
+# Timestamps come out as naive UTC wall-clock values, the form Spark returns.
+naive_constants(globals())

@@ -5,6 +5,8 @@ landing feed under the strict line rules; job statements append their own
 ``SELECT`` over it.
 """
 
+from tidemark.plans.sql_common import naive_constants
+
 _INT = "[+-]?[0-9]+"
 _DEC = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 _EDGE = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -51,3 +53,6 @@ def good_rows(feed: str) -> str:
 INGEST_SENSOR_LINES_SQL = good_rows("sensor_lines") + "SELECT * FROM good"
 INGEST_CAR_LINES_SQL = good_rows("car_lines") + "SELECT * FROM good"
 INGEST_SCAN_LINES_SQL = good_rows("scan_lines") + "SELECT * FROM good"
+
+# Timestamps come out as naive UTC wall-clock values, the form Spark returns.
+naive_constants(globals())

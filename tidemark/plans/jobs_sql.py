@@ -6,6 +6,7 @@ then states the job's result over the good rows.
 
 from tidemark.plans import cars_sql, purchases_sql
 from tidemark.plans.ingest_sql import good_rows
+from tidemark.plans.sql_common import naive_constants
 
 _S = good_rows("sensor_lines")
 _C = good_rows("car_lines")
@@ -77,3 +78,6 @@ CAR_EVENT_WINDOW_SUM_JOB_SQL = _C + "SELECT * FROM (" + cars_sql.event_window_su
 CAR_ARRIVAL_SESSION_SUM_JOB_SQL = _C + "SELECT * FROM (" + cars_sql.arrival_sessions("good") + ")"
 PURCHASE_BULK_ALERT_JOB_SQL = _P + "SELECT * FROM (" + purchases_sql.unit_sessions(
     "good", "HAVING count(*) >= 10") + ")"
+
+# Timestamps come out as naive UTC wall-clock values, the form Spark returns.
+naive_constants(globals())

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the queries in :mod:`tidemark.plans.purchases`."""
 
+from tidemark.plans.sql_common import naive_constants
+
 _KEY = "ts_ms, product_id, customer_id"
 
 
@@ -17,3 +19,6 @@ def unit_sessions(table: str, having: str = "") -> str:
 SESSION_PURCHASE_COUNT_SQL = unit_sessions("scans")
 FILTER_THRESHOLD_ALERT_SQL = unit_sessions("scans", "HAVING count(*) >= 10")
 PURCHASE_LINE_QUANTITY_SQL = f"SELECT {_KEY}, count(*) AS quantity FROM scans GROUP BY {_KEY}"
+
+# Timestamps come out as naive UTC wall-clock values, the form Spark returns.
+naive_constants(globals())

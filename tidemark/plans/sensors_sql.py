@@ -5,6 +5,8 @@ with plain window functions and grouping; the tests compare the Spark plans
 against them.
 """
 
+from tidemark.plans.sql_common import naive_constants
+
 _RUN = "PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _PRIOR_MAX = "max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
@@ -122,3 +124,6 @@ LATE_ROWS_PER_PROBE_SQL = (
     "g AS (SELECT *, coalesce(ws + 3 <= m, false) AS late FROM f) "
     "SELECT sensor_id, count(*) AS n, sum(late::BIGINT) AS late_rows, "
     "max(CASE WHEN late THEN m - ts END) AS max_behind_s FROM g GROUP BY sensor_id")
+
+# Timestamps come out as naive UTC wall-clock values, the form Spark returns.
+naive_constants(globals())

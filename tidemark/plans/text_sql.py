@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the queries in :mod:`tidemark.plans.text`."""
 
+from tidemark.plans.sql_common import naive_constants
+
 _TOKENS = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "
            "ELSE string_split(rtrim(line, ' '), ' ') END")
 
@@ -14,3 +16,6 @@ WINDOWED_WORD_COUNT_SQL = (
     f"SELECT word, to_timestamp(ws) AS window_start, to_timestamp(ws + 5) AS window_end, count(*) AS count "
     f"FROM (SELECT (epoch_us(arrival_time) // 5000000) * 5 AS ws, unnest({_TOKENS}) AS word FROM text_lines) "
     f"GROUP BY word, ws")
+
+# Timestamps come out as naive UTC wall-clock values, the form Spark returns.
+naive_constants(globals())

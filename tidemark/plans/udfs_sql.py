@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for :mod:`tidemark.plans.udfs`: the built-in results they must equal."""
 
 from tidemark.plans import ingest_sql, purchases_sql, sensors_sql
+from tidemark.plans.sql_common import naive_constants
 
 UDF_MAP_SQL = ingest_sql.good_rows("sensor_lines") + "SELECT seq, ts, sensor_id, temperature FROM good"
 UDF_FILTER_SQL = sensors_sql.FILTER_EQUALS_SQL
@@ -10,3 +11,6 @@ UDAF_REDUCE_SQL = (
     "WINDOW w AS (PARTITION BY car_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)")
 UDAF_AGGREGATE_SQL = sensors_sql.TUMBLING_EVENT_AVG_SQL
 UDF_WINDOW_APPLY_SQL = purchases_sql.SESSION_PURCHASE_COUNT_SQL
+
+# Timestamps come out as naive UTC wall-clock values, the form Spark returns.
+naive_constants(globals())
