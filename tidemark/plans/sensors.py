@@ -74,8 +74,8 @@ def readings_per_probe(spark: SparkSession, folder: str) -> DataFrame:
 
 def readings_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per site: the part of the probe id before its first '/'."""
-    return count_by_key(readings(spark, folder), site_of("sensor_id").alias("site"), count_col="n") \
-        .withColumnRenamed("key", "site")
+    sited = readings(spark, folder).withColumn("site", site_of("sensor_id"))
+    return count_by_key(sited, "site", count_col="n")
 
 
 def _rolling(spark, folder, stat, carry):
