@@ -33,10 +33,11 @@ def _run_rows(spark: SparkSession, label: str, result: DataFrame) -> DataFrame:
 
 
 def _run_closed(spark: SparkSession, label: str, source: DataFrame, marker: dict, build) -> DataFrame:
+    # The feed table is read without a rate limit, so all of it lands in the first micro-batch
+    # and the end marker can go in beside it.
     replay = BoundedReplay(spark, label)
     result = build(replay.with_end_marker(source, marker))
-    replay.run(result)
-    replay.close(result)
+    replay.run_to_end(result)
     return replay.result(result.schema)
 
 

@@ -82,12 +82,27 @@ class BoundedReplay:
         """
         return self._writer(result, output_mode).trigger(processingTime=every).start()
 
-    def close(self, result: DataFrame) -> None:
-        """Append the end-of-input marker and run once more so every open window is emitted."""
+    def mark_end(self) -> None:
+        """Append the end-of-input marker row to the marker folder."""
         if self._marker_schema is None:
             raise RuntimeError("with_end_marker was not used for this stream")
         values = [self._marker_row.get(f.name) for f in self._marker_schema.fields]
         self.spark.createDataFrame([tuple(values)], self._marker_schema).write.mode("append").parquet(self.marker)
+
+    def close(self, result: DataFrame) -> None:
+        """Append the end-of-input marker and run once more so every open window is emitted."""
+        self.mark_end()
+        self.run(result)
+
+    def run_to_end(self, result: DataFrame) -> None:
+        """Mark the end first, then run once: for input that the source reads in a single micro-batch.
+
+        The marker and the data then share the first batch (whose watermark
+        drops nothing), and the no-data batch after it emits every window.
+        A rate-limited source could read the marker early, so it must use
+        :meth:`run` and then :meth:`close` instead.
+        """
+        self.mark_end()
         self.run(result)
 
     def result(self, schema: T.StructType | None = None) -> DataFrame:
