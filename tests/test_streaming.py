@@ -411,3 +411,23 @@ def test_timer_stream_over_several_batches(spark, tmp_path):
     assert got.keys() == expected.keys()
     for key, value in expected.items():
         assert _equal({0: (got[key],)}, {0: (value,)}), (key, got[key], value)
+
+
+def test_single_batch_close_equals_batch(spark, tmp_path):
+    rows = _car_rows(60, seed=13)
+    landing = tmp_path / "cars"
+    _land(landing, "car_readings", rows, 1)
+    replay = BoundedReplay(spark, "one", root=str(tmp_path / "job"))
+    stream = read_landing(spark, str(landing), FEED_SCHEMAS["car_readings"])
+    agg = replay.with_end_marker(stream, {"arrival_time": END_OF_INPUT}).withWatermark(
+        "arrival_time", "10 minutes").groupBy("car_id", F.session_window("arrival_time", "2 seconds").alias("s")).agg(
+        F.sum("value").alias("value_sum"))
+    result = agg.select("car_id", F.col("s.start").alias("session_start"), "value_sum")
+    replay.run_to_end(result)
+    got = replay.result(result.schema)
+    df = spark.createDataFrame(rows, FEED_SCHEMAS["car_readings"])
+    exp = session_aggregate(df, ["car_id"], F.col("arrival_time"), "2 seconds", {"value_sum": ("sum", "value")},
+                            carry=None)
+    key = F.concat_ws("#", F.col("car_id").cast("string"), F.col("session_start").cast("string")).alias("id")
+    assert _equal(_as_map(got.select(key, "value_sum"), "id", "value_sum"),
+                  _as_map(exp.select(key, "value_sum"), "id", "value_sum"))
