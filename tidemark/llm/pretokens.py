@@ -12,11 +12,12 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words remembered per task. Once full, rarer words are encoded each time they occur.
+# Words remembered per Python worker. Once full, rarer words are encoded each time they occur.
 MOST_WORDS = 1_000_000
 # Up to here, letters, digits and their cases are the same in every Unicode version in use.
 STABLE = "ɏ"
@@ -119,3 +120,9 @@ class TextEncoder:
             # Only the last space of a run belongs to the next word.
             first, *rest = _WORD_START.split(text)
             return self.whole(first) + b"".join(map(self.words.__getitem__, rest))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder per Python worker, so later tasks find the words of earlier ones."""
+    return TextEncoder(tokenizer_json)

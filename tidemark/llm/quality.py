@@ -19,7 +19,7 @@ from tidemark.llm.passages import FEATURES, passage_features
 from tidemark.llm.tasks import shards, spread
 
 # Text bytes described at once; a longer text is scored in pieces that end at white space.
-_PIECE = 1 << 20
+_PIECE = 1 << 19
 # Bounds of the training sample.
 MOST_DOCUMENTS = 8_000
 MOST_PASSAGES = 32

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # Text bytes handled at once inside a task. A single longer text is handled alone.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 
 def spread(df: DataFrame) -> DataFrame:

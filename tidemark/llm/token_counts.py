@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -67,6 +68,12 @@ class TokenCounter:
         return sum(map(self.words.__getitem__, text.split(" ")))
 
 
+@lru_cache(maxsize=1)
+def shared_counter(tokenizer_json: str, whole_words: frozenset[str]) -> TokenCounter:
+    """One counter per Python worker, so later tasks find the words of earlier ones."""
+    return TokenCounter(tokenizer_json, whole_words)
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_bytes, n_tokens)`` per row of ``docs``: UTF-8 length and token count of the whole text.
 
@@ -81,7 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     rows = spread(docs).select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(*shared.value)
+        counter = shared_counter(*shared.value)
         for batch in shards(batches, "text"):
             texts = batch.column("text")
             counts = [counter.count(t.as_py()) for t in texts]

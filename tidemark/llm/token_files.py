@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.pretokens import TextEncoder
+from tidemark.llm.pretokens import shared_encoder
 from tidemark.llm.tasks import SHARD_BYTES, shards
 from tidemark.session import scratch_path
 from tidemark.sinks.files import materialize
@@ -81,14 +81,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     folder = folder or scratch_path(spark, "tokens")
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
-    dtype = TextEncoder(tokenizer.value).dtype
+    dtype = shared_encoder(tokenizer.value).dtype
     ending = np.array([end_id], dtype).tobytes()
     order = [F.col("id").asc_nulls_last(), F.xxhash64("text")]
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .repartitionByRange(*order).sortWithinPartitions(*order)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer.value), TaskContext.get().partitionId()
         writer, row = None, 0
         for batch in shards(batches, "text"):
             writer = writer or _PartWriter(folder, part)
