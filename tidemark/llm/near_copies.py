@@ -125,7 +125,7 @@ def choose_thresholds(rows: int, both: np.ndarray, dealt: Sequence[Sequence[int]
             near = np.append(near, 0) * (1 - differ[bit]) + np.append(0, near) * differ[bit]
         ahead: dict[int, tuple[float, list[int]]] = {}
         for used, (cost, chosen) in best.items():
-            for t in range(-1, min(max_bits, len(bits))):
+            for t in range(-1, min(max_bits, len(bits)) + 1):
                 entered = sum(comb(round(ones[bits].sum()), k) for k in range(t + 1))
                 total = cost + entered + rows * near[:t + 1].sum()
                 if used + t + 1 <= budget + len(dealt) and total < ahead.get(used + t + 1, (np.inf,))[0]:

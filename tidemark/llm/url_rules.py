@@ -53,16 +53,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
 
     # Only as much of the path as rules look at: pages of one site share a few such heads.
     head = F.left("path", F.lit(max(depth for _, depth in shapes)))
-    places = pages.select("host", head.alias("head")).distinct()
+    places = pages.select("host", head.alias("__head")).distinct()
     fits = F.explode(F.array(*(F.struct(F.lit(n).alias("labels"), F.lit(d).alias("depth")) for n, d in shapes)))
     asked = places.withColumn("shape", fits) \
-        .where((F.size(F.split("host", r"\.")) >= F.col("shape.labels")) & (F.length("head") >= F.col("shape.depth"))) \
-        .select("host", "head", F.sha2(F.concat(F.expr("substring_index(host, '.', -shape.labels)"),
-                                                F.left("head", F.col("shape.depth"))), 256).alias("asked"))
+        .where((F.size(F.split("host", r"\.")) >= F.col("shape.labels")) & (F.length("__head") >= F.col("shape.depth"))) \
+        .select("host", "__head", F.sha2(F.concat(F.expr("substring_index(host, '.', -shape.labels)"),
+                                                F.left("__head", F.col("shape.depth"))), 256).alias("asked"))
     found = asked.withColumn("short", F.left("asked", F.lit(_SHORT))).join(rules, "short").where("asked = digest")
     rank = F.struct(F.length("rule").alias("length"), "host_length")
-    best = found.groupBy("host", "head", "rule").agg(F.min("verdict").alias("verdict"), F.max(rank).alias("rank")) \
-        .groupBy("host", "head").agg(F.max_by(F.struct("rule", "verdict"), "rank").alias("best"))
-    return pages.withColumn("head", head).join(best, ["host", "head"], "left").select(
+    best = found.groupBy("host", "__head", "rule").agg(F.min("verdict").alias("verdict"), F.max(rank).alias("rank")) \
+        .groupBy("host", "__head").agg(F.max_by(F.struct("rule", "verdict"), "rank").alias("best"))
+    return pages.withColumn("__head", head).join(best, ["host", "__head"], "left").select(
         *(F.col(f"`{c}`") for c in pages.columns), F.col("best.rule").alias("rule"),
         F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
