@@ -13,7 +13,7 @@ from tidemark.operators.timers import timer_average
 from tidemark.operators.windows import session_aggregate, window_aggregate
 from tidemark.plans import purchases
 
-# One probe's ten readings, one per second from time 0.
+# One probe's ten readings, one per second from time 0; the known answers below belong to these values.
 PROBE = [(i + 1, i, "sensor1", float(v)) for i, v in enumerate([1, 4, 7, 9, 11, 14, 17, 20, 23, 27])]
 # One key with disorder, a repeated time and values that rise and fall.
 DISORDER = [(1, 2, "k", 5.0), (2, 1, "k", -1.5), (3, 3, "k", 8.0), (4, 2, "k", 2.0),

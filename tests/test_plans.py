@@ -6,8 +6,17 @@ import pytest
 
 from tidemark.plans import cars, events, ingest, jobs, purchases, sensors, text
 
+
+
+def _named(name, query):
+    query.__name__ = name
+    return query
+
+
+PARSED = [_named(f, lambda spark, folder, f=f: ingest.parse_feed(spark, folder, f).good) for f in ingest.FORMATS]
+JOBS = [_named(name, lambda spark, folder, job=job: job.result(spark, folder)) for name, job in jobs.JOBS.items()]
 BUILT_IN = [
-    events.event_type_window_avg, ingest.ingest_sensor_lines, ingest.ingest_car_lines, ingest.ingest_scan_lines,
+    *PARSED, *JOBS, events.event_type_window_avg,
     sensors.filter_equals, sensors.expand_unit_conversion, sensors.dedup_sensor_readings,
     sensors.readings_per_probe, sensors.readings_per_site, sensors.rolling_sum_last, sensors.rolling_min_first,
     sensors.rolling_stats_export, sensors.count_trigger_cumulative, sensors.count_window_tumbling,
@@ -17,8 +26,7 @@ BUILT_IN = [
     sensors.timer_cumulative_avg_end_of_input, cars.assign_event_time, cars.count_window_sliding_all,
     cars.tumbling_event_sum, cars.session_arrival_sum, purchases.session_purchase_count,
     purchases.filter_threshold_alert, purchases.purchase_line_quantity, text.tokenize_words,
-    text.word_count_total, text.windowed_word_count, jobs.sensor_rolling_stats_fanout_job,
-    jobs.car_sliding_three_sum_job, jobs.purchase_bulk_alert_job,
+    text.word_count_total, text.windowed_word_count,
 ]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 

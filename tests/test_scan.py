@@ -6,8 +6,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tidemark.operators.scan import running
+from tidemark.operators.scan import assign_blocks, running
 
 
 def _rows(n=600, seed=7):
@@ -58,7 +59,7 @@ AGGS = {"s": ("sum", "v"), "lo": ("min", "v"), "hi": ("max", "v"), "n": ("rows",
 def test_running_matches_fold(spark, block_rows, keyed):
     rows = _rows()
     df = spark.createDataFrame(rows, "seq long, key string, ts long, v double")
-    out = running(df, ["key"] if keyed else [], "seq", AGGS, block_rows=block_rows, max_hot_keys=4)
+    out = running(df, ["key"] if keyed else [], "seq", AGGS, block_rows=block_rows)
     expected = _fold(rows, keyed)
     got = {r["seq"]: (r["s"], r["lo"], r["hi"], r["n"], r["f"]) for r in out.collect()}
     assert set(got) == set(expected)
@@ -82,7 +83,7 @@ def test_exclusive_prefix(spark):
 def test_hot_key_is_split(spark):
     rows = [(i, "hot" if i % 4 else "cold", i, 1.0) for i in range(400)]
     df = spark.createDataFrame(rows, "seq long, key string, ts long, v double")
-    plan = running(df, ["key"], "seq", {"s": ("sum", "v")}, block_rows=50, max_hot_keys=4)
+    plan = running(df, ["key"], "seq", {"s": ("sum", "v")}, block_rows=50)
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert "_blk" in text
     got = {r["seq"]: r["s"] for r in plan.collect()}
@@ -92,7 +93,7 @@ def test_hot_key_is_split(spark):
 def test_null_hot_key(spark):
     rows = [(i, None if i % 3 else "k", i % 7, float(i % 5)) for i in range(300)]
     df = spark.createDataFrame(rows, "seq long, key string, ts long, v double")
-    out = running(df, ["key"], "seq", {"s": ("sum", "v"), "f": ("first", "ts")}, block_rows=20, max_hot_keys=4)
+    out = running(df, ["key"], "seq", {"s": ("sum", "v"), "f": ("first", "ts")}, block_rows=20)
     expected = _fold([(s, k, t, v) for s, k, t, v in rows])
     got = {r["seq"]: (r["s"], r["f"]) for r in out.collect()}
     assert got == {seq: (e[0], e[4]) for seq, e in expected.items()}
@@ -106,7 +107,7 @@ def test_first_copy_of_huge_copy_groups(spark):
         rows.append((100 + i, 7, "p", t if i < 200 else 2.0 + i))
     df = spark.createDataFrame(rows, "seq long, ts long, sensor_id string, temperature double")
     out = running(df, ["ts", "sensor_id", "temperature"], "seq", {"first": ("first", "seq")},
-                  block_rows=10, max_hot_keys=2)
+                  block_rows=10)
     got = {r["seq"]: r["first"] for r in out.collect()}
     assert got[100] == 100 and got[199] == 100
     assert got[101] == 101 and got[197] == 101
@@ -122,3 +123,17 @@ def test_empty_and_single_row(spark, keyed):
     one = spark.createDataFrame([(5, "k", 1, 2.5)], schema)
     row = running(one, ["key"] if keyed else [], "seq", AGGS, block_rows=1).first()
     assert (row["s"], row["lo"], row["hi"], row["n"], row["f"]) == (2.5, 2.5, 2.5, 1, 1)
+
+
+@pytest.mark.parametrize("keyed", [True, False])
+def test_no_block_is_crowded(spark, keyed):
+    # A burst of neighbouring rows, rows far apart, one far-off value and many equally busy keys.
+    places = [*range(1000, 1400), *range(5000, 90_000, 500), 10 ** 12]
+    df = spark.createDataFrame([(p, f"k{k}") for p in places for k in range(3 if keyed else 1)], "seq long, key string")
+    blocks = assign_blocks(df, ["key"] if keyed else [], "seq", block_rows=40)
+    sizes = blocks.tagged.groupBy(*blocks.partition_cols).agg(
+        F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect()
+    assert sum(r["n"] for r in sizes) == df.count() and max(r["n"] for r in sizes) <= 20
+    for key in {r["key"] if keyed else None for r in sizes}:
+        own = sorted((r["_blk"], r["lo"], r["hi"]) for r in sizes if not keyed or r["key"] == key)
+        assert all(a[2] < b[1] for a, b in zip(own, own[1:]))

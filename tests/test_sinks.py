@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tidemark.plans import jobs
@@ -90,22 +93,54 @@ def test_job_runner_writes_outputs(spark, sf001, tmp_path):
 
 
 def test_job_on_raw_text_files(spark, tmp_path):
-    # A made-up raw feed in the plain comma-separated layout, with one damaged line.
-    raw = ["0,sensor1,1", "1,sensor1,4", "1,sensor2,2", "oops", "2,sensor1,7", "2,sensor2,5"]
+    # Made-up readings of two freezers, with one damaged line.
+    raw = ["40,freezer-b,-18.5", "41,freezer-a,-20", "door open", "41,freezer-b,-17", "43,freezer-a,-21.5"]
     src = tmp_path / "raw"
     src.mkdir()
-    (src / "sensorData.csv").write_text("\n".join(raw))
+    (src / "night.txt").write_text("\n".join(raw))
     out = str(tmp_path / "out")
     jobs.run_job_on_text(spark, "sensor_rolling_sum_job", str(src), out)
     assert sorted(_lines(f"{out}/sensor_rolling_sum_job")) == sorted(
-        ["0,sensor1,1.0", "1,sensor1,5.0", "1,sensor2,2.0", "2,sensor1,12.0", "2,sensor2,7.0"])
+        ["40,freezer-b,-18.5", "41,freezer-a,-20.0", "41,freezer-b,-35.5", "43,freezer-a,-41.5"])
     bad = spark.read.parquet(f"{out}/sensor_rolling_sum_job-quarantine").collect()
-    assert [(r["seq"], r["line"]) for r in bad] == [(4, "oops")]
+    assert [(r["seq"], r["line"]) for r in bad] == [(3, "door open")]
+
+
+def _files(folder):
+    return {str(p): p.stat().st_mtime_ns for p in folder.rglob("*")}
+
+
+@pytest.mark.parametrize("name", sorted(jobs.JOBS))
+def test_each_job_writes_its_files_and_keeps_its_save_modes(spark, tmp_path, name):
+    # Made-up lines: rows for every feed's format and one that none accepts.
+    lines = spark.createDataFrame(
+        [(i, dt.datetime(2026, 3, 2, 8, 0, i), f"{1772438400 + i // 2},{7 + i % 2},5") for i in range(30)]
+        + [(30, dt.datetime(2026, 3, 2, 8, 0, 50), "broken")], "seq long, arrival_time timestamp, line string")
+    job, out = jobs.JOBS[name], tmp_path / "out"
+    result = jobs.run_job_on_lines(spark, name, lines, str(out))
+    for suffix in job.outputs:
+        assert len(_lines(str(out / (name + ("" if suffix == "out" else suffix))))) == result.count()
+    assert [r["line"] for r in spark.read.parquet(f"{out}/{name}-quarantine").collect()] == ["broken"]
+    assert job.tap == (out / f"{name}-parsed").exists()
+    before = _files(out)
+    if any(o.mode == "errorifexists" for o in job.outputs.values()):
+        with pytest.raises(AnalysisException):
+            jobs.run_job_on_lines(spark, name, lines, str(out))
+        assert _files(out) == before
+    else:
+        assert jobs.run_job_on_lines(spark, name, lines, str(out)).count() == result.count()
+
+
+def test_refused_fan_out_writes_nothing(spark, tmp_path):
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
+    df.select(F.col("b").cast("string")).write.text(str(tmp_path / "x-max"))
+    targets = {n: (["a"], str(tmp_path / f"x-{n}"), "errorifexists") for n in ("sum", "min", "max")}
+    with pytest.raises(AnalysisException):
+        fan_out(df, targets)
+    assert [p.name for p in tmp_path.iterdir()] == ["x-max"]
 
 
 def test_paced_arrival(spark):
-    import datetime as dt
-
     from tidemark.operators.clocks import with_arrival_time
 
     start = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)

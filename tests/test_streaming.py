@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import rolling as batch_rolling
 from tidemark.operators.ingest import SENSOR_LINE, parse_lines
 from tidemark.operators.windows import session_aggregate
+from tidemark.plans import streams
 from tidemark.sources.tables import FEED_SCHEMAS
 from tidemark.streaming import batches, state
 from tidemark.streaming.runner import END_OF_INPUT, BoundedReplay
@@ -122,30 +123,6 @@ def _restarted(spark, tmp_path, landing, paths, build, name):
     return replay.result(result.schema)
 
 
-def test_rolling_sum_stream(spark, tmp_path, sensor_feed):
-    rows, landing, paths = sensor_feed
-    out = _restarted(spark, tmp_path, landing, paths, state.rolling_sum_stream, "sensor_readings")
-    df = spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"])
-    exp = batch_rolling.rolling(df, "sensor_id", "temperature", ["sum"])
-    assert out.count() == len(rows)
-    assert _equal(_as_map(out, "seq", "ts", "running_sum"), _as_map(exp, "seq", "ts", "running_sum"))
-
-
-def test_count_streams(spark, tmp_path, sensor_feed):
-    rows, landing, paths = sensor_feed
-    df = spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"])
-    trig = _restarted(spark, tmp_path / "a", landing, paths, state.count_trigger_stream, "sensor_readings")
-    exp = batch_rolling.count_trigger(df, "sensor_id", "temperature", 3)
-    key = F.concat_ws("#", "sensor_id", F.col("k").cast("string")).alias("id")
-    assert _equal(_as_map(trig.select(key, "ts", "total"), "id", "ts", "total"),
-                  _as_map(exp.select(key, "ts", "total"), "id", "ts", "total"))
-    tumb = _restarted(spark, tmp_path / "b", landing, paths, state.count_window_stream, "sensor_readings")
-    exp2 = batch_rolling.count_window(df, "sensor_id", "temperature", 3)
-    key2 = F.concat_ws("#", "sensor_id", F.col("run").cast("string")).alias("id")
-    assert _equal(_as_map(tumb.select(key2, "ts", "total"), "id", "ts", "total"),
-                  _as_map(exp2.select(key2, "ts", "total"), "id", "ts", "total"))
-
-
 def test_sliding_all_stream_across_batches(spark, tmp_path):
     rows = _car_rows()
     landing = tmp_path / "cars"
@@ -431,3 +408,14 @@ def test_single_batch_close_equals_batch(spark, tmp_path):
     key = F.concat_ws("#", F.col("car_id").cast("string"), F.col("session_start").cast("string")).alias("id")
     assert _equal(_as_map(got.select(key, "value_sum"), "id", "value_sum"),
                   _as_map(exp.select(key, "value_sum"), "id", "value_sum"))
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    cars = spark.read.parquet(f"{sf001}/car_readings.parquet").where("seq % 7 = 0")
+    cars.repartition(2).write.parquet(str(tmp_path / "parts" / "car_readings.parquet"))
+    from tidemark.plans.cars import session_arrival_sum
+
+    folder = str(tmp_path / "parts")
+    streamed = streams.stream_session_arrival_sum(spark, folder)
+    batch = session_arrival_sum(spark, folder)
+    assert streamed.count() == batch.count() > 0

@@ -46,7 +46,8 @@ def test_filter_rows(spark):
 def test_fold_equals_running_sum_with_hot_key_split(spark):
     rows = [(i, i // 7, 7 if i % 3 else i % 5, None if i % 11 == 0 else float(i % 13)) for i in range(300)]
     df = spark.createDataFrame(rows, "seq long, ts long, car_id long, value double")
-    folded = udfs.fold_by_key(df, ["car_id"], "seq", user.sum_speeds, ["ts", "car_id", "value"], block_rows=20)
+    folded = udfs.fold_by_key(df, ["car_id"], "seq", user.sum_speeds, ["ts", "car_id", "value"], associative=True,
+                              block_rows=20)
     builtin = rolling(df, "car_id", "value", ["sum"], carry="first")
     got = {r["seq"]: (r["ts"], r["value"]) for r in folded.collect()}
     exp = {r["seq"]: (r["ts"], r["running_sum"]) for r in builtin.collect()}
@@ -122,7 +123,8 @@ def test_timer_split_path_equals_window_path(spark):
 def test_fold_with_null_hot_key(spark):
     rows = [(i, i, None if i % 4 else 3, float(i % 6)) for i in range(200)]
     df = spark.createDataFrame(rows, "seq long, ts long, car_id long, value double")
-    folded = udfs.fold_by_key(df, ["car_id"], "seq", user.sum_speeds, ["ts", "car_id", "value"], block_rows=15)
+    folded = udfs.fold_by_key(df, ["car_id"], "seq", user.sum_speeds, ["ts", "car_id", "value"], associative=True,
+                              block_rows=15)
     builtin = rolling(df, "car_id", "value", ["sum"], carry="first")
     got = {r["seq"]: (r["ts"], r["value"]) for r in folded.collect()}
     assert got == {r["seq"]: (r["ts"], r["running_sum"]) for r in builtin.collect()}
@@ -154,3 +156,40 @@ def test_aggregate_does_not_depend_on_partitioning(spark):
                              T.StructField("m", T.DoubleType()))
         results.append({r["k"]: round(r["m"], 12) for r in out.collect()})
     assert results[0] == results[1] == results[2]
+
+
+def test_fold_keeps_order_for_any_reducer(spark):
+    # A decaying sum is not associative, so a busy key has to be folded in one run.
+    rows = [(i, 1 if i % 5 else 2, float(i % 9)) for i in range(120)]
+    df = spark.createDataFrame(rows, "seq long, car_id long, value double")
+    folded = udfs.fold_by_key(df.repartition(4), ["car_id"], "seq", lambda a, b: (b[0], a[1] / 2 + b[1]),
+                              ["car_id", "value"], block_rows=10)
+    expected, last = {}, {}
+    for seq, car, value in rows:
+        last[car] = last[car] / 2 + value if car in last else value
+        expected[seq] = last[car]
+    assert {r["seq"]: r["value"] for r in folded.collect()} == expected
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    # Across the hour that New York's clocks repeat: 05:30 and 06:30 UTC are both 01:30 there.
+    rows = [("a", 1_762_061_400, 1.0), ("a", 1_762_065_000, 3.0)]
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("start", T.TimestampType()),
+                           T.StructField("end", T.TimestampType()), T.StructField("first", T.TimestampType())])
+    results = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            df = spark.createDataFrame(rows, "k string, s long, v double").withColumn("t", F.timestamp_seconds("s"))
+            means = udfs.aggregate(df, ["k", "t"], ["v"], user.MeanAggregate(), T.StructField("m", T.DoubleType()))
+            applied = udfs.window_apply(df, ["k"], "t", 10.0, lambda key, w, rows: [(*key, *w, rows[0][0])], ["t"], schema)
+            kept = udfs.flat_map(df, lambda v: [(v,)], T.StructType([T.StructField("v", T.DoubleType())]), ["v"], ["t"])
+            results.append((sorted(map(tuple, means.select(F.unix_micros("t"), "m").collect())),
+                            sorted(map(tuple, applied.select("k", *map(F.unix_micros, ("start", "end", "first"))).collect())),
+                            sorted(map(tuple, kept.select(F.unix_micros("t"), "v").collect()))))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    us = 1_000_000
+    assert results[0] == results[1] == (
+        [(s * us, v) for _, s, v in rows], [("a", s * us, (s + 10) * us, s * us) for _, s, _ in rows],
+        [(s * us, v) for _, s, v in rows])

@@ -4,15 +4,13 @@ A plain ``Window.partitionBy(key).orderBy(seq)`` puts every row of a key in
 one task. Feeds have hot keys (one probe or one car sends a large share of
 all rows), so this operator splits them:
 
-1. Per-key statistics (count, lowest and highest ``order`` value) come from a
-   partially aggregated ``groupBy``; only one row per key is shuffled.
-2. A key is *hot* when it holds more than ``block_rows`` rows and more than
-   ``1 / max_hot_keys`` of all rows, so at most ``max_hot_keys`` keys are hot
-   and their statistics can be broadcast with a proven bound.
-3. A hot key's rows are cut into contiguous ranges of ``order`` (blocks) of
-   about ``block_rows / OVERSAMPLE`` rows each, so a key that is unevenly
-   spread over its range still keeps each block near ``block_rows``; other
-   keys form a single block.
+1. Rows are counted per key with a partially aggregated ``groupBy``; only one
+   row per key is shuffled.
+2. A key with more than ``block_rows`` rows is *hot*. Its rows are counted per
+   narrow range of ``order``. ``order`` is unique within a key, so a range
+   holds no more rows than it is wide, however the rows are spread.
+3. Neighbouring ranges are joined into blocks of at most ``block_rows / 2``
+   rows; other keys form a single block.
 4. A window over ``(key, block)`` gives the in-block running values in
    parallel, and a prefix over the small block-total table supplies what all
    earlier blocks of the key contributed.
@@ -37,11 +35,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.sinks.files import materialize
+
 DEFAULT_BLOCK_ROWS = 1 << 20
-DEFAULT_MAX_HOT_KEYS = 1024
-# Blocks are cut this many times finer than the row count needs, so a key whose rows are up to
-# this much denser in part of its seq range still stays within block_rows per block.
-OVERSAMPLE = 4
+# A range of ``order`` is this many times narrower than ``block_rows``.
+RANGES_PER_BLOCK = 4
 _KINDS = ("sum", "count", "rows", "min", "max", "first")
 
 
@@ -145,58 +143,55 @@ def _non_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
     return df, names
 
 
-def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int = DEFAULT_BLOCK_ROWS,
-                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> Blocks:
+def _cut_ranges(df: DataFrame, keys: list[str], position: Column, width: int) -> DataFrame:
+    """``(_hk0, ..., _at, _cut)``: the block of each range of ``order`` that has rows.
+
+    Blocks are numbered along each key and hold at most ``2 * width`` rows. The
+    table has one row per range and is written, so its measured size decides
+    whether Spark broadcasts it.
+    """
+    ranges = df.groupBy(*keys, position.alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    along = Window.partitionBy(*keys).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return materialize(ranges.select(
+        *[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)], "_at",
+        F.floor((F.sum("_n").over(along) - F.col("_n")) / F.lit(width)).alias("_cut")), "blocks")
+
+
+def assign_blocks(df: DataFrame, keys: list[str], order: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> Blocks:
     """Tag rows with ``_blk``: contiguous ``order`` ranges of a hot key, else one block per key."""
-    spark = df.sparkSession
-    block = "_blk"
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")))
-    summary = stats.agg(F.sum("_n").alias("total"), F.max("_n").alias("largest"),
-                        F.min("_lo").alias("lo"), F.max("_hi").alias("hi"),
-                        F.max(F.greatest(F.lit(False), F.lit(False), *[F.col(k).isNull() for k in keys]))
-                        .alias("null_key")).first()
-    total = summary["total"] or 0
-    largest = summary["largest"] or 0
-
-    if not keys:
-        parallelism = spark.sparkContext.defaultParallelism
-        pieces = max(1, min(total, max(math.ceil(OVERSAMPLE * total / block_rows), parallelism)))
-        width = max(1, math.ceil((summary["hi"] - summary["lo"] + 1) / pieces)) if total else 1
-        tagged = df.withColumn(
-            block, F.floor((F.col(order) - F.lit(summary["lo"] or 0)) / F.lit(width)).cast("long"))
-        return Blocks(tagged, [], total > 0, F.lit(True), block)
-
-    threshold = max(block_rows, math.ceil(total / max_hot_keys))
-    if largest <= threshold:
-        return Blocks(df, list(keys), False, F.lit(False), block)
-    if summary["null_key"]:
-        df, part_keys = _non_null_keys(df, keys)
-        stats, _ = _non_null_keys(stats, keys)
+    block, width = "_blk", max(1, block_rows // RANGES_PER_BLOCK)
+    part_keys, busy = list(keys), df
+    if keys:
+        stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        null_key = F.greatest(F.lit(False), F.lit(False), *[F.col(k).isNull() for k in keys])
+        summary = stats.agg(F.max("_n").alias("largest"), F.max(null_key).alias("null_key")).first()
+        if (summary["largest"] or 0) <= block_rows:
+            return Blocks(df, part_keys, False, F.lit(False), block)
+        if summary["null_key"]:
+            df, part_keys = _non_null_keys(df, keys)
+            stats, _ = _non_null_keys(stats, keys)
+        hot = stats.where(F.col("_n") > F.lit(block_rows)).select(*part_keys)
+        busy = df.join(hot, part_keys, "left_semi")
     else:
-        part_keys = list(keys)
-    hot = (stats.where(F.col("_n") > F.lit(threshold))
-           .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(part_keys)],
-                   F.col("_lo"),
-                   F.ceil((F.col("_hi") - F.col("_lo") + 1)
-                          / F.ceil(F.col("_n") * F.lit(OVERSAMPLE) / F.lit(block_rows))).alias("_width")))
-    cond = None
+        total = df.count()
+        if not total:
+            return Blocks(df.withColumn(block, F.lit(0).cast("long")), [], False, F.lit(True), block)
+        # Small feeds are still cut into a block per core.
+        width = min(width, math.ceil(total / df.sparkSession.sparkContext.defaultParallelism))
+    position = F.col(order) - F.pmod(F.col(order), F.lit(width))
+    cuts = _cut_ranges(busy, part_keys, position, width)
+    cond = position == F.col("_at")
     for i, k in enumerate(part_keys):
-        c = df[k] == F.col(f"_hk{i}")
-        cond = c if cond is None else cond & c
-    # At most max_hot_keys rows: each hot key holds over 1/max_hot_keys of all rows.
-    tagged = (df.join(F.broadcast(hot), cond, "left")
-              .withColumn(block, F.coalesce(
-                  F.floor((F.col(order) - F.col("_lo")) / F.col("_width")).cast("long"),
-                  F.lit(0).cast("long")))
-              .withColumn("_hot", F.col("_width").isNotNull())
-              .drop(*[f"_hk{i}" for i in range(len(part_keys))], "_lo", "_width"))
+        cond = cond & (F.col(k) == F.col(f"_hk{i}"))
+    tagged = (df.join(cuts, cond, "left")
+              .withColumn(block, F.coalesce("_cut", F.lit(0).cast("long")))
+              .withColumn("_hot", F.col("_cut").isNotNull())
+              .drop(*[f"_hk{i}" for i in range(len(part_keys))], "_at", "_cut"))
     return Blocks(tagged, part_keys, True, F.col("_hot"), block)
 
 
 def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, tuple[str, str | None]],
-            exclusive: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS,
-            max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+            exclusive: bool = False, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Add running aggregates over each key's rows in ascending ``order``.
 
     ``aggs`` maps an output column to ``(kind, input column)``. With
@@ -208,7 +203,7 @@ def running(df: DataFrame, keys: list[str], order: str, aggs: dict[str, tuple[st
     for name, (kind, _) in aggs.items():
         if kind not in _KINDS:
             raise ValueError(f"{name}: unsupported running aggregate {kind!r}")
-    blocks = assign_blocks(df, keys, order, block_rows, max_hot_keys)
+    blocks = assign_blocks(df, keys, order, block_rows)
     tagged, block = blocks.tagged, blocks.block
     frame_end = -1 if exclusive else 0
     spec = (Window.partitionBy(*blocks.partition_cols).orderBy(order)

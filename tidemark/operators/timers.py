@@ -49,8 +49,8 @@ def timer_average(df: DataFrame, key: str = "sensor_id", time_col: str = "ts",
                          block_rows=block_rows)
         candidates = per_time.select(
             key, time_col, F.explode(F.sequence(F.col(time_col), F.col(time_col) + F.lit(delay))).alias("_probe"))
-        found = candidates.join(prefix.select(key, F.col(time_col).alias("_probe"), "_cs", "_cc"),
-                                [key, "_probe"])
+        ends = prefix.select(F.col(key).alias("_key"), F.col(time_col).alias("_end"), "_cs", "_cc")
+        found = candidates.join(ends, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_probe") == F.col("_end")))
         latest = found.groupBy(key, time_col).agg(F.max_by("_cs", "_probe").alias("_cs"),
                                                   F.max_by("_cc", "_probe").alias("_cc"))
         return latest.select(key, time_col, (F.col(time_col) + F.lit(delay)).alias("fire_ts"),
@@ -58,6 +58,6 @@ def timer_average(df: DataFrame, key: str = "sensor_id", time_col: str = "ts",
     if horizon == "end_of_input":
         # One row per key; Spark broadcasts it when its measured size allows, else a
         # sort-merge join whose skewed partitions AQE splits.
-        totals = df.groupBy(key).agg(F.sum(value).alias("_ts"), F.count(value).alias("_tc"))
-        return per_time.join(totals, key).select(key, time_col, _mean(F.col("_ts"), F.col("_tc")).alias(out_col))
+        totals = df.groupBy(F.col(key).alias("_key")).agg(F.sum(value).alias("_ts"), F.count(value).alias("_tc"))
+        return per_time.join(totals, F.col(key).eqNullSafe(F.col("_key"))).select(key, time_col, _mean(F.col("_ts"), F.col("_tc")).alias(out_col))
     raise ValueError("horizon must be 'timer' or 'end_of_input'")

@@ -1,7 +1,7 @@
 """Ingestion of the raw landing feeds into typed tables with a quarantine.
 
-The query functions return the typed good rows. :func:`run_ingest` is the
-job: it reads a landing feed with its explicit schema, validates each line,
+The query functions run the job into a new folder under the checkpoint folder
+and return the typed rows. :func:`run_ingest` is the job: it reads a landing feed with its explicit schema, validates each line,
 and writes the typed table and the quarantine (``seq``, ``arrival_time``,
 ``line``) as Parquet. Every input ``seq`` lands in exactly one of the two.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.ingest import CAR_LINE, SCAN_LINE, SENSOR_LINE, ParsedLines, parse_lines
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_feed
 
 FORMATS = {"sensor_lines": SENSOR_LINE, "car_lines": CAR_LINE, "scan_lines": SCAN_LINE}
@@ -21,25 +22,30 @@ def parse_feed(spark: SparkSession, folder: str, feed: str) -> ParsedLines:
     return parse_lines(read_feed(spark, folder, feed), FORMATS[feed])
 
 
+def run_ingest(spark: SparkSession, folder: str, feed: str, typed_path: str, quarantine_path: str,
+               mode: str = "overwrite") -> ParsedLines:
+    """Write the typed rows and the quarantined lines of one landing feed and return the written tables."""
+    parsed = parse_feed(spark, folder, feed)
+    parsed.good.write.mode(mode).parquet(typed_path)
+    parsed.bad.write.mode(mode).parquet(quarantine_path)
+    return ParsedLines(spark.read.parquet(typed_path), spark.read.parquet(quarantine_path))
+
+
+def _ingest_anew(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    base = scratch_path(spark, feed)
+    return run_ingest(spark, folder, feed, f"{base}/typed", f"{base}/quarantine").good
+
+
 def ingest_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed probe readings from the raw sensor lines."""
-    return parse_feed(spark, folder, "sensor_lines").good
+    """Typed probe readings from the raw sensor lines, written with their quarantine to a new folder."""
+    return _ingest_anew(spark, folder, "sensor_lines")
 
 
 def ingest_car_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed car readings from the raw car lines."""
-    return parse_feed(spark, folder, "car_lines").good
+    """Typed car readings from the raw car lines, written with their quarantine to a new folder."""
+    return _ingest_anew(spark, folder, "car_lines")
 
 
 def ingest_scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed unit scans from the raw scan lines."""
-    return parse_feed(spark, folder, "scan_lines").good
-
-
-def run_ingest(spark: SparkSession, folder: str, feed: str, typed_path: str, quarantine_path: str,
-               mode: str = "overwrite") -> ParsedLines:
-    """Write the typed rows and the quarantined lines of one landing feed."""
-    parsed = parse_feed(spark, folder, feed)
-    parsed.good.write.mode(mode).parquet(typed_path)
-    parsed.bad.write.mode(mode).parquet(quarantine_path)
-    return parsed
+    """Typed unit scans from the raw scan lines, written with their quarantine to a new folder."""
+    return _ingest_anew(spark, folder, "scan_lines")

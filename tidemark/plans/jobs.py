@@ -1,9 +1,10 @@
 """End-to-end jobs: landing lines in, quarantine and CSV outputs out.
 
 Each job parses its landing feed (bad lines are quarantined), computes one
-result with the operators, and writes it as headerless CSV lines. The query
-functions (``<job>(spark, folder)``) return the result DataFrame; ``run_job``
-performs the writes.
+result with the operators, and writes it as headerless CSV lines. ``run_job``
+writes to a folder of the caller's; the query functions (``<job>(spark, folder)``)
+run the same job into a new folder under the checkpoint folder. Both return the
+result.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from tidemark.operators.timers import timer_average
 from tidemark.plans import cars, purchases, sensors
 from tidemark.operators.ingest import parse_lines
 from tidemark.plans.ingest import FORMATS, parse_feed
-from tidemark.sinks.files import fan_out, write_csv_lines, write_text
+from tidemark.sinks.files import fan_out, materialize, refuse_existing, write_text
+from tidemark.session import scratch_path
 from tidemark.sources.tables import read_feed
 from tidemark.sources.text import read_lines
 
@@ -163,34 +165,38 @@ def run_job_on_text(spark: SparkSession, name: str, path: str, out_dir: str) ->
 def run_job_on_lines(spark: SparkSession, name: str, lines: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine bad lines, write the job's CSV output(s), and the parsed rows if it taps them.
 
+    The lines are parsed into a typed table once, and the result is built from
+    it. If an output that must not be replaced exists, nothing is written.
+
     ``lines`` has ``seq``, ``arrival_time`` and ``line``. Output folders are
     ``<out_dir>/<name><suffix>`` (``out`` has no suffix), ``<out_dir>/<name>-quarantine``
     and ``<out_dir>/<name>-parsed``.
     """
     job = JOBS[name]
-    parsed = parse_lines(lines, FORMATS[job.feed])
     base = out_dir.rstrip("/") + "/" + name
+    targets = {suffix: (out.columns, base + ("" if suffix == "out" else suffix), out.mode)
+               for suffix, out in job.outputs.items()}
+    refuse_existing(spark, [path for _, path, mode in targets.values() if mode == "errorifexists"])
+    parsed = parse_lines(lines, FORMATS[job.feed])
     parsed.bad.write.mode("overwrite").parquet(base + "-quarantine")
     if job.tap:
         parsed.good.write.mode("overwrite").parquet(base + "-parsed")
-    result = job.build(parsed.good, lines)
-    targets = {suffix: (out.columns, base + ("" if suffix == "out" else suffix), out.mode)
-               for suffix, out in job.outputs.items()}
-    if len(targets) > 1:
-        return fan_out(result, targets, label=name)
-    (columns, path, mode), = targets.values()
-    write_csv_lines(result, columns, path, mode)
-    return result
+        typed = spark.read.parquet(base + "-parsed")
+    else:
+        typed = materialize(parsed.good, f"{name}-typed")
+    return fan_out(job.build(typed, lines), targets, label=name)
 
 
-def sensor_file_copy(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw sensor feed, line for line; nothing parsed, trimmed or dropped."""
-    return read_feed(spark, folder, "sensor_lines").select("line")
+def run_sensor_file_copy(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Copy the raw sensor lines unchanged into a text folder, replacing it, and return them."""
+    lines = read_feed(spark, folder, "sensor_lines").select("line")
+    write_text(lines, path, mode="overwrite")
+    return lines
 
 
-def run_sensor_file_copy(spark: SparkSession, folder: str, path: str) -> None:
-    """Copy the raw sensor lines unchanged into a text folder, replacing it."""
-    write_text(sensor_file_copy(spark, folder), path, mode="overwrite")
+def sensor_file_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw sensor feed, copied line for line; nothing parsed, trimmed or dropped."""
+    return run_sensor_file_copy(spark, folder, scratch_path(spark, "sensor-copy"))
 
 
 def run_rolling_stats_export(spark: SparkSession, folder: str, paths: dict[str, str],
@@ -204,11 +210,17 @@ def run_rolling_stats_export(spark: SparkSession, folder: str, paths: dict[str,
     return fan_out(result, targets, label="rolling-stats")
 
 
+def rolling_stats_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Running sum, min and max of the typed feed, exported to three folders from one result."""
+    base = scratch_path(spark, "rolling-stats-export")
+    return run_rolling_stats_export(spark, folder, {name: f"{base}/{name}" for name in ("sum", "min", "max")})
+
+
 def _job_query(name: str):
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return JOBS[name].result(spark, folder)
+        return run_job(spark, name, folder, scratch_path(spark, name))
     query.__name__ = name
-    query.__doc__ = f"Result of the {name.replace('_', ' ')}."
+    query.__doc__ = f"Runs the {name.replace('_', ' ')} into a new folder and returns its result."
     return query
 
 

@@ -52,7 +52,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     local_dir = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local_dir)
     sc.setCheckpointDir(local_dir)
     return sc.getCheckpointDir() or local_dir
 

@@ -11,9 +11,10 @@ folder of part files, written in parallel; nothing is coalesced to one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import plain_field
@@ -47,16 +48,30 @@ def materialize(df: DataFrame, label: str = "result") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def refuse_existing(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Raise ``AnalysisException`` if any of ``paths`` exists."""
+    for path in paths:
+        try:
+            spark.read.text(path)
+        except AnalysisException as missing:
+            if missing.getCondition() == "PATH_NOT_FOUND":
+                continue
+            raise
+        raise AnalysisException(f"{path} already exists")
+
+
 def fan_out(df: DataFrame, targets: Mapping[str, tuple[Sequence[str], str, str]],
             label: str = "fanout") -> DataFrame:
     """Compute ``df`` once and write several projections of it.
 
     ``targets`` maps an output name to ``(columns, path, mode)``; names are
-    explicit so paths never collide. Returns the materialized result.
+    explicit so paths never collide. If a target with mode ``errorifexists``
+    exists, nothing is written. Returns the materialized result.
     """
     paths = [path for _, path, _ in targets.values()]
     if len(set(paths)) != len(paths):
         raise ValueError("fan-out targets must have distinct paths")
+    refuse_existing(df.sparkSession, [path for _, path, mode in targets.values() if mode == "errorifexists"])
     result = materialize(df, label)
     for columns, path, mode in targets.values():
         write_csv_lines(result, columns, path, mode)

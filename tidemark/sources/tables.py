@@ -67,13 +67,13 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
 
-    A feed stored in few large row groups is scanned by few tasks, which then
-    also run all per-row work up to the first shuffle (parsing, tokenising,
-    Python functions). When the scan has fewer partitions than cores, a
-    round-robin repartition hands that work to every core; inputs that
-    already have enough partitions, and streams, are returned unchanged.
+    A feed stored in a few files is scanned by few tasks, which then also run
+    all per-row work up to the first shuffle (parsing, tokenising, Python
+    functions). When it has fewer files than the cluster has cores, a
+    round-robin repartition hands that work to every core; other inputs and
+    streams are returned unchanged.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(target) if 0 < len(df.inputFiles()) < target else df

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.tables import FEED_SCHEMAS
+from tidemark.sources.tables import FEED_SCHEMAS, table_path
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.parquet",
@@ -25,8 +25,8 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType, glob: str
 
 def read_feed_stream(spark: SparkSession, folder: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed table ``<folder>/<name>.parquet`` read as a stream with its fixed schema."""
-    return read_landing(spark, folder, FEED_SCHEMAS[name], glob=f"{name}.parquet",
+    """The feed table ``<folder>/<name>.parquet``, one file or a folder of them, read as a stream."""
+    return read_landing(spark, table_path(folder, name), FEED_SCHEMAS[name],
                         max_files_per_trigger=max_files_per_trigger)
 
 

@@ -49,83 +49,6 @@ def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
     return pd.DataFrame(encode_rows(rows, schema), columns=[f.name for f in encoded_fields(schema)])
 
 
-def rolling_sum_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
-                       out_col: str = "running_sum") -> DataFrame:
-    """One output row per input row: the key's running sum so far, with the row's own ts."""
-    out_schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField(key, df.schema[key].dataType),
-                               T.StructField("ts", T.LongType()), T.StructField(out_col, T.DoubleType())])
-    state_schema = T.StructType([T.StructField("total", T.DoubleType(), True)])
-
-    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else None
-        out = []
-        for seq, ts, v in _sorted_rows(pdfs, value):
-            total = _add(total, v)
-            out.append((seq, k[0], ts, total))
-        state.update((total,))
-        yield _frame(out, out_schema)
-
-    return (_prepare(df, key, value).groupBy(key)
-            .applyInPandasWithState(fold, T.StructType(encoded_fields(out_schema)), state_schema,
-                                    "append", GroupStateTimeout.NoTimeout)
-            .select(*decoded(out_schema)))
-
-
-def count_trigger_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
-                         n: int = 3) -> DataFrame:
-    """On every ``n``-th row of a key, its cumulative sum; count, sum and first ts live in state."""
-    out_schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("k", T.LongType()),
-                               T.StructField("ts", T.LongType()), T.StructField("total", T.DoubleType())])
-    state_schema = T.StructType([T.StructField("count", T.LongType()), T.StructField("total", T.DoubleType()),
-                                 T.StructField("first_ts", T.LongType())])
-
-    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, total, first_ts = state.get if state.exists else (0, None, None)
-        out = []
-        for _, ts, v in _sorted_rows(pdfs, value):
-            count += 1
-            total = _add(total, v)
-            first_ts = ts if first_ts is None else first_ts
-            if count % n == 0:
-                out.append((k[0], count, first_ts, total))
-        state.update((count, total, first_ts))
-        yield _frame(out, out_schema)
-
-    return (_prepare(df, key, value).groupBy(key)
-            .applyInPandasWithState(fold, T.StructType(encoded_fields(out_schema)), state_schema,
-                                    "append", GroupStateTimeout.NoTimeout)
-            .select(*decoded(out_schema)))
-
-
-def count_window_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
-                        n: int = 3) -> DataFrame:
-    """Sums of disjoint runs of ``n`` rows per key; the open run waits in state, incomplete runs never emit."""
-    out_schema = T.StructType([T.StructField(key, df.schema[key].dataType), T.StructField("run", T.LongType()),
-                               T.StructField("ts", T.LongType()), T.StructField("total", T.DoubleType())])
-    state_schema = T.StructType([T.StructField("runs", T.LongType()), T.StructField("open", T.LongType()),
-                                 T.StructField("total", T.DoubleType()), T.StructField("first_ts", T.LongType())])
-
-    def fold(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        runs, open_rows, total, first_ts = state.get if state.exists else (0, 0, None, None)
-        out = []
-        for _, ts, v in _sorted_rows(pdfs, value):
-            if open_rows == 0:
-                first_ts, total = ts, None
-            open_rows += 1
-            total = _add(total, v)
-            if open_rows == n:
-                runs += 1
-                out.append((k[0], runs, first_ts, total))
-                open_rows, total, first_ts = 0, None, None
-        state.update((runs, open_rows, total, first_ts))
-        yield _frame(out, out_schema)
-
-    return (_prepare(df, key, value).groupBy(key)
-            .applyInPandasWithState(fold, T.StructType(encoded_fields(out_schema)), state_schema,
-                                    "append", GroupStateTimeout.NoTimeout)
-            .select(*decoded(out_schema)))
-
-
 def timer_average_stream(df: DataFrame, key: str = "sensor_id", value: str = "temperature",
                          delay_s: int = 3, watermark_delay: str = "0 seconds") -> DataFrame:
     """Event-time timers: each reading sets a timer at ``ts + delay``; when the watermark passes it,
