@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.fm_index import FMIndex
-from tidemark.llm.tasks import shards, spread
+from tidemark.llm.tasks import shards
+from tidemark.sources.tables import spread
 
 # Benchmark words searched at once; a larger benchmark is searched block by block.
 BLOCK_WORDS = 1 << 20

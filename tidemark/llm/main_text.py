@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tasks import shards, spread
+from tidemark.llm.tasks import shards
+from tidemark.sources.tables import spread
 
 # Elements that never hold main text.
 _ASIDE = frozenset("head nav footer aside form script style noscript template button select textarea iframe object "

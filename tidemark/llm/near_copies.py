@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tasks import shards, spread
+from tidemark.llm.tasks import shards
 from tidemark.sinks.files import materialize
+from tidemark.sources.tables import spread
 
 BITS = 64
 SEED = 42

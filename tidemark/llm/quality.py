@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.passages import FEATURES, passage_features
-from tidemark.llm.tasks import shards, spread
+from tidemark.llm.tasks import shards
+from tidemark.sources.tables import spread
 
 # Text bytes described at once; a longer text is scored in pieces that end at white space.
 _PIECE = 1 << 19

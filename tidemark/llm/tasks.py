@@ -6,22 +6,11 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 # Text bytes handled at once inside a task. A single longer text is handled alone.
 SHARD_BYTES = 4 << 20
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows to every core when a table has fewer files than the cluster has cores.
-
-    A table in one small file is scanned by one task, which would then also run
-    all the per-row Python work.
-    """
-    files, cores = len(df.inputFiles()), df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < files < cores else df
-
-
 def shards(batches: Iterable[pa.RecordBatch], text: str, limit: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows whose ``text`` column holds about ``limit`` bytes."""
     for batch in batches:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.pretokens import MARKS, STABLE, Merger, WordMemo, byte_characters
-from tidemark.llm.tasks import shards, spread
+from tidemark.llm.tasks import shards
+from tidemark.sources.tables import spread
 
 
 def prove_whole_words(tokenizer: Tokenizer) -> frozenset[str]:
