@@ -57,3 +57,17 @@ def tumbling_event_sum(spark: SparkSession, folder: str) -> DataFrame:
 def session_arrival_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Speed sum per car per arrival session (new session after more than 2 s)."""
     return arrival_session_sum(readings(spark, folder))
+
+
+def car_trip_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per car, its trips: readings without more than two minutes of silence, with duration and mean speed.
+
+    The device's error code -1.0 counts as a reading but not as a speed.
+    """
+    trip = F.session_window(F.timestamp_seconds("ts"), "120 seconds")
+    trips = read_feed(spark, folder, "car_readings").groupBy("car_id", trip.alias("_trip")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("readings"),
+        F.avg(F.when(F.col("value") != -1.0, F.col("value"))).alias("mean_speed"))
+    return trips.select("car_id", F.timestamp_seconds("first").alias("trip_start"),
+                        F.timestamp_seconds("last").alias("trip_end"), (F.col("last") - F.col("first")).alias("duration_s"),
+                        "readings", "mean_speed")

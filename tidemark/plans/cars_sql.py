@@ -32,5 +32,13 @@ COUNT_WINDOW_SLIDING_ALL_SQL = sliding_three("car_readings")
 TUMBLING_EVENT_SUM_SQL = event_window_sum("car_readings")
 SESSION_ARRIVAL_SUM_SQL = arrival_sessions("car_readings")
 
+CAR_TRIP_SESSIONS_SQL = (
+    "WITH f AS (SELECT *, ts - lag(ts) OVER (PARTITION BY car_id ORDER BY ts) AS gap FROM car_readings), "
+    "g AS (SELECT *, sum(CASE WHEN gap <= 120 THEN 0 ELSE 1 END) "
+    "OVER (PARTITION BY car_id ORDER BY ts RANGE UNBOUNDED PRECEDING) AS trip FROM f) "
+    "SELECT car_id, to_timestamp(min(ts)) AS trip_start, to_timestamp(max(ts)) AS trip_end, "
+    "max(ts) - min(ts) AS duration_s, count(*) AS readings, avg(value) FILTER (WHERE value <> -1.0) AS mean_speed "
+    "FROM g GROUP BY car_id, trip")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

@@ -111,6 +111,10 @@ def _bulk_alert(good, _lines):
     return purchases.bulk_alerts(good)
 
 
+def _site_records(good, _lines):
+    return sensors.site_records(good)
+
+
 _FANOUT = ("ts", "sensor_id")
 JOBS: dict[str, LineJob] = {
     "sensor_probe_extract_job": LineJob("sensor_lines", _probe_extract,
@@ -141,6 +145,8 @@ JOBS: dict[str, LineJob] = {
                                            {"out": Output(("sensor_id", "avg_temperature"))}),
     "sensor_sliding_arrival_avg_job": LineJob("sensor_lines", _sliding_arrival,
                                               {"out": Output(("ts", "sensor_id", "avg_temperature"))}),
+    "site_record_high_job": LineJob("sensor_lines", _site_records, {
+        "out": Output(("ts", "site", "sensor_id", "temperature", "previous_high"))}),
     "car_sliding_three_sum_job": LineJob("car_lines", _car_sliding,
                                          {"out": Output(("ts", "car_id", "value_sum"))}, tap=True),
     "car_event_window_sum_job": LineJob("car_lines", _car_event_window,
@@ -236,6 +242,7 @@ sensor_arrival_window_min_job = _job_query("sensor_arrival_window_min_job")
 sensor_timer_average_job = _job_query("sensor_timer_average_job")
 sensor_event_window_avg_job = _job_query("sensor_event_window_avg_job")
 sensor_sliding_arrival_avg_job = _job_query("sensor_sliding_arrival_avg_job")
+site_record_high_job = _job_query("site_record_high_job")
 car_sliding_three_sum_job = _job_query("car_sliding_three_sum_job")
 car_event_window_sum_job = _job_query("car_event_window_sum_job")
 car_arrival_session_sum_job = _job_query("car_arrival_session_sum_job")

@@ -79,5 +79,11 @@ CAR_ARRIVAL_SESSION_SUM_JOB_SQL = _C + "SELECT * FROM (" + cars_sql.arrival_sess
 PURCHASE_BULK_ALERT_JOB_SQL = _P + "SELECT * FROM (" + purchases_sql.unit_sessions(
     "good", "HAVING count(*) >= 10") + ")"
 
+SITE_RECORD_HIGH_JOB_SQL = _S + (
+    "SELECT seq, site, sensor_id, ts, temperature, previous_high FROM (SELECT *, max(temperature) OVER "
+    "(PARTITION BY site ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_high "
+    "FROM (SELECT *, split_part(sensor_id, '/', 1) AS site FROM good WHERE NOT isnan(temperature))) "
+    "WHERE previous_high IS NULL OR temperature > previous_high")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

@@ -16,6 +16,8 @@ HOT_PROBE = "hq/cold-room-0/th-main"
 # Coefficients of the double-emit conversion value * 9 / 12 + 32, as the jobs specify (not 9/5 Fahrenheit).
 CONVERSION = (9.0, 12.0, 32.0)
 WINDOW_S = 3
+# What a probe reports right after it restarts.
+RESET_VALUE = 85.0
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,3 +210,19 @@ def timer_cumulative_avg(spark: SparkSession, folder: str) -> DataFrame:
 def timer_cumulative_avg_end_of_input(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct (probe, ts): the probe's mean over the whole input."""
     return timer_average(readings(spark, folder), horizon="end_of_input")
+
+
+def probe_reset_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per probe and hour, how many readings are the 85.0 that a probe reports after a reset, and their share."""
+    hour = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
+    counts = readings(spark, folder).groupBy("sensor_id", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("temperature") == RESET_VALUE).alias("resets"))
+    return counts.withColumn("reset_share", F.col("resets") / F.col("readings"))
+
+
+def site_records(df: DataFrame) -> DataFrame:
+    """The readings that are warmer than all earlier ones of their site, with the record they break."""
+    measured = df.where(~F.isnan("temperature")).withColumn("site", site_of("sensor_id"))
+    known = running(measured, ["site"], "seq", {"previous_high": ("max", "temperature")}, exclusive=True)
+    return known.where(F.col("previous_high").isNull() | (F.col("temperature") > F.col("previous_high"))).select(
+        "seq", "site", "sensor_id", "ts", "temperature", "previous_high")

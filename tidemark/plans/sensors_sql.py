@@ -125,5 +125,11 @@ LATE_ROWS_PER_PROBE_SQL = (
     "SELECT sensor_id, count(*) AS n, sum(late::BIGINT) AS late_rows, "
     "max(CASE WHEN late THEN m - ts END) AS max_behind_s FROM g GROUP BY sensor_id")
 
+PROBE_RESET_COUNTS_SQL = (
+    "SELECT sensor_id, to_timestamp((ts // 3600) * 3600) AS hour_start, count(*) AS readings, "
+    "count(*) FILTER (WHERE temperature = 85.0) AS resets, "
+    "count(*) FILTER (WHERE temperature = 85.0) / count(*) AS reset_share "
+    "FROM sensor_readings GROUP BY sensor_id, ts // 3600")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

@@ -36,3 +36,10 @@ def word_count_total(spark: SparkSession, folder: str) -> DataFrame:
 def windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each token per 5 s arrival window."""
     return windowed_counts(lines(spark, folder))
+
+
+def text_line_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line that repeats an earlier one exactly, with the ``seq`` of the first."""
+    lines = read_feed(spark, folder, "text_lines").select("seq", "line")
+    repeated = lines.groupBy("line").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return lines.join(repeated, "line").where("seq > first_seq").select("seq", "first_seq", "line")

@@ -17,5 +17,9 @@ WINDOWED_WORD_COUNT_SQL = (
     f"FROM (SELECT (epoch_us(arrival_time) // 5000000) * 5 AS ws, unnest({_TOKENS}) AS word FROM text_lines) "
     f"GROUP BY word, ws")
 
+TEXT_LINE_REDELIVERIES_SQL = (
+    "SELECT seq, first_seq, line FROM (SELECT seq, min(seq) OVER (PARTITION BY line) AS first_seq, line "
+    "FROM text_lines) WHERE seq > first_seq")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())
