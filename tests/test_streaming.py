@@ -410,12 +410,12 @@ def test_single_batch_close_equals_batch(spark, tmp_path):
                   _as_map(exp.select(key, "value_sum"), "id", "value_sum"))
 
 
-def test_streams_read_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+def test_streams_read_a_table_stored_as_a_folder_or_a_file(spark, sf001, tmp_path):
     cars = spark.read.parquet(f"{sf001}/car_readings.parquet").where("seq % 7 = 0")
     cars.repartition(2).write.parquet(str(tmp_path / "parts" / "car_readings.parquet"))
     from tidemark.plans.cars import session_arrival_sum
 
-    folder = str(tmp_path / "parts")
-    streamed = streams.stream_session_arrival_sum(spark, folder)
-    batch = session_arrival_sum(spark, folder)
-    assert streamed.count() == batch.count() > 0
+    for folder in (str(tmp_path / "parts"), sf001):  # a folder of part files, and one file
+        streamed = streams.stream_session_arrival_sum(spark, folder)
+        batch = session_arrival_sum(spark, folder)
+        assert streamed.count() == batch.count() > 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.sources.tables import FEED_SCHEMAS, table_path
+from tidemark.sources.tables import FEED_SCHEMAS
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.parquet",
@@ -26,7 +26,8 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType, glob: str
 def read_feed_stream(spark: SparkSession, folder: str, name: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed table ``<folder>/<name>.parquet``, one file or a folder of them, read as a stream."""
-    return read_landing(spark, table_path(folder, name), FEED_SCHEMAS[name],
+    # As a pattern, the path may name a file; a plain path has to be a folder.
+    return read_landing(spark, f"{folder.rstrip('/')}/{{{name}.parquet}}", FEED_SCHEMAS[name],
                         max_files_per_trigger=max_files_per_trigger)
 
 
