@@ -5,8 +5,7 @@ with windows or sessions close them at the end with an end-of-input marker
 (see :class:`tidemark.streaming.runner.BoundedReplay`); row-by-row stateful
 jobs need none. Keyed running state is carried between micro-batches as a
 table (:mod:`tidemark.streaming.carried`), so a hot probe is split across
-tasks; :mod:`tidemark.streaming.state` offers the same operators on
-``applyInPandasWithState``. Each function returns the sink's content as a
+tasks; event-time timers keep theirs in :mod:`tidemark.streaming.state`. Each function returns the sink's content as a
 DataFrame.
 """
 

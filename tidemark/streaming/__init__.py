@@ -3,8 +3,7 @@
 * :mod:`.sources` reads feeds and landing folders as streams.
 * :mod:`.runner` drives a stream over bounded input and closes open windows
   at the end with an end-of-input marker.
-* :mod:`.state` holds keyed state with ``applyInPandasWithState``: running
-  aggregates, count windows and event-time timers.
+* :mod:`.state` holds event-time timers with ``applyInPandasWithState``.
 * :mod:`.batches` runs per-micro-batch logic with ``foreachBatch``:
   exactly-once ingestion and the unkeyed sliding count window.
 """
