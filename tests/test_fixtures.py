@@ -140,6 +140,33 @@ def test_session_gap_is_inclusive(spark):
     assert math.isnan(out[2]["s"])
 
 
+def test_sessions_do_not_depend_on_where_time_is_cut(spark):
+    import datetime as dt
+    import random
+
+    rng, t, rows = random.Random(3), 0, []
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
+    for seq in range(400):  # many gaps are exactly 2 s long
+        t += rng.choice([250, 500, 1000, 2000, 2000, 2001, 9000])
+        rows.append((rng.choice([7, 7, 7, 8, None]), seq, seq, float(seq), t0 + dt.timedelta(milliseconds=t)))
+    expected, last = {}, {}
+    for car, seq, ts, value, at in rows:
+        if car not in last or at - last[car][1] > dt.timedelta(seconds=2):
+            last[car] = [(car, at), at]
+            expected[last[car][0]] = [ts, 0.0, 0]
+        last[car][1] = at
+        found = expected[last[car][0]]
+        found[1:] = found[1] + value, found[2] + 1
+    expected = {(car, at): (first, total, total / n) for (car, at), (first, total, n) in expected.items()}
+    df = spark.createDataFrame(rows, "car_id long, seq long, ts long, value double, arrival_time timestamp")
+    for cut_s in (1, 5, 10_000):
+        out = session_aggregate(df, ["car_id"], F.col("arrival_time"), "2 seconds",
+                                {"total": ("sum", "value"), "mean": ("avg", "value")}, cut_s=cut_s)
+        got = {(r["car_id"], r["session_start"].astimezone(dt.timezone.utc)): (r["ts"], r["total"], r["mean"])
+               for r in out.collect()}
+        assert got == expected
+
+
 def test_key_forms(spark):
     from tidemark.operators.keys import count_by_key, site_of, with_key
 

@@ -2,7 +2,7 @@
 
 Windows are half-open ``[start, end)`` and aligned to the epoch. Every
 function groups by the key plus Spark's own ``window`` / ``session_window``
-expression, so partial aggregation runs before the shuffle and sliding
+expression. Windows are aggregated in part before the shuffle, and sliding
 windows are planned as one ``Expand``. Results carry ``window_start`` and
 ``window_end`` (``session_start`` / ``session_end`` for sessions).
 
@@ -13,7 +13,7 @@ leaves it out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _AGGS = {
@@ -53,16 +53,51 @@ def window_aggregate(df: DataFrame, keys: list[str], time: Column, size: str, ag
                           *([time_col] if carry else []), *aggs.keys())
 
 
+# A result is put together from parts: (name suffix, how a part is made, how parts are merged).
+_PARTS = {
+    "min": [("", F.min, F.min)],
+    "max": [("", F.max, F.max)],
+    "sum": [("", F.sum, F.sum)],
+    "count": [("", F.count, F.sum)],
+    "rows": [("", lambda _: F.count(F.lit(1)), F.sum)],
+    "avg": [("_sum", F.sum, F.sum), ("_n", F.count, F.sum)],
+}
+
+
 def session_aggregate(df: DataFrame, keys: list[str], time: Column, gap: str,
-                      aggs: dict[str, tuple[str, str]], carry: str | None = "first",
-                      order: str = "seq", time_col: str = "ts") -> DataFrame:
+                      aggs: dict[str, tuple[str, str | Column | None]], carry: str | None = "first",
+                      order: str = "seq", time_col: str = "ts", cut_s: int = 600) -> DataFrame:
     """Aggregate each key's rows per session: a new session starts after more than ``gap`` of silence.
 
     Two rows exactly ``gap`` apart stay in one session. ``session_end`` is the
     last row's time plus the gap.
+
+    Sessions are first built inside stretches of ``cut_s`` seconds, so a busy
+    key is shared out over many tasks. Only the first and last session of a
+    stretch can go on in another one; those few meet in one task per key.
     """
-    grouped = df.groupBy(*keys, F.session_window(time, gap).alias("_s")).agg(
-        *_carry(carry, time_col, order), *[_agg(k, v).alias(n) for n, (k, v) in aggs.items()])
-    return grouped.select(*keys, F.col("_s.start").alias("session_start"),
-                          F.col("_s.end").alias("session_end"),
-                          *([time_col] if carry else []), *aggs.keys())
+    if carry not in ("first", "last", None):
+        raise ValueError("carry must be 'first', 'last' or None")
+    parts = [(f"_part_{name}{suffix}", make(column), merge) for name, (kind, column) in aggs.items()
+             for suffix, make, merge in _PARTS[kind]]
+    if carry:
+        pick = F.min if carry == "first" else F.max
+        parts.append(("_carried", pick(F.struct(order, time_col)), pick))
+    cut = F.floor(F.unix_micros(time) / F.lit(cut_s * 1_000_000)).cast("long")
+    pieces = df.groupBy(*keys, cut.alias("_cut"), F.session_window(time, gap).alias("_s")).agg(
+        *(made.alias(name) for name, made, _ in parts)).select(
+        *keys, "_cut", F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"), *(name for name, _, _ in parts))
+
+    opens, closes = (F.timestamp_seconds((F.col("_cut") + i) * cut_s) for i in (0, 1))
+    at_edge = (F.col("_start") < opens + F.expr(f"INTERVAL {gap}")) | (F.col("_end") >= closes)
+    pieces = pieces.withColumn("_group", F.when(~at_edge, F.col("_cut")))
+    earlier = Window.partitionBy(*keys, "_group").orderBy("_start")
+    starts = F.coalesce(F.col("_start") > F.max("_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    joined = pieces.withColumn("_new", starts.cast("long")).withColumn("_id", F.sum("_new").over(earlier)) \
+        .groupBy(*keys, "_group", "_id").agg(
+            F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+            *(merge(name).alias(name) for name, _, merge in parts))
+    results = [F.try_divide(f"_part_{name}_sum", f"_part_{name}_n").alias(name) if kind == "avg" else F.col(f"_part_{name}").alias(name)
+               for name, (kind, _) in aggs.items()]
+    return joined.select(*keys, "session_start", "session_end",
+                         *([F.col(f"_carried.{time_col}").alias(time_col)] if carry else []), *results)

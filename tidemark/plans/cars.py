@@ -13,6 +13,7 @@ from tidemark.sources.tables import read_feed
 WINDOW_S = 3
 DELAY_S = 1
 SESSION_GAP = "2 seconds"
+TRIP_GAP = "120 seconds"
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +65,10 @@ def car_trip_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
     The device's error code -1.0 counts as a reading but not as a speed.
     """
-    trip = F.session_window(F.timestamp_seconds("ts"), "120 seconds")
-    trips = read_feed(spark, folder, "car_readings").groupBy("car_id", trip.alias("_trip")).agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("readings"),
-        F.avg(F.when(F.col("value") != -1.0, F.col("value"))).alias("mean_speed"))
+    speed = F.when(F.col("value") != -1.0, F.col("value"))
+    trips = session_aggregate(readings(spark, folder), ["car_id"], F.timestamp_seconds("ts"), TRIP_GAP, {
+        "first": ("min", "ts"), "last": ("max", "ts"), "readings": ("rows", None), "mean_speed": ("avg", speed)},
+        carry=None, cut_s=3600)
     return trips.select("car_id", F.timestamp_seconds("first").alias("trip_start"),
                         F.timestamp_seconds("last").alias("trip_end"), (F.col("last") - F.col("first")).alias("duration_s"),
                         "readings", "mean_speed")
