@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ["sensor_readings", "sensor_lines", "car_readings", "car_lines", "scans", "scan_lines",
-          "text_lines", "events"]
+          "text_lines", "text_files", "events"]
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

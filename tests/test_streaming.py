@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 import math
 import random
 
@@ -16,7 +17,7 @@ from tidemark.operators.ingest import SENSOR_LINE, parse_lines
 from tidemark.operators.windows import session_aggregate
 from tidemark.plans import streams
 from tidemark.sources.tables import FEED_SCHEMAS
-from tidemark.streaming import batches, state
+from tidemark.streaming import batches, event_time
 from tidemark.streaming.runner import END_OF_INPUT, BoundedReplay
 from tidemark.streaming.sources import read_landing
 
@@ -264,52 +265,74 @@ def test_carried_count_window(spark, tmp_path, sensor_feed):
                   _as_map(exp.select(key, "ts", "total"), "id", "ts", "total"))
 
 
-def _in_order_rows(n=90, seed=21):
+def _late_rows(n=140, seed=21):
+    """Readings whose times step back by up to 12 seconds."""
+    rng = random.Random(seed)
     rows = _sensor_rows(n, seed)
     for i, r in enumerate(rows):
-        r["ts"] = 1772438400 + i // 2
+        r["ts"] = 1772438400 + i // 2 - rng.choice([0, 0, 0, 1, 2, 4, 12])
     return rows
 
 
-def test_event_window_stream_equals_batch_for_in_order_input(spark, tmp_path):
-    from tidemark.plans.streams import event_window_min_stream
-    from tidemark.plans.sensors import event_window_min
-    from tidemark.streaming.runner import END_OF_INPUT_SECONDS
-
-    rows = _in_order_rows()
-    landing = tmp_path / "landing"
-    _land(landing, "sensor_readings", rows, 4)
-    replay = BoundedReplay(spark, "ew", root=str(tmp_path / "job"))
-    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=1)
-    result = event_window_min_stream(replay.with_end_marker(
-        stream, {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}))
-    replay.run(result)
-    replay.close(result)
-    got = replay.result(result.schema)
-    exp = event_window_min(spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"]))
-    key = F.concat_ws("#", "sensor_id", F.col("window_start").cast("string")).alias("id")
-    assert _equal(_as_map(got.select(key, "ts", "min_temperature"), "id", "ts", "min_temperature"),
-                  _as_map(exp.select(key, "ts", "min_temperature"), "id", "ts", "min_temperature"))
-
-
-def test_timer_stream_in_one_batch_gives_whole_input_means(spark, tmp_path):
-    from tidemark.operators.timers import timer_average
-    from tidemark.streaming.runner import END_OF_INPUT_SECONDS
-
-    rows = _in_order_rows(60, seed=4)
-    landing = tmp_path / "landing"
-    _land(landing, "sensor_readings", rows, 1)
-    replay = BoundedReplay(spark, "tm", root=str(tmp_path / "job"))
-    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"])
-    result = state.timer_average_stream(replay.with_end_marker(
-        stream, {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}))
-    replay.run(result)
-    replay.close(result)
-    got = replay.result(result.schema)
-    exp = timer_average(spark.createDataFrame(rows, FEED_SCHEMAS["sensor_readings"]), horizon="end_of_input")
-    key = F.concat_ws("#", "sensor_id", F.col("ts").cast("string")).alias("id")
-    assert _equal(_as_map(got.select(key, "avg_temperature"), "id", "avg_temperature"),
-                  _as_map(exp.select(key, "avg_temperature"), "id", "avg_temperature"))
+def _run_in_files(spark, folder, rows, files, start):
+    """Runs a job over ``rows`` in one micro-batch per file, stopped and started again half-way."""
+    paths = _land(folder / "landing", "sensor_readings", rows, files)
+    hidden = _hide(paths[files // 2:]) if files > 1 else []
+    for _ in range(2 if hidden else 1):
+        start(read_landing(spark, str(folder / "landing"), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=1),
+              str(folder / "job")).awaitTermination()
+        _reveal(hidden)
+        hidden = []
+    return str(folder / "job")
+
+
+@pytest.mark.parametrize("files", [1, 3, 7])
+def test_event_windows_do_not_depend_on_the_batches(spark, tmp_path, files):
+    rows = _late_rows()
+    job = _run_in_files(spark, tmp_path, rows, files, event_time.window_minimums)
+    late, windows, clock = set(), {}, None
+    for r in rows:
+        start = r["ts"] // 3 * 3
+        if clock is not None and start + 3 <= clock:
+            late.add((r["seq"], clock - r["ts"]))
+        else:
+            windows.setdefault((r["sensor_id"], start), []).append(r)
+        clock = max(clock or 0, r["ts"])
+    assert {(r["seq"], r["behind_s"]) for r in event_time.late_rows(spark, job).collect()} == late and late
+    got = {(r["sensor_id"], int(r["window_start"].timestamp())): (r["ts"], r["min_temperature"])
+           for r in event_time.window_results(spark, job).select(
+               "sensor_id", "window_start", "ts", "min_temperature").collect()}
+
+    def least(group):  # null is passed over, and NaN ranks above every number
+        known = [r["temperature"] for r in group if r["temperature"] is not None]
+        return min(known, key=lambda v: (math.isnan(v), v), default=None)
+
+    assert _equal(got, {k: (g[0]["ts"], least(g)) for k, g in windows.items()})
+
+
+@pytest.mark.parametrize("files", [1, 3, 7])
+def test_timers_fire_at_the_same_rows_in_any_batches(spark, tmp_path, files):
+    rows = _late_rows(seed=9)
+    job = _run_in_files(spark, tmp_path, rows, files, event_time.timer_means)
+    fired, pending, known, clock = {}, set(), {}, None
+
+    def mean(probe):
+        return (sum(known[probe]) / len(known[probe]),) if known.get(probe) else (None,)
+
+    for r in rows:
+        if r["temperature"] is not None:
+            known.setdefault(r["sensor_id"], []).append(r["temperature"])
+        if clock is None or r["ts"] + 3 >= clock:
+            pending.add((r["sensor_id"], r["ts"]))
+        clock = max(clock or 0, r["ts"])
+        due = {t for t in pending if t[1] + 3 < clock}
+        fired |= {t: mean(t[0]) for t in due}
+        pending -= due
+    assert pending and len(fired) > len(pending)
+    fired |= {t: mean(t[0]) for t in pending}
+    got = event_time.timer_results(spark, job).collect()
+    assert len(got) == len(fired)
+    assert _equal({(r["sensor_id"], r["ts"]): (r["avg_temperature"],) for r in got}, fired)
 
 
 def test_continuous_word_count_then_close(spark, tmp_path):
@@ -356,40 +379,6 @@ def test_row_operators_run_on_streams(spark, tmp_path):
     assert got == [(0, 0), (0, 1), (2, 0), (2, 1)]
 
 
-def test_timer_stream_over_several_batches(spark, tmp_path):
-    from tidemark.streaming.runner import END_OF_INPUT_SECONDS
-
-    rows = _in_order_rows(80, seed=9)
-    files = 4
-    landing = tmp_path / "landing"
-    _land(landing, "sensor_readings", rows, files)
-    size = math.ceil(len(rows) / files)
-    batches_of_rows = [rows[i * size:(i + 1) * size] for i in range(files)]
-    replay = BoundedReplay(spark, "tm", root=str(tmp_path / "job"))
-    stream = read_landing(spark, str(landing), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=1)
-    result = state.timer_average_stream(replay.with_end_marker(
-        stream, {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}))
-    replay.run(result)
-    replay.close(result)
-    got = {(r["sensor_id"], r["ts"]): r["avg_temperature"] for r in replay.result(result.schema).collect()}
-
-    # A timer at ts + 3 fires once the largest time of the batches processed so far reaches it,
-    # with the probe's mean over exactly those batches; timers never reached fire at the end.
-    expected = {}
-    for sensor, ts in {(r["sensor_id"], r["ts"]) for r in rows}:
-        fire, seen = ts + 3, len(batches_of_rows)
-        for n in range(1, len(batches_of_rows) + 1):
-            if max(r["ts"] for b in batches_of_rows[:n] for r in b) >= fire:
-                seen = n
-                break
-        temps = [r["temperature"] for b in batches_of_rows[:seen] for r in b
-                 if r["sensor_id"] == sensor and r["temperature"] is not None]
-        expected[(sensor, ts)] = (sum(temps) / len(temps)) if temps else None
-    assert got.keys() == expected.keys()
-    for key, value in expected.items():
-        assert _equal({0: (got[key],)}, {0: (value,)}), (key, got[key], value)
-
-
 def test_single_batch_close_equals_batch(spark, tmp_path):
     rows = _car_rows(60, seed=13)
     landing = tmp_path / "cars"
@@ -419,3 +408,40 @@ def test_streams_read_a_table_stored_as_a_folder_or_a_file(spark, sf001, tmp_pat
         streamed = streams.stream_session_arrival_sum(spark, folder)
         batch = session_arrival_sum(spark, folder)
         assert streamed.count() == batch.count() > 0
+
+
+STREAMS = [
+    (streams.stream_rolling_sum_last, "sensor_readings"),
+    (streams.stream_count_trigger_cumulative, "sensor_readings"),
+    (streams.stream_count_window_tumbling, "sensor_readings"),
+    (streams.stream_timer_cumulative_avg, "sensor_readings"),
+    (streams.stream_tumbling_event_min, "sensor_readings"),
+    (streams.stream_late_events_report, "sensor_readings"),
+    (streams.stream_sliding_arrival_avg, "sensor_readings"),
+    (streams.stream_session_arrival_sum, "car_readings"),
+    (streams.stream_count_window_sliding_all, "car_readings"),
+    (streams.stream_purchase_bulk_alert, "scans"),
+    (streams.streaming_word_count_job, "text_lines"),
+    (streams.stream_text_file_word_count, "text_files"),
+    (streams.stream_ingest_sensor_lines, "sensor_lines"),
+    (streams.stream_sensor_rolling_stats_job, "sensor_lines"),
+    (streams.stream_tenth_unit_alert_job, "scan_lines"),
+]
+
+
+@pytest.mark.parametrize("query,table", STREAMS, ids=[q.__name__ for q, _ in STREAMS])
+def test_every_stream_goes_on_where_it_stopped(spark, data_root, tmp_path, query, table):
+    whole = spark.read.schema(FEED_SCHEMAS[table]).parquet(f"{data_root}/sf0.001/{table}.parquet")
+    order = {"scans": "arrival_time", "text_files": "modified_time"}.get(table, "seq")
+    ordered = sorted(r[0] for r in whole.select(order).collect())
+    middle = ordered[len(ordered) // 2]
+    target = str(tmp_path / "in" / f"{table}.parquet")
+    whole.where(F.col(order) <= middle).coalesce(1).write.parquet(target)
+    more = {"close": False} if "close" in inspect.signature(query).parameters else {}
+    query(spark, str(tmp_path / "in"), job=str(tmp_path / "job"), **more)
+    whole.where(F.col(order) > middle).coalesce(1).write.mode("append").parquet(target)
+    resumed = query(spark, str(tmp_path / "in"), job=str(tmp_path / "job"))
+    at_once = query(spark, f"{data_root}/sf0.001")
+    assert resumed.count() == at_once.count() > 0
+    columns = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in at_once.dtypes]
+    assert resumed.select(columns).exceptAll(at_once.select(columns)).count() == 0

@@ -64,16 +64,19 @@ def watermark_trace(df: DataFrame, time_col: str = "ts", order: str = "seq", del
 
 
 def flag_late(df: DataFrame, size_s: int, delay_s: int = 0, time_col: str = "ts", order: str = "seq",
-              block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+              block_rows: int = DEFAULT_BLOCK_ROWS, since: int | None = None) -> DataFrame:
     """Add ``window_start_s``, ``prior_max_ts`` and ``late`` to every row.
 
     ``prior_max_ts`` is the largest event time among rows with a lower
     ``order``. A row is late when its tumbling window ``[s, s + size)`` ends
     at or before ``prior_max_ts - delay``: the watermark had already closed
     that window. A row behind the watermark whose window is still open is kept.
+    ``since`` is the largest event time of earlier input, if ``df`` continues one.
     """
     out = running(df, [], order, {"prior_max_ts": ("max", time_col)}, exclusive=True,
                   block_rows=block_rows)
+    if since is not None:
+        out = out.withColumn("prior_max_ts", F.greatest("prior_max_ts", F.lit(since)))
     start = F.floor(F.col(time_col) / F.lit(size_s)).cast("long") * F.lit(size_s)
     return (out.withColumn("window_start_s", start)
             .withColumn("late", F.coalesce(

@@ -68,6 +68,13 @@ def line_is_valid(line: Column, fmt: LineFormat) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def first_bad_field(line: Column, fmt: LineFormat) -> Column:
+    """The number, from 1, of the first field that is missing or fails its check; null for a good line."""
+    parts = split_fields(line)
+    return F.coalesce(*(F.when(~F.coalesce(_field_check(F.get(parts, i), kind), F.lit(False)), F.lit(i + 1))
+                        for i, (_, kind) in enumerate(fmt)))
+
+
 def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line",
                 keep: tuple[str, ...] = ("seq", "arrival_time")) -> ParsedLines:
     """Split ``lines`` into typed good rows and quarantined bad lines.

@@ -50,6 +50,19 @@ def good_rows(feed: str) -> str:
             f"good AS (SELECT seq, arrival_time, {typed()} FROM p WHERE coalesce({ok()}, false)) ")
 
 
+def bad_fields(feed: str) -> str:
+    """Bad lines of a feed by the first field that fails."""
+    checks = {
+        "sensor_lines": (_integer_ok("f[1]", "BIGINT"), "f[2] IS NOT NULL", f"regexp_full_match(t3, '{_DEC}')"),
+        "car_lines": (_integer_ok("f[1]", "BIGINT"), _integer_ok("f[2]", "BIGINT"), f"regexp_full_match(t3, '{_DEC}')"),
+        "scan_lines": (_integer_ok("f[1]", "BIGINT"), _integer_ok("f[2]", "INTEGER"), _integer_ok("f[3]", "INTEGER")),
+    }[feed]
+    failed = " ".join(f"WHEN NOT coalesce({ok}, false) THEN {i}" for i, ok in enumerate(checks, 1))
+    return (f"WITH {_parsed(feed)}, b AS (SELECT seq, (CASE {failed} END)::INTEGER AS bad_field FROM p) "
+            f"SELECT bad_field, count(*) AS bad_lines, count(*) / (SELECT count(*) FROM b) AS bad_share, "
+            f"min(seq) AS first_seq FROM b WHERE bad_field IS NOT NULL GROUP BY bad_field")
+
+
 INGEST_SENSOR_LINES_SQL = good_rows("sensor_lines") + "SELECT * FROM good"
 INGEST_CAR_LINES_SQL = good_rows("car_lines") + "SELECT * FROM good"
 INGEST_SCAN_LINES_SQL = good_rows("scan_lines") + "SELECT * FROM good"

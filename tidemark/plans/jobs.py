@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import clocks, rolling as roll, rows
 from tidemark.operators.timers import timer_average
 from tidemark.plans import cars, purchases, sensors
-from tidemark.operators.ingest import parse_lines
+from tidemark.operators.ingest import first_bad_field, parse_lines
 from tidemark.plans.ingest import FORMATS, parse_feed
 from tidemark.sinks.files import fan_out, materialize, refuse_existing, write_text
 from tidemark.session import scratch_path
@@ -247,3 +250,53 @@ car_sliding_three_sum_job = _job_query("car_sliding_three_sum_job")
 car_event_window_sum_job = _job_query("car_event_window_sum_job")
 car_arrival_session_sum_job = _job_query("car_arrival_session_sum_job")
 purchase_bulk_alert_job = _job_query("purchase_bulk_alert_job")
+
+
+def run_bad_line_report(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Quarantine the bad lines of each feed under ``out_dir`` and count them by the first field that fails."""
+    checked = []
+    for feed, fmt in FORMATS.items():
+        lines = read_feed(spark, folder, feed)
+        parse_lines(lines, fmt).bad.write.mode("overwrite").parquet(f"{out_dir}/{feed}-quarantine")
+        checked.append(lines.select(F.lit(feed).alias("feed"), "seq", first_bad_field(F.col("line"), fmt).alias("bad_field")))
+    counts = reduce(DataFrame.unionByName, checked).groupBy("feed", "bad_field").agg(
+        F.count("*").alias("bad_lines"), F.min("seq").alias("first_seq"))
+    share = F.col("bad_lines") / F.sum("bad_lines").over(Window.partitionBy("feed"))
+    return counts.withColumn("bad_share", share).where("bad_field IS NOT NULL") \
+        .select("feed", "bad_field", "bad_lines", "bad_share", "first_seq")
+
+
+def bad_line_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each raw feed are bad, by the first field that fails, and where the first one is."""
+    return run_bad_line_report(spark, folder, scratch_path(spark, "bad-lines"))
+
+
+def run_restatement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Publish each probe's mean per 3 s window, then restate the windows that late readings change.
+
+    ``<out_dir>/on-time`` holds the means as first published and
+    ``<out_dir>/published`` the table with the restated means in their place.
+    Returns the windows with late readings.
+    """
+    parsed = parse_feed(spark, folder, "sensor_lines")
+    parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    flagged = clocks.flag_late(materialize(parsed.good, "restatement-typed"), sensors.WINDOW_S)
+    windows = materialize(flagged.groupBy("sensor_id", "window_start_s").agg(
+        F.count_if("late").alias("late_readings"), F.count_if(~F.col("late")).alias("on_time_readings"),
+        F.avg(F.when(~F.col("late"), F.col("temperature"))).alias("on_time_avg"),
+        F.avg("temperature").alias("restated_avg")).select(
+        "sensor_id", F.timestamp_seconds("window_start_s").alias("window_start"),
+        F.timestamp_seconds(F.col("window_start_s") + sensors.WINDOW_S).alias("window_end"),
+        "late_readings", "on_time_readings", "on_time_avg", "restated_avg"), "restatement-windows")
+    place = ["sensor_id", "window_start", "window_end"]
+    windows.where("on_time_readings > 0").select(*place, F.col("on_time_avg").alias("avg_temperature")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/on-time")
+    # Without late readings the two means are the same.
+    windows.select(*place, F.col("restated_avg").alias("avg_temperature")) \
+        .write.mode("overwrite").parquet(f"{out_dir}/published")
+    return windows.where("late_readings > 0").select(*place, "late_readings", "on_time_avg", "restated_avg")
+
+
+def late_reading_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 3 s windows whose published mean changes through late readings, before and after."""
+    return run_restatement(spark, folder, scratch_path(spark, "restatement"))

@@ -5,7 +5,7 @@ then states the job's result over the good rows.
 """
 
 from tidemark.plans import cars_sql, purchases_sql
-from tidemark.plans.ingest_sql import good_rows
+from tidemark.plans.ingest_sql import bad_fields, good_rows
 from tidemark.plans.sql_common import naive_constants
 
 _S = good_rows("sensor_lines")
@@ -85,5 +85,24 @@ SITE_RECORD_HIGH_JOB_SQL = _S + (
     "FROM (SELECT *, split_part(sensor_id, '/', 1) AS site FROM good WHERE NOT isnan(temperature))) "
     "WHERE previous_high IS NULL OR temperature > previous_high")
 
+BAD_LINE_REPORT_JOB_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, * FROM ({bad_fields(feed)})" for feed in ("sensor_lines", "car_lines", "scan_lines"))
+
+LATE_READING_RESTATEMENT_JOB_SQL = _S + (
+    ", f AS (SELECT *, (ts // 3) * 3 AS ws, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+    "AS m FROM good), l AS (SELECT *, coalesce(ws + 3 <= m, false) AS late FROM f) "
+    "SELECT sensor_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3) AS window_end, "
+    "count(*) FILTER (WHERE late) AS late_readings, avg(temperature) FILTER (WHERE NOT late) AS on_time_avg, "
+    "avg(temperature) AS restated_avg FROM l GROUP BY sensor_id, ws HAVING bool_or(late)")
+
+STREAM_TENTH_UNIT_ALERT_JOB_SQL = _P + (
+    ", n AS (SELECT *, row_number() OVER w AS units, first_value(seq) OVER w AS first_seq FROM good "
+    "WINDOW w AS (PARTITION BY ts_ms, product_id, customer_id ORDER BY seq)) SELECT seq, arrival_time, ts_ms, "
+    "product_id, customer_id, units, first_seq FROM n WHERE units % 10 = 0")
+
+STREAM_SENSOR_ROLLING_STATS_JOB_SQL = _S + (
+    f"SELECT seq, sensor_id, ts, first_value(ts) OVER ({_RUN}) AS first_ts, sum(temperature) OVER ({_RUN}) AS running_sum, "
+    f"min(temperature) OVER ({_RUN}) AS running_min, max(temperature) OVER ({_RUN}) AS running_max FROM good")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

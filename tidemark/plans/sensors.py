@@ -226,3 +226,22 @@ def site_records(df: DataFrame) -> DataFrame:
     known = running(measured, ["site"], "seq", {"previous_high": ("max", "temperature")}, exclusive=True)
     return known.where(F.col("previous_high").isNull() | (F.col("temperature") > F.col("previous_high"))).select(
         "seq", "site", "sensor_id", "ts", "temperature", "previous_high")
+
+
+def watermark_delay_tradeoff(spark: SparkSession, folder: str,
+                             delays_s: tuple[int, ...] = (0, 1, 10, 60, 600)) -> DataFrame:
+    """Per watermark delay, how many readings and whole 3 s windows would be lost as late.
+
+    Each reading is lost up to a certain delay, so one pass serves all delays.
+    """
+    flagged = clocks.flag_late(readings(spark, folder).select("seq", "sensor_id", "ts"), WINDOW_S)
+    lost_up_to = F.coalesce(F.col("prior_max_ts") - F.col("window_start_s") - WINDOW_S, F.lit(-1))
+    windows = flagged.withColumn("lost", lost_up_to).groupBy("sensor_id", "window_start_s").agg(
+        F.count("*").alias("n"), F.min("lost").alias("all_lost"),
+        *(F.count_if(F.col("lost") >= d).alias(f"late_{d}") for d in delays_s))
+    totals = windows.agg(F.sum("n").alias("n"), *(F.sum(f"late_{d}").alias(f"late_{d}") for d in delays_s),
+                         *(F.count_if(F.col("all_lost") >= d).alias(f"windows_{d}") for d in delays_s))
+    return totals.select(F.inline(F.array(*(F.struct(
+        F.lit(d).cast("long").alias("delay_s"), F.coalesce(f"late_{d}", F.lit(0)).alias("late_readings"),
+        F.try_divide(f"late_{d}", "n").alias("late_share"), F.col(f"windows_{d}").alias("lost_windows"))
+        for d in delays_s))))

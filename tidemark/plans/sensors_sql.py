@@ -67,6 +67,11 @@ LATE_EVENTS_REPORT_SQL = (
     "SELECT seq, sensor_id, ts, to_timestamp(ws) AS window_start, m AS prior_max_ts, m - ts AS behind_s "
     "FROM f WHERE m IS NOT NULL AND ws + 3 <= m - 0")
 
+STREAM_LATE_EVENTS_REPORT_SQL = (
+    f"WITH f AS (SELECT *, {_PRIOR_MAX} AS m, (ts // 3) * 3 AS ws FROM sensor_readings) "
+    "SELECT seq, sensor_id, ts, temperature, to_timestamp(ws) AS window_start, m - ts AS behind_s "
+    "FROM f WHERE m IS NOT NULL AND ws + 3 <= m")
+
 TUMBLING_EVENT_MIN_SQL = (
     f"SELECT sensor_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3) AS window_end, "
     f"arg_min(ts, seq) AS ts, min(temperature) AS min_temperature FROM ({_kept(0)}) "
@@ -131,5 +136,14 @@ PROBE_RESET_COUNTS_SQL = (
     "count(*) FILTER (WHERE temperature = 85.0) / count(*) AS reset_share "
     "FROM sensor_readings GROUP BY sensor_id, ts // 3600")
 
+WATERMARK_DELAY_TRADEOFF_SQL = (
+    f"WITH f AS (SELECT sensor_id, ts // 3 AS w, {_PRIOR_MAX} AS m FROM sensor_readings), "
+    "d AS (SELECT unnest([0, 1, 10, 60, 600])::BIGINT AS delay_s), "
+    "l AS (SELECT delay_s, sensor_id, w, coalesce(w * 3 + 3 <= m - delay_s, false) AS late FROM f, d), "
+    "p AS (SELECT delay_s, count(*) AS n, count(*) FILTER (WHERE late) AS late, bool_and(late) AS lost "
+    "FROM l GROUP BY delay_s, sensor_id, w) "
+    "SELECT delay_s, sum(late)::BIGINT AS late_readings, sum(late) / sum(n) AS late_share, "
+    "count(*) FILTER (WHERE lost) AS lost_windows FROM p GROUP BY delay_s")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

@@ -1,12 +1,17 @@
-"""Streaming queries: each reads a feed table as a stream, runs it to completion, and returns the output.
-
-Outputs, checkpoints and state live under ``spark.checkpoint.dir``. Jobs
-with windows or sessions close them at the end with an end-of-input marker
-(see :class:`tidemark.streaming.runner.BoundedReplay`); row-by-row stateful
-jobs need none. Keyed running state is carried between micro-batches as a
-table (:mod:`tidemark.streaming.carried`), so a hot probe is split across
-tasks; event-time timers keep theirs in :mod:`tidemark.streaming.state`. Each function returns the sink's content as a
-DataFrame.
+"""Streaming queries: each reads a feed table as a stream and returns the output so far.
+
+Every query takes an optional ``job`` folder for its checkpoint, state and
+outputs. With the same folder, a later call goes on where the last one stopped
+and reads only what has arrived since. Without it, a new folder under
+``spark.checkpoint.dir`` is used.
+
+Windows and sessions on arrival time use Spark's watermark. ``delay`` is how far
+arrival may step back; later rows are left out, and their number is logged. They
+are closed by an end-of-input marker (see
+:class:`tidemark.streaming.runner.BoundedReplay`); pass ``close=False`` while
+more input is to come. All other queries carry their state from one micro-batch
+to the next as tables (:mod:`tidemark.streaming.carried`,
+:mod:`tidemark.streaming.event_time`), so a hot key is split across tasks.
 """
 
 from __future__ import annotations
@@ -15,124 +20,125 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import tokens
-from tidemark.operators.ingest import SENSOR_LINE
+from tidemark.operators.ingest import SCAN_LINE, SENSOR_LINE
 from tidemark.plans import purchases
-from tidemark.streaming import batches, carried, state
-from tidemark.streaming.runner import END_OF_INPUT, END_OF_INPUT_SECONDS, BoundedReplay
+from tidemark.session import scratch_path
+from tidemark.streaming import batches, carried, event_time
+from tidemark.streaming.runner import END_OF_INPUT, BoundedReplay
 from tidemark.streaming.sources import read_feed_stream, read_text_stream
 
-# How far arrival time may step back before a row counts as late on a stream.
+# How far arrival time may step back, unless the caller says otherwise.
 ARRIVAL_DELAY = "10 minutes"
 
 
-def _run_rows(spark: SparkSession, label: str, result: DataFrame) -> DataFrame:
-    replay = BoundedReplay(spark, label)
-    replay.run(result)
-    return replay.result(result.schema)
-
-
-def _run_closed(spark: SparkSession, label: str, source: DataFrame, marker: dict, build) -> DataFrame:
-    # The feed table is read without a rate limit, so all of it lands in the first micro-batch
+def _run_closed(spark: SparkSession, label: str, source: DataFrame, marker: dict, build, job: str | None,
+                close: bool) -> DataFrame:
+    # The feed table is read without a rate limit, so all that is new lands in one micro-batch
     # and the end marker can go in beside it.
-    replay = BoundedReplay(spark, label)
+    replay = BoundedReplay(spark, label, root=job)
     result = build(replay.with_end_marker(source, marker))
-    replay.run_to_end(result)
+    if close:
+        replay.run_to_end(result)
+    else:
+        replay.run(result)
     return replay.result(result.schema)
 
 
-def _run_carried(spark: SparkSession, label: str, folder: str, start, columns: list[str]) -> DataFrame:
-    replay = BoundedReplay(spark, label)
-    out, saved = f"{replay.root}/output", f"{replay.root}/state"
+def _run_carried(spark: SparkSession, label: str, folder: str, start, columns: list[str], job: str | None) -> DataFrame:
+    job = job or scratch_path(spark, label)
     src = read_feed_stream(spark, folder, "sensor_readings")
-    start(src, out, saved, replay.checkpoint).awaitTermination()
-    return spark.read.parquet(out).select(*columns)
+    start(src, f"{job}/output", f"{job}/state", f"{job}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{job}/output").select(*columns)
 
 
-def stream_rolling_sum_last(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rolling_sum_last(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Running sum per probe on a stream; state carried as a table so hot probes split across tasks."""
     return _run_carried(spark, "stream-rolling-sum", folder, carried.rolling_sum_batches,
-                        ["seq", "sensor_id", "ts", "running_sum"])
+                        ["seq", "sensor_id", "ts", "running_sum"], job)
 
 
-def stream_count_trigger_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+def stream_count_trigger_cumulative(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """On a stream: every third reading's cumulative sum per probe."""
     return _run_carried(spark, "stream-count-trigger", folder, carried.count_trigger_batches,
-                        ["sensor_id", "k", "ts", "total"])
+                        ["sensor_id", "k", "ts", "total"], job)
 
 
-def stream_count_window_tumbling(spark: SparkSession, folder: str) -> DataFrame:
+def stream_count_window_tumbling(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """On a stream: sums of each probe's disjoint runs of three readings."""
     return _run_carried(spark, "stream-count-window", folder, carried.count_window_batches,
-                        ["sensor_id", "run", "ts", "total"])
+                        ["sensor_id", "run", "ts", "total"], job)
 
 
-def stream_timer_cumulative_avg(spark: SparkSession, folder: str) -> DataFrame:
+def stream_timer_cumulative_avg(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """On a stream: each probe's running mean when a timer 3 s after a reading fires."""
-    src = read_feed_stream(spark, folder, "sensor_readings")
-    marker = {"seq": None, "ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}
-    return _run_closed(spark, "stream-timer-avg", src, marker, state.timer_average_stream)
+    job = job or scratch_path(spark, "stream-timer-avg")
+    event_time.timer_means(read_feed_stream(spark, folder, "sensor_readings"), job).awaitTermination()
+    return event_time.timer_results(spark, job)
 
 
-def event_window_min_stream(stream: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Minimum per probe per 3 s event-time window on a stream; Spark's watermark closes windows."""
-    timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
-    agg = timed.groupBy("sensor_id", F.window("event_time", "3 seconds").alias("w")).agg(
-        F.min_by("ts", "seq").alias("ts"), F.min("temperature").alias("min_temperature"))
-    return agg.select("sensor_id", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "ts", "min_temperature")
+def _event_windows(spark: SparkSession, folder: str, job: str | None) -> str:
+    job = job or scratch_path(spark, "stream-event-min")
+    event_time.window_minimums(read_feed_stream(spark, folder, "sensor_readings"), job).awaitTermination()
+    return job
 
 
-def stream_tumbling_event_min(spark: SparkSession, folder: str) -> DataFrame:
-    """On a stream: minimum per probe per 3 s event-time window, closed by the watermark."""
-    src = read_feed_stream(spark, folder, "sensor_readings")
-    marker = {"ts": END_OF_INPUT_SECONDS, "arrival_time": END_OF_INPUT}
-    return _run_closed(spark, "stream-event-min", src, marker, event_window_min_stream)
+def stream_tumbling_event_min(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream: minimum per probe per 3 s event-time window, without readings that came after it had closed."""
+    return event_time.window_results(spark, _event_windows(spark, folder, job))
+
 
+def stream_late_events_report(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream: the readings that came after their 3 s window had closed; the minimums are written beside them."""
+    return event_time.late_rows(spark, _event_windows(spark, folder, job))
 
-def stream_sliding_arrival_avg(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_sliding_arrival_avg(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
+                               delay: str = ARRIVAL_DELAY) -> DataFrame:
     """On a stream: mean per probe over 3 s arrival windows sliding by 1 s."""
     src = read_feed_stream(spark, folder, "sensor_readings")
     marker = {"arrival_time": END_OF_INPUT}
 
     def build(stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("arrival_time", ARRIVAL_DELAY)
+        timed = stream.withWatermark("arrival_time", delay)
         agg = timed.groupBy("sensor_id", F.window("arrival_time", "3 seconds", "1 second").alias("w")).agg(
             F.max_by("ts", "seq").alias("ts"), F.avg("temperature").alias("avg_temperature"))
         return agg.select("sensor_id", F.col("w.start").alias("window_start"),
                           F.col("w.end").alias("window_end"), "ts", "avg_temperature")
 
-    return _run_closed(spark, "stream-sliding-avg", src, marker, build)
+    return _run_closed(spark, "stream-sliding-avg", src, marker, build, job, close)
 
 
-def stream_session_arrival_sum(spark: SparkSession, folder: str) -> DataFrame:
+def stream_session_arrival_sum(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
+                               delay: str = ARRIVAL_DELAY) -> DataFrame:
     """On a stream: speed sum per car per arrival session, emitted when it closes."""
     src = read_feed_stream(spark, folder, "car_readings")
     marker = {"arrival_time": END_OF_INPUT}
 
     def build(stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("arrival_time", ARRIVAL_DELAY)
+        timed = stream.withWatermark("arrival_time", delay)
         agg = timed.groupBy("car_id", F.session_window("arrival_time", "2 seconds").alias("s")).agg(
             F.min_by("ts", "seq").alias("ts"), F.sum("value").alias("value_sum"))
         return agg.select("car_id", F.col("s.start").alias("session_start"),
                           F.col("s.end").alias("session_end"), "ts", "value_sum")
 
-    return _run_closed(spark, "stream-car-sessions", src, marker, build)
+    return _run_closed(spark, "stream-car-sessions", src, marker, build, job, close)
 
 
-def stream_purchase_bulk_alert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_purchase_bulk_alert(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
+                               delay: str = ARRIVAL_DELAY) -> DataFrame:
     """On a stream: purchase sessions of ten or more units, emitted when they close."""
     src = read_feed_stream(spark, folder, "scans")
     marker = {"arrival_time": END_OF_INPUT}
 
     def build(stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("arrival_time", ARRIVAL_DELAY)
+        timed = stream.withWatermark("arrival_time", delay)
         agg = timed.groupBy(*purchases.PURCHASE_KEY, F.session_window("arrival_time", "10 seconds").alias("s")) \
             .agg(F.count(F.lit(1)).alias("quantity"))
         return (agg.where(F.col("quantity") >= purchases.BULK_THRESHOLD)
                 .select(*purchases.PURCHASE_KEY, F.col("s.start").alias("session_start"),
                         F.col("s.end").alias("session_end"), "quantity"))
 
-    return _run_closed(spark, "stream-bulk-alert", src, marker, build)
+    return _run_closed(spark, "stream-bulk-alert", src, marker, build, job, close)
 
 
 def word_counts_stream(lines: DataFrame, window: str = "5 seconds", delay: str = ARRIVAL_DELAY) -> DataFrame:
@@ -143,11 +149,12 @@ def word_counts_stream(lines: DataFrame, window: str = "5 seconds", delay: str =
     return agg.select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
 
 
-def streaming_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_word_count_job(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
+                             delay: str = ARRIVAL_DELAY) -> DataFrame:
     """On a stream: occurrences of each word per 5 s arrival window."""
     src = read_feed_stream(spark, folder, "text_lines").select("arrival_time", "line")
     marker = {"arrival_time": END_OF_INPUT, "line": ""}
-    return _run_closed(spark, "stream-word-count", src, marker, word_counts_stream)
+    return _run_closed(spark, "stream-word-count", src, marker, lambda lines: word_counts_stream(lines, delay=delay), job, close)
 
 
 def run_text_word_count(spark: SparkSession, landing: str, root: str, close: bool = False) -> DataFrame:
@@ -174,19 +181,60 @@ def start_text_word_count(spark: SparkSession, landing: str, root: str, every: s
     return replay.start(result, every)
 
 
-def stream_ingest_sensor_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_file_word_count(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
+                                delay: str = ARRIVAL_DELAY) -> DataFrame:
+    """On a stream of text files: occurrences of each word per 5 s of the files' modification times."""
+    # A final line ending ends the last line and starts no other.
+    whole = F.regexp_replace("content", r"\r?\n\z", "")
+    lines = F.when(F.col("content") != "", F.split(whole, r"\r?\n"))
+    src = read_feed_stream(spark, folder, "text_files").select(
+        F.col("modified_time").alias("arrival_time"), F.explode(lines).alias("line"))
+    marker = {"arrival_time": END_OF_INPUT, "line": ""}
+    return _run_closed(spark, "stream-file-words", src, marker, lambda lines: word_counts_stream(lines, delay=delay),
+                       job, close)
+
+
+def stream_sensor_rolling_stats_job(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream of raw lines: each probe's running sum, minimum and maximum, appended to three outputs."""
+    job = job or scratch_path(spark, "stream-rolling-stats")
+    stats = ["running_sum", "running_min", "running_max"]
+
+    def emit(done: DataFrame) -> dict[str, DataFrame]:
+        rows = done.select("seq", "sensor_id", "ts", F.col("_first_time").alias("first_ts"), *stats)
+        return {"rows": rows} | {s.removeprefix("running_"): rows.drop(*(o for o in stats if o != s)) for s in stats}
+
+    carried.line_job_batches(read_feed_stream(spark, folder, "sensor_lines"), SENSOR_LINE, job, "sensor_id",
+                             "temperature", "ts", emit).awaitTermination()
+    return spark.read.parquet(f"{job}/rows").drop("batch_id")
+
+
+def stream_tenth_unit_alert_job(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream of raw scans: an alert at every tenth unit of one product in one purchase."""
+    job = job or scratch_path(spark, "stream-tenth-unit")
+
+    def emit(done: DataFrame) -> dict[str, DataFrame]:
+        return {"alerts": done.where(F.col("_rows") % purchases.BULK_THRESHOLD == 0).select(
+            "seq", "arrival_time", *purchases.PURCHASE_KEY, F.col("_rows").alias("units"),
+            F.col("_first_time").alias("first_seq"))}
+
+    carried.line_job_batches(read_feed_stream(spark, folder, "scan_lines"), SCAN_LINE, job, purchases.PURCHASE_KEY,
+                             "product_id", "seq", emit).awaitTermination()
+    return spark.read.parquet(f"{job}/alerts").drop("batch_id")
+
+
+def stream_ingest_sensor_lines(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """On a stream: sensor lines into a typed table and a quarantine, exactly once."""
-    replay = BoundedReplay(spark, "stream-ingest")
-    typed, quarantine = f"{replay.root}/typed", f"{replay.root}/quarantine"
+    job = job or scratch_path(spark, "stream-ingest")
+    typed, quarantine = f"{job}/typed", f"{job}/quarantine"
     src = read_feed_stream(spark, folder, "sensor_lines")
-    batches.ingest_stream(src, SENSOR_LINE, typed, quarantine, replay.checkpoint).awaitTermination()
+    batches.ingest_stream(src, SENSOR_LINE, typed, quarantine, f"{job}/checkpoint").awaitTermination()
     return spark.read.parquet(typed).select("seq", "arrival_time", "ts", "sensor_id", "temperature")
 
 
-def stream_count_window_sliding_all(spark: SparkSession, folder: str) -> DataFrame:
+def stream_count_window_sliding_all(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """On a stream: the unkeyed three-reading speed sum after each car reading."""
-    replay = BoundedReplay(spark, "stream-sliding-all")
-    out, saved = f"{replay.root}/output", f"{replay.root}/state"
+    job = job or scratch_path(spark, "stream-sliding-all")
+    out, saved = f"{job}/output", f"{job}/state"
     src = read_feed_stream(spark, folder, "car_readings")
-    batches.sliding_all_stream(src, "value", out, saved, replay.checkpoint).awaitTermination()
+    batches.sliding_all_stream(src, "value", out, saved, f"{job}/checkpoint").awaitTermination()
     return spark.read.parquet(out).select("seq", "ts", "car_id", "value_sum")

@@ -12,5 +12,18 @@ UDAF_REDUCE_SQL = (
 UDAF_AGGREGATE_SQL = sensors_sql.TUMBLING_EVENT_AVG_SQL
 UDF_WINDOW_APPLY_SQL = purchases_sql.SESSION_PURCHASE_COUNT_SQL
 
+UDAF_REDUCE_SESSION_SQL = (
+    "WITH o AS (SELECT *, CASE WHEN arrival_time - lag(arrival_time) OVER w <= INTERVAL 2 SECOND THEN 0 ELSE 1 END AS brk "
+    "FROM car_readings WINDOW w AS (PARTITION BY car_id ORDER BY arrival_time, seq)), "
+    "s AS (SELECT *, sum(brk) OVER (PARTITION BY car_id ORDER BY arrival_time, seq ROWS UNBOUNDED PRECEDING) AS sid FROM o) "
+    "SELECT car_id, min(arrival_time) AS session_start, max(arrival_time) + INTERVAL 2 SECOND AS session_end, "
+    "arg_min(ts, seq) AS ts, list_reduce(list(value ORDER BY seq), lambda a, b: CASE WHEN a IS NULL THEN b "
+    "WHEN b IS NULL THEN a ELSE 0.8 * a + 0.2 * b END) AS value FROM s GROUP BY car_id, sid")
+UDAF_AGGREGATE_ORDERED_SQL = (
+    "WITH b AS (SELECT *, epoch_us(arrival_time) // 1000000 AS sec FROM sensor_readings WHERE temperature IS NOT NULL), "
+    "x AS (SELECT *, sec AS ws FROM b UNION ALL SELECT *, sec - 1 FROM b UNION ALL SELECT *, sec - 2 FROM b) "
+    "SELECT sensor_id, to_timestamp(ws) AS window_start, to_timestamp(ws + 3) AS window_end, arg_max(ts, seq) AS ts, "
+    "arg_max(temperature, seq) - arg_min(temperature, seq) AS change FROM x GROUP BY sensor_id, ws")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

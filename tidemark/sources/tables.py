@@ -41,6 +41,12 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     "car_lines": _LINES,
     "scan_lines": _LINES,
     "text_lines": _LINES,
+    "text_files": T.StructType([
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("modified_time", T.TimestampType()),
+        T.StructField("content", T.StringType()),
+    ]),
 }
 
 

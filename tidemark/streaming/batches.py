@@ -8,6 +8,8 @@ output exactly-once together with the checkpointed source offsets.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,25 +30,35 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-def latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The table written by the latest micro-batch before ``batch_id`` under ``path``, or None.
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The number of the latest micro-batch with a folder under ``path``; only names are listed."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folders = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = [f.getPath().getName() for f in folders]
+    return max(int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id="))
+
+
+def save_state(table: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Keeps ``table`` for the next micro-batch and returns the written copy.
 
-    Only folder names are listed; just the one folder is read, so the cost
-    does not grow with the number of batches already run.
+    Two folders take turns: a batch that is run again after a failure still
+    finds what the batch before it left, and older state takes no space.
     """
-    if not path_exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            if n < batch_id:
-                ids.append(n)
-    return spark.read.parquet(batch_folder(path, max(ids))) if ids else None
+    slot = f"{path}/{batch_id % 2}"
+    table.write.mode("overwrite").parquet(slot)
+    return table.sparkSession.read.schema(table.schema).parquet(slot)
+
+
+def saved_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """What the micro-batch before ``batch_id`` kept under ``path``; None for the first one."""
+    return spark.read.parquet(f"{path}/{(batch_id - 1) % 2}") if batch_id else None
+
+
+def start_batches(rows: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Runs ``each(batch, batch_id)`` per micro-batch: over what is there now, or until stopped."""
+    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def ingest_stream(lines: DataFrame, fmt: LineFormat, typed_path: str, quarantine_path: str,
@@ -60,9 +72,7 @@ def ingest_stream(lines: DataFrame, fmt: LineFormat, typed_path: str, quarantine
         parsed.bad.write.mode("overwrite").parquet(batch_folder(quarantine_path, batch_id))
         batch.unpersist()
 
-    writer = lines.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(lines, each, checkpoint, available_now)
 
 
 def sliding_all_stream(rows: DataFrame, value: str, out_path: str, state_path: str, checkpoint: str,
@@ -77,7 +87,7 @@ def sliding_all_stream(rows: DataFrame, value: str, out_path: str, state_path: s
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         current = batch.select(order, value, *carry)
-        saved = latest_before(spark, state_path, batch_id)
+        saved = saved_state(spark, state_path, batch_id)
         tail = None if saved is None else saved.select(order, value, *carry)
         combined = current if tail is None else current.unionByName(tail)
         combined = combined.persist()
@@ -87,13 +97,10 @@ def sliding_all_stream(rows: DataFrame, value: str, out_path: str, state_path: s
             result = result.where(F.col(order) > F.lit(tail_max))
         result.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
         # The carried state is exactly the last size - 1 rows: a top-k is the feature here.
-        combined.orderBy(F.col(order).desc()).limit(size - 1) \
-            .write.mode("overwrite").parquet(batch_folder(state_path, batch_id))
+        save_state(combined.orderBy(F.col(order).desc()).limit(size - 1), state_path, batch_id)
         combined.unpersist()
 
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(rows, each, checkpoint, available_now)
 
 
 def fan_out_stream(rows: DataFrame, targets: dict[str, tuple[list[str], str]], checkpoint: str,
@@ -116,6 +123,4 @@ def fan_out_stream(rows: DataFrame, targets: dict[str, tuple[list[str], str]], c
             write_csv_lines(batch, columns, batch_folder(path, batch_id), mode="overwrite")
         batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(rows, each, checkpoint, available_now)

@@ -6,69 +6,69 @@ of the previous batch (one row per key: row count, running sum / min / max,
 first time) is put in front of the batch as one leading row per key, and the
 block-split running aggregate of :mod:`tidemark.operators.scan` computes the
 batch's running values in parallel on the JVM, hot keys included. The new
-state is the last running value of every key. Output and state go to
-``batch_id=<n>`` folders with overwrite, so a replayed batch rewrites the same
-files (exactly-once together with the checkpointed source offsets).
+state is the last running value of every key. Output goes to ``batch_id=<n>``
+folders with overwrite, so a replayed batch rewrites the same files
+(exactly-once together with the checkpointed source offsets).
 
 Rows of each key must arrive in ascending ``order`` across micro-batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.ingest import LineFormat, parse_lines
 from tidemark.operators.scan import DEFAULT_BLOCK_ROWS, running
-from tidemark.streaming.batches import batch_folder, latest_before
+from tidemark.streaming.batches import batch_folder, save_state, saved_state, start_batches
 
 STATS = ("sum", "min", "max")
 
 
-def carried_running(batch: DataFrame, state: DataFrame | None, key: str, value: str, order: str = "seq",
-                    time_col: str = "ts", block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+def carried_running(batch: DataFrame, state: DataFrame | None, key: str | list[str], value: str, order: str = "seq",
+                    time_col: str = "ts", block_rows: int = DEFAULT_BLOCK_ROWS,
+                    keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Running count, sum, min, max and first time per key over ``state`` followed by ``batch``.
 
-    Returns ``(rows, new_state)``: one row per batch row with ``_rows``,
-    ``running_sum``, ``running_min``, ``running_max`` and ``_first_time``, and
-    the state table ``(key, last_seq, rows, sum, min, max, first_time)``.
+    ``key`` is one column or several. Returns ``(rows, new_state)``: one row per
+    batch row with the ``keep`` columns, ``_rows``, ``running_sum``,
+    ``running_min``, ``running_max`` and ``_first_time``, and the state table
+    ``(key, last_seq, rows, sum, min, max, first_time)``.
     """
-    real = batch.select(F.col(order), F.col(key), F.col(time_col), F.lit(1).cast("long").alias("_w"),
+    keys = [key] if isinstance(key, str) else list(key)
+    real = batch.select(F.col(order), *keys, *keep, F.col(time_col), F.lit(1).cast("long").alias("_w"),
                         *[F.col(value).alias(f"_v_{s}") for s in STATS], F.lit(False).alias("_state"))
     rows = real
     if state is not None:
         # The key's last seq so far sorts before all of its rows in this batch.
-        lead = state.select(F.col("last_seq").alias(order), F.col(key),
+        lead = state.select(F.col("last_seq").alias(order), *keys,
                             F.col("first_time").alias(time_col), F.col("rows").alias("_w"),
                             *[F.col(s).alias(f"_v_{s}") for s in STATS], F.lit(True).alias("_state"))
-        rows = real.unionByName(lead)
+        rows = real.unionByName(lead, allowMissingColumns=True)
     aggs = {"_rows": ("sum", "_w"), "_first_time": ("first", time_col),
             **{f"running_{s}": (s, f"_v_{s}") for s in STATS}}
-    done = running(rows, [key], order, aggs, block_rows=block_rows)
+    done = running(rows, keys, order, aggs, block_rows=block_rows)
     last = F.max_by(F.struct("_rows", *[f"running_{s}" for s in STATS], "_first_time"), order)
-    new_state = (done.groupBy(key).agg(last.alias("_last"), F.max(order).alias("last_seq"))
-                 .select(key, "last_seq", F.col("_last._rows").alias("rows"),
+    new_state = (done.groupBy(*keys).agg(last.alias("_last"), F.max(order).alias("last_seq"))
+                 .select(*keys, "last_seq", F.col("_last._rows").alias("rows"),
                          *[F.col(f"_last.running_{s}").alias(s) for s in STATS],
                          F.col("_last._first_time").alias("first_time")))
     return done.where(~F.col("_state")), new_state
 
 
-def _latest_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    return latest_before(spark, state_path, batch_id)
-
-
 def _run(rows: DataFrame, emit, key: str, value: str, out_path: str, state_path: str, checkpoint: str,
          available_now: bool, block_rows: int) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = _latest_state(spark, state_path, batch_id)
+        state = saved_state(spark, state_path, batch_id)
         done, new_state = carried_running(batch, state, key, value, block_rows=block_rows)
         emit(done).write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
-        new_state.write.mode("overwrite").parquet(batch_folder(state_path, batch_id))
+        save_state(new_state, state_path, batch_id)
 
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_batches(rows, each, checkpoint, available_now)
 
 
 def rolling_sum_batches(rows: DataFrame, out_path: str, state_path: str, checkpoint: str,
@@ -133,14 +133,40 @@ def count_window_batches(rows: DataFrame, out_path: str, state_path: str, checkp
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        consumed = _latest_state(spark, consumed_path, batch_id)
-        pending = _latest_state(spark, pending_path, batch_id)
+        consumed = saved_state(spark, consumed_path, batch_id)
+        pending = saved_state(spark, pending_path, batch_id)
         runs, new_consumed, new_pending = count_window_step(batch, consumed, pending, key, value, n,
                                                             block_rows=block_rows)
         runs.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
-        new_consumed.write.mode("overwrite").parquet(batch_folder(consumed_path, batch_id))
-        new_pending.write.mode("overwrite").parquet(batch_folder(pending_path, batch_id))
+        save_state(new_consumed, consumed_path, batch_id)
+        save_state(new_pending, pending_path, batch_id)
+
+    return start_batches(rows, each, checkpoint, available_now)
+
 
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def line_job_batches(lines: DataFrame, fmt: LineFormat, job: str, key: str | list[str], value: str, time_col: str,
+                     emit: Callable[[DataFrame], dict[str, DataFrame]], available_now: bool = True,
+                     block_rows: int = DEFAULT_BLOCK_ROWS) -> StreamingQuery:
+    """Running values per key over arriving raw lines; bad lines go to ``<job>/quarantine``.
+
+    ``emit`` gets the rows of :func:`carried_running` with all parsed columns
+    and returns what to append, by the name of the folder under ``job``.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        parsed = parse_lines(batch, fmt)
+        parsed.bad.write.mode("overwrite").parquet(batch_folder(f"{job}/quarantine", batch_id))
+        rows = parsed.good.withColumn("_time", F.col(time_col)).withColumn("_value", F.col(value).cast("double"))
+        keys = [key] if isinstance(key, str) else key
+        keep = tuple(c for c in parsed.good.columns if c not in ("seq", *keys))
+        done, new_state = carried_running(rows, saved_state(batch.sparkSession, f"{job}/state", batch_id), key, "_value",
+                                          time_col="_time", block_rows=block_rows, keep=keep)
+        save_state(new_state, f"{job}/state", batch_id)
+        done = done.persist()
+        for name, output in emit(done).items():
+            output.write.mode("overwrite").parquet(batch_folder(f"{job}/{name}", batch_id))
+        done.unpersist()
+        batch.unpersist()
+
+    return start_batches(lines, each, f"{job}/checkpoint", available_now)

@@ -15,6 +15,7 @@ the file sink's commit log makes output exactly-once across restarts.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.session import scratch_path
 
+_log = logging.getLogger(__name__)
+
 # Far enough ahead to close every real window, and still inside the range pandas can hold.
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 END_OF_INPUT_SECONDS = int(END_OF_INPUT.timestamp())
@@ -69,10 +72,14 @@ class BoundedReplay:
             conf.set("spark.sql.shuffle.partitions",
                      str(state_partitions or self.spark.sparkContext.defaultParallelism))
         try:
-            self._writer(result, output_mode).trigger(availableNow=True).start().awaitTermination()
+            query = self._writer(result, output_mode).trigger(availableNow=True).start()
+            query.awaitTermination()
         finally:
             if fresh:
                 conf.set("spark.sql.shuffle.partitions", previous)
+        late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+        if late:
+            _log.warning("%s: %d rows came later than the watermark allows and were left out", self.root, late)
 
     def start(self, result: DataFrame, every: str = "10 seconds", output_mode: str = "append") -> StreamingQuery:
         """Run continuously, one micro-batch every ``every``; stop it with ``query.stop()``.
