@@ -131,6 +131,31 @@ def test_each_job_writes_its_files_and_keeps_its_save_modes(spark, tmp_path, nam
         assert jobs.run_job_on_lines(spark, name, lines, str(out)).count() == result.count()
 
 
+@pytest.mark.parametrize("name", sorted(n for n, job in jobs.JOBS.items() if job.event_time))
+def test_times_that_no_timestamp_can_hold_are_set_aside(spark, tmp_path, name):
+    # Made-up lines; the second one has the largest 64-bit number as its time.
+    lines = spark.createDataFrame(
+        [(i, dt.datetime(2026, 3, 2, 8, 0, i), f"{ts},7,5") for i, ts in enumerate([1772438400, (1 << 63) - 1, 1772438404])],
+        "seq long, arrival_time timestamp, line string")
+    assert jobs.run_job_on_lines(spark, name, lines, str(tmp_path)).count() == 2
+    assert [r["seq"] for r in spark.read.parquet(f"{tmp_path}/{name}-impossible-times").collect()] == [1]
+
+
+def test_restated_means_replace_the_published_ones(spark, tmp_path):
+    # Made-up lines: the third reading comes after its window has closed, and one line is damaged.
+    raw = ["1772438400,a,10", "1772438410,a,20", "1772438401,a,30", "broken"]
+    lines = spark.createDataFrame([(i, dt.datetime(2026, 3, 2, 8, 0, i), line) for i, line in enumerate(raw)],
+                                  "seq long, arrival_time timestamp, line string")
+    lines.write.parquet(str(tmp_path / "in" / "sensor_lines.parquet"))
+    out = str(tmp_path / "out")
+    changed = jobs.run_restatement(spark, str(tmp_path / "in"), out).collect()
+    assert [(r["late_readings"], r["on_time_avg"], r["restated_avg"]) for r in changed] == [(1, 10.0, 20.0)]
+    means = {name: sorted(r["avg_temperature"] for r in spark.read.parquet(f"{out}/{name}").collect())
+             for name in ("on-time", "published")}
+    assert means == {"on-time": [10.0, 20.0], "published": [20.0, 20.0]}
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
 def test_refused_fan_out_writes_nothing(spark, tmp_path):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     df.select(F.col("b").cast("string")).write.text(str(tmp_path / "x-max"))

@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from tidemark.operators.scan import DEFAULT_BLOCK_ROWS, running
 
 
+# Years 1 to 9999 in epoch seconds.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def is_possible_time(seconds: str = "ts") -> Column:
+    """Whether a timestamp can hold this epoch second; one that cannot would also end the watermark for good."""
+    return F.coalesce(F.col(seconds).between(FIRST_SECOND, LAST_SECOND), F.lit(False))
+
+
 def with_event_time(df: DataFrame, ts_col: str = "ts", out_col: str = "event_time",
                     unit: str = "s") -> DataFrame:
     """Add an event-time timestamp from an epoch number in seconds (``s``) or milliseconds (``ms``)."""

@@ -40,6 +40,7 @@ class LineJob:
     build: Callable[[DataFrame, DataFrame], DataFrame]
     outputs: dict[str, Output]
     tap: bool = False
+    event_time: bool = False
 
     def result(self, spark: SparkSession, folder: str) -> DataFrame:
         parsed = parse_feed(spark, folder, self.feed)
@@ -139,13 +140,13 @@ JOBS: dict[str, LineJob] = {
     "sensor_count_window_job": LineJob("sensor_lines", _count_window,
                                        {"out": Output(("ts", "sensor_id", "total"))}),
     "sensor_event_window_min_job": LineJob("sensor_lines", _event_window_min,
-                                           {"out": Output(("ts", "sensor_id", "min_temperature"))}),
+                                           {"out": Output(("ts", "sensor_id", "min_temperature"))}, event_time=True),
     "sensor_arrival_window_min_job": LineJob("sensor_lines", _arrival_window_min,
                                              {"out": Output(("ts", "sensor_id", "min_temperature"))}),
     "sensor_timer_average_job": LineJob("sensor_lines", _timer_average,
                                         {"out": Output(("sensor_id", "avg_temperature"))}),
     "sensor_event_window_avg_job": LineJob("sensor_lines", _event_window_avg,
-                                           {"out": Output(("sensor_id", "avg_temperature"))}),
+                                           {"out": Output(("sensor_id", "avg_temperature"))}, event_time=True),
     "sensor_sliding_arrival_avg_job": LineJob("sensor_lines", _sliding_arrival,
                                               {"out": Output(("ts", "sensor_id", "avg_temperature"))}),
     "site_record_high_job": LineJob("sensor_lines", _site_records, {
@@ -153,7 +154,7 @@ JOBS: dict[str, LineJob] = {
     "car_sliding_three_sum_job": LineJob("car_lines", _car_sliding,
                                          {"out": Output(("ts", "car_id", "value_sum"))}, tap=True),
     "car_event_window_sum_job": LineJob("car_lines", _car_event_window,
-                                        {"out": Output(("ts", "car_id", "value_sum"))}),
+                                        {"out": Output(("ts", "car_id", "value_sum"))}, event_time=True),
     "car_arrival_session_sum_job": LineJob("car_lines", _car_sessions,
                                            {"out": Output(("ts", "car_id", "value_sum"))}),
     "purchase_bulk_alert_job": LineJob("scan_lines", _bulk_alert, {
@@ -178,8 +179,8 @@ def run_job_on_lines(spark: SparkSession, name: str, lines: DataFrame, out_dir:
     it. If an output that must not be replaced exists, nothing is written.
 
     ``lines`` has ``seq``, ``arrival_time`` and ``line``. Output folders are
-    ``<out_dir>/<name><suffix>`` (``out`` has no suffix), ``<out_dir>/<name>-quarantine``
-    and ``<out_dir>/<name>-parsed``.
+    ``<out_dir>/<name><suffix>`` (``out`` has no suffix), ``<out_dir>/<name>-quarantine``,
+    ``<out_dir>/<name>-parsed`` and, for jobs on event time, ``<out_dir>/<name>-impossible-times``.
     """
     job = JOBS[name]
     base = out_dir.rstrip("/") + "/" + name
@@ -193,9 +194,17 @@ def run_job_on_lines(spark: SparkSession, name: str, lines: DataFrame, out_dir:
         typed = spark.read.parquet(base + "-parsed")
     else:
         typed = materialize(parsed.good, f"{name}-typed")
+    if job.event_time:
+        typed = _set_aside_impossible_times(typed, base)
     return fan_out(job.build(typed, lines), targets, label=name)
 
 
+def _set_aside_impossible_times(typed: DataFrame, base: str) -> DataFrame:
+    """Writes the rows whose time no timestamp can hold to ``<base>-impossible-times`` and returns the others."""
+    typed.where(~clocks.is_possible_time()).write.mode("overwrite").parquet(base + "-impossible-times")
+    return typed.where(clocks.is_possible_time())
+
+
 def run_sensor_file_copy(spark: SparkSession, folder: str, path: str) -> DataFrame:
     """Copy the raw sensor lines unchanged into a text folder, replacing it, and return them."""
     lines = read_feed(spark, folder, "sensor_lines").select("line")
@@ -280,7 +289,8 @@ def run_restatement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
     """
     parsed = parse_feed(spark, folder, "sensor_lines")
     parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    flagged = clocks.flag_late(materialize(parsed.good, "restatement-typed"), sensors.WINDOW_S)
+    typed = _set_aside_impossible_times(materialize(parsed.good, "restatement-typed"), f"{out_dir}/lines")
+    flagged = clocks.flag_late(typed, sensors.WINDOW_S)
     windows = materialize(flagged.groupBy("sensor_id", "window_start_s").agg(
         F.count_if("late").alias("late_readings"), F.count_if(~F.col("late")).alias("on_time_readings"),
         F.avg(F.when(~F.col("late"), F.col("temperature"))).alias("on_time_avg"),
