@@ -71,6 +71,15 @@ def test_main_text_of_marked_and_plain_pages():
     assert [main_text(x) for x in (None, "", "<p>", "x < y")] == ["", "", "", "x < y"]
 
 
+@pytest.mark.parametrize("aside", [
+    "<script>x</script>", "<style>x</style>", "<button>x</button>", "<svg><path d='x'/><text>x</text></svg>",
+    "<noscript><p>x</p></noscript>", "<span class=ad>x <span>y</span> z</span>", '<a class="share" href=/x>x</a>',
+    "<select><option>x<option>y</select>", "<iframe src=x></iframe>"])
+def test_excluded_parts_inside_a_line_leave_the_text_around_them(aside):
+    for page in ("<article><p>Alpha beta {}gamma</p><p>Delta</p></article>", "<div><p>Alpha beta {}gamma<p>Delta</div>"):
+        assert main_text(page.format(aside)) == "Alpha beta gamma\nDelta"
+
+
 def test_main_text_column(spark):
     pages = spark.createDataFrame([(1, None, "old"), (1, "<p>new", "old")], "page_id int, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, ""), (1, "new")]

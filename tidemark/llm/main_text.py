@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +27,15 @@ from tidemark.sources.tables import spread
 _ASIDE = frozenset("head nav footer aside form script style noscript template button select textarea iframe object "
                    "svg canvas audio video menu dialog".split())
 # Elements that part blocks of text.
-_BLOCKS = frozenset("address article aside blockquote body caption center dd details div dl dt fieldset figcaption "
-                    "figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol option p pre section "
+_BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
+                    "figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section "
                     "summary table tbody td tfoot th thead title tr ul".split())
-# Blocks without a region of their own; browsers close them without an end tag.
+# Blocks that hold one line; browsers close them without an end tag.
 _LINES = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 hr option caption title summary".split())
+# The open elements that a start tag ends, and those that it looks past to find them.
+_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"},
+         "th": {"td", "th"}, "tr": {"tr"}}
+_PASSED = frozenset("p div address h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 # Words in a class or id that mark adverts, notices, menus, side columns and reader comments.
@@ -43,76 +48,148 @@ _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SIGMA = 1.0
 
 
-class _Lines(HTMLParser):
-    """Collects ``(text, letters outside links, tags, region, marked)`` per block of text."""
+class _Element(NamedTuple):
+    """An open element.
+
+    ``outer`` is the number of the outermost article or main around it, 0 for
+    none. ``inline`` says that it is left out of a line that goes on after it.
+    """
+
+    tag: str
+    number: int
+    aside: bool
+    named: bool
+    outer: int
+    inline: bool
+
+
+class _Line(NamedTuple):
+    """A block of text: per piece the number of its element, the text and whether it is outside links."""
+
+    pieces: list[tuple[int, str, bool]]
+    tags: int
+
+
+class _Page(HTMLParser):
+    """Collects the lines of a page and the elements around them.
+
+    Elements are numbered in page order, so a parent has a smaller number than what it holds.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int, bool]] = []
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, region, aside, marked
-        self.pieces: list[str] = []
-        self.plain = self.tags = self.links = self.regions = 0
+        self.lines: list[_Line] = []
+        self.open = [_Element("", 0, False, False, 0, False)]
+        self.tag, self.parent, self.outer = [""], [0], [0]
+        self.named: set[int] = set()  # clutter by a word in the class or id
+        self.pieces: list[tuple[int, str, bool]] = []
+        self.tags = 0
+        self.link = False
 
     def end_line(self) -> None:
-        _, region, aside, marked = self.open[-1]
-        text = "" if aside else " ".join("".join(self.pieces).split())
-        if text or self.tags:
-            self.lines.append((text, self.plain if text else 0, self.tags, region, marked))
-        self.pieces, self.plain, self.tags = [], 0, 0
+        if self.pieces or self.tags:
+            self.lines.append(_Line(self.pieces, self.tags))
+        self.pieces, self.tags = [], 0
+
+    def _count(self, tag: str) -> None:
+        """Ends the line at a block and counts the tag, unless the line goes on after what is left out."""
+        if not self.open[-1].inline:
+            if tag in _BLOCKS:
+                self.end_line()
+            self.tags += 1
 
-    def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]], marked: bool) -> bool:
-        given = dict(attrs)
-        if tag in _ASIDE or tag == "header" and not marked or "hidden" in given:
-            return True
-        if tag in ("html", "body"):
-            return False
-        names = _NAME.findall(f"{given.get('class') or ''} {given.get('id') or ''}")
-        return (given.get("role") or "").lower() in _ROLES or any(n.lower() in _NAMES for n in names)
+    def _end_implied(self, tag: str) -> None:
+        """Closes the elements that browsers close when ``tag`` starts."""
+        ended = _ENDS.get(tag, ())
+        for depth in range(len(self.open) - 1, 0, -1):
+            name = self.open[depth].tag
+            if name in ended or name == "p":
+                del self.open[depth:]
+                if name != "p":
+                    return
+            elif name in _ASIDE or name in _BLOCKS and not (ended and name in _PASSED or tag == "tr" and name in ("td", "th")):
+                return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
-            self.end_line()
-        self.tags += 1
-        if tag == "br":
-            self.pieces.append(" ")
-        elif tag == "a":
-            self.links += 1
+            self._end_implied(tag)
+        self._count(tag)
         if tag == "body":
             self._close("head")
-        _, region, aside, marked = self.open[-1]
-        hidden = self._is_aside(tag, attrs, marked)
-        if tag in _VOID or tag in _LINES and not hidden or tag not in _BLOCKS and not hidden:
+        around = self.open[-1]
+        if tag == "br":
+            self.pieces.append((around.number, " ", False))
+        elif tag == "a":
+            self.link = True
+        if tag in _VOID:
+            return
+        given = dict(attrs)
+        aside = (tag in _ASIDE or tag == "header" and not around.outer or "hidden" in given
+                 or tag not in ("html", "body") and (given.get("role") or "").lower() in _ROLES)
+        named = _is_named(tag, given)
+        # Inline elements matter only where text is left out.
+        if not (tag in _BLOCKS or aside or named or around.aside or around.named):
             return
-        if tag in _LINES:  # ends with the next line or its container
-            self._close(tag)
-            _, region, aside, marked = self.open[-1]
-        if not marked:
-            self.regions += 1
-            region = self.regions
-        self.open.append((tag, region, aside or hidden, marked or tag in ("article", "main")))
+        number = len(self.tag)
+        outer = around.outer or (number if tag in ("article", "main") else 0)
+        self.tag.append(tag)
+        self.parent.append(around.number)
+        self.outer.append(outer)
+        if named:
+            self.named.add(number)
+        self.open.append(_Element(tag, number, aside or around.aside, named or around.named, outer,
+                                  around.inline or (aside or named) and tag not in _BLOCKS and "-" not in tag))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in _BLOCKS and tag not in _VOID:
+            self._end(tag)
 
     def _close(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                self.end_line()
+            if self.open[depth].tag == tag:
                 del self.open[depth:]
                 return
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self.end_line()
-        self.tags += 1
+    def _end(self, tag: str) -> None:
         if tag == "a":
-            self.links = max(self.links - 1, 0)
+            self.link = False
         self._close(tag)
 
+    def handle_endtag(self, tag: str) -> None:
+        self._end(tag)
+        self._count(tag)
+
     def handle_data(self, data: str) -> None:
-        self.pieces.append(data)
-        if not self.links:
-            self.plain += len(data)
+        if not self.open[-1].aside:
+            self.pieces.append((self.open[-1].number, data, not self.link))
+
+    def clutter(self) -> set[int]:
+        """Elements left out for their names, with all that they hold."""
+        return self.inside(self.named)
+
+    def region(self, number: int) -> int:
+        """The element, or the one that holds it if it is a line."""
+        while self.tag[number] in _LINES:
+            number = self.parent[number]
+        return number
+
+    def inside(self, elements: set[int]) -> set[int]:
+        """The elements and all that they hold."""
+        found = set(elements)
+        if found:
+            for number, parent in enumerate(self.parent):
+                if parent in found:
+                    found.add(number)
+        return found
+
+
+def _is_named(tag: str, given: dict[str, str | None]) -> bool:
+    """Whether a class or the id of an element says that it is clutter."""
+    if tag in ("html", "body"):
+        return False
+    names = _NAME.findall(f"{given.get('class') or ''} {given.get('id') or ''}")
+    return any(name.lower() in _NAMES for name in names)
 
 
 def smooth(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -128,20 +205,29 @@ def main_text(html: str | None) -> str:
     Character references are decoded and white space inside a block becomes one
     space. Where the page marks an article or its main part, only that counts.
     """
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = parser.lines
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    clutter = page.clutter()
+    lines = []  # text, letters outside links, tags, element
+    for pieces, tags in page.lines:
+        kept = [p for p in pieces if p[0] not in clutter] if clutter else pieces
+        text = " ".join("".join([p[1] for p in kept]).split())
+        if text or tags:
+            plain = sum(len(p[1]) for p in kept if p[2]) if text else 0
+            lines.append((text, plain, tags, kept[0][0] if text else 0))
     if not any(text for text, *_ in lines):
         return ""
-    ratios = smooth(np.array([plain / max(tags, 1) for _, plain, tags, _, _ in lines]))
+    ratios = smooth(np.array([plain / max(tags, 1) for _, plain, tags, _ in lines]))
     # The smoothed ratios fall into two clusters, parted by how far they spread.
     high = ratios >= min(ratios.std(), ratios.max())
-    dense = [above and bool(line[0]) for above, line in zip(high.tolist(), lines)]
-    marked = any(d and line[4] for d, line in zip(dense, lines))
-    regions = {line[3] for d, line in zip(dense, lines) if d and line[4] == marked}
-    return "\n".join(text for text, _, _, region, _ in lines if text and region in regions)
+    dense = [line[3] for above, line in zip(high.tolist(), lines) if above and line[0]]
+    marked = {page.outer[n] for n in dense} - {0}
+    if marked:
+        return "\n".join(text for text, _, _, n in lines if text and page.outer[n] in marked)
+    regions = {page.region(n) for n in dense}
+    return "\n".join(text for text, _, _, n in lines if text and page.region(n) in regions)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
