@@ -80,6 +80,25 @@ def test_excluded_parts_inside_a_line_leave_the_text_around_them(aside):
         assert main_text(page.format(aside)) == "Alpha beta gamma\nDelta"
 
 
+def test_low_density_blocks_inside_the_content_stay():
+    long = "A paragraph of running text that goes on for quite a while and says many things about its subject. " * 5
+    short = ["<ul>" + "<li>One</li><li>Two</li>" * 20 + "</ul>", "<table><tr><td>1<td>2<tr><td>3<td>4</table>",
+             "<pre>x = 1</pre>", "<blockquote>Yes.</blockquote>", "<div><div>No.</div></div>", "<section><h2>Next</h2></section>"]
+    menu = "<div>" + "<a href=/x>Some page</a> " * 9 + "</div>"
+    page = f"<body>{menu}<div class=content><p>{long}</p>{''.join(short)}<p>{long}</p></div></body>"
+    assert main_text(page).split() == f"{long} {'One Two ' * 20} 1 2 3 4 x = 1 Yes. No. Next {long}".split()
+    # Each paragraph in a container of its own.
+    page = f"<body>{menu}<div><div><p>{long}</p></div>{''.join(f'<div>{x}</div>' for x in short)}</div></body>"
+    assert main_text(page).split() == f"{long} {'One Two ' * 20} 1 2 3 4 x = 1 Yes. No. Next".split()
+
+
+def test_open_links_end_with_their_block():
+    long = "A paragraph of running text that goes on for quite a while. " * 5
+    for link in ("<a name=top>", "<a href=/x>"):
+        page = f"<body><div><p>{link}Start</p><p>{long}</p></div><div><p>{long}</p></div><div><p>{long}</p></div></body>"
+        assert main_text(page).split() == f"Start {long * 3}".split()
+
+
 def test_main_text_column(spark):
     pages = spark.createDataFrame([(1, None, "old"), (1, "<p>new", "old")], "page_id int, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, ""), (1, "new")]

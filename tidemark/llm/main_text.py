@@ -3,9 +3,9 @@
 A streaming parser turns a page into lines, one per block of text. Lines of
 running text have much text per tag, menus and link lists little. The ratios are
 smoothed with a Gaussian, so a short paragraph between long ones counts as text,
-and the lines above the page's threshold show which regions hold the content.
-Those regions are kept whole. Parts whose markup says that they are no content
-(menus, adverts, forms, comments and so on) are never part of a region.
+and the lines above the page's threshold show which element holds the content.
+That element is kept whole, but for parts whose markup says that they are no
+content (menus, adverts, forms, comments and so on).
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
                     "summary table tbody td tfoot th thead title tr ul".split())
 # Blocks that hold one line; browsers close them without an end tag.
 _LINES = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 hr option caption title summary".split())
+# Parts of the text around them, never the container of a page's content.
+_PARTS = _LINES | frozenset("ul ol dl table tbody thead tfoot tr td th pre blockquote figure figcaption details address "
+                            "fieldset center".split())
 # The open elements that a start tag ends, and those that it looks past to find them.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"},
          "th": {"td", "th"}, "tr": {"tr"}}
@@ -96,6 +99,7 @@ class _Page(HTMLParser):
         if not self.open[-1].inline:
             if tag in _BLOCKS:
                 self.end_line()
+                self.link = False
             self.tags += 1
 
     def _end_implied(self, tag: str) -> None:
@@ -120,7 +124,7 @@ class _Page(HTMLParser):
         if tag == "br":
             self.pieces.append((around.number, " ", False))
         elif tag == "a":
-            self.link = True
+            self.link = any(name == "href" for name, _ in attrs)
         if tag in _VOID:
             return
         given = dict(attrs)
@@ -168,11 +172,12 @@ class _Page(HTMLParser):
         """Elements left out for their names, with all that they hold."""
         return self.inside(self.named)
 
-    def region(self, number: int) -> int:
-        """The element, or the one that holds it if it is a line."""
-        while self.tag[number] in _LINES:
-            number = self.parent[number]
-        return number
+    def sums(self, own: list[int]) -> list[int]:
+        """Per element, its own number and those of all that it holds."""
+        held = list(own)
+        for number in range(len(held) - 1, 0, -1):
+            held[self.parent[number]] += held[number]
+        return held
 
     def inside(self, elements: set[int]) -> set[int]:
         """The elements and all that they hold."""
@@ -199,6 +204,27 @@ def smooth(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def _content(page: _Page, lines: list[tuple[str, int, int, int]], dense: list[int]) -> int:
+    """The element that holds all dense lines and what stands around them, other than lists of links."""
+    chosen = dense[0]
+    for number in dense:
+        while chosen != number:
+            chosen, number = (page.parent[chosen], number) if chosen > number else (chosen, page.parent[number])
+    while page.tag[chosen] in _PARTS:
+        chosen = page.parent[chosen]
+    letters, plain = [0] * len(page.tag), [0] * len(page.tag)
+    for text, outside_links, _, number in lines:
+        letters[number] += len(text)
+        plain[number] += outside_links
+    letters, plain = page.sums(letters), page.sums(plain)
+    around = chosen
+    while around:
+        around = page.parent[around]
+        if 2 * (plain[around] - plain[chosen]) > letters[around] - letters[chosen] > 0:
+            chosen = around
+    return chosen
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, joined by newlines; empty if there is none.
 
@@ -226,8 +252,8 @@ def main_text(html: str | None) -> str:
     marked = {page.outer[n] for n in dense} - {0}
     if marked:
         return "\n".join(text for text, _, _, n in lines if text and page.outer[n] in marked)
-    regions = {page.region(n) for n in dense}
-    return "\n".join(text for text, _, _, n in lines if text and page.region(n) in regions)
+    content = page.inside({_content(page, lines, dense)})
+    return "\n".join(text for text, _, _, n in lines if text and n in content)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:
