@@ -99,6 +99,18 @@ def test_open_links_end_with_their_block():
         assert main_text(page).split() == f"Start {long * 3}".split()
 
 
+def test_names_of_wrappers_and_articles_do_not_exclude_the_page():
+    for start in ('<article class="post comments-open">', '<article class="post tag-newsletter">', '<div class="layout with-sidebar">',
+                  '<div class="layout with-sidebar"><article>', '<div id="page-widget"><div class=ads><main class=widget>',
+                  '<div class="sidebar right"><article>'):
+        assert main_text(f"<body>{start}<p>Some text</p><div class=sidebar>Beside</div>") == "Some text"
+    # Made-up reader comments, each an article of its own.
+    remarks = '<div id=comments><article class="comment">I disagree.</article><article>So do I.</article></div>'
+    for around in ("<article>{}</article>", "<main>{}</main>", "<div>{}</div>"):
+        assert main_text(f"<body>{around.format('<p>The text of the page</p>')}{remarks}</body>") == "The text of the page"
+        assert main_text(f"<body>{around.format('<p>The text of the page</p>' + remarks)}</body>") == "The text of the page"
+
+
 def test_main_text_column(spark):
     pages = spark.createDataFrame([(1, None, "old"), (1, "<p>new", "old")], "page_id int, html string, text string")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, ""), (1, "new")]

@@ -11,7 +11,7 @@ content (menus, adverts, forms, comments and so on).
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -46,6 +46,10 @@ _NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor spon
                    "consent gdpr notice banner popup modal overlay newsletter subscribe signup login nav navbar "
                    "navigation menu breadcrumb breadcrumbs pagination pager sidebar aside related recommended share "
                    "sharing social comment comments disqus reply replies respond footer widget toolbar".split())
+# Words that turn such a name into a state of the element: with-sidebar, comments-open, no-ads.
+_STATES = frozenset("with without has have no not is open opened closed enabled disabled allowed".split())
+# First words of the names of articles that are reader comments. Other names say nothing about an article.
+_REMARKS = frozenset("comment comments reply replies".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Standard deviation of the smoothing, in lines.
 SIGMA = 1.0
@@ -169,14 +173,31 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1].number, data, not self.link))
 
     def clutter(self) -> set[int]:
-        """Elements left out for their names, with all that they hold."""
-        return self.inside(self.named)
-
-    def sums(self, own: list[int]) -> list[int]:
-        """Per element, its own number and those of all that it holds."""
+        """Elements left out for their names, with all that they hold.
+
+        A named element is a wrapper and stays if it holds the main part, or an
+        article with more text than the page has outside named elements.
+        """
+        named = set(self.named)
+        if named and any(self.outer):
+            own = [0] * len(self.tag)
+            for line in self.lines:
+                for number, text, _ in line.pieces:
+                    own[number] += len(text.strip())
+            held = self.sums(own, named)
+            for number, tag in enumerate(self.tag):
+                if tag == "main" or tag == "article" and held[number] > held[0]:
+                    while number:
+                        named.discard(number)
+                        number = self.parent[number]
+        return self.inside(named)
+
+    def sums(self, own: list[int], apart: Container[int] = ()) -> list[int]:
+        """Per element, its own number and those of all that it holds, but for elements set ``apart``."""
         held = list(own)
         for number in range(len(held) - 1, 0, -1):
-            held[self.parent[number]] += held[number]
+            if number not in apart:
+                held[self.parent[number]] += held[number]
         return held
 
     def inside(self, elements: set[int]) -> set[int]:
@@ -191,10 +212,13 @@ class _Page(HTMLParser):
 
 def _is_named(tag: str, given: dict[str, str | None]) -> bool:
     """Whether a class or the id of an element says that it is clutter."""
-    if tag in ("html", "body"):
+    if tag in ("html", "body", "main"):
         return False
-    names = _NAME.findall(f"{given.get('class') or ''} {given.get('id') or ''}")
-    return any(name.lower() in _NAMES for name in names)
+    for name in f"{given.get('class') or ''} {given.get('id') or ''}".split():
+        found = [word.lower() for word in _NAME.findall(name)]
+        if not _NAMES.isdisjoint(found) and _STATES.isdisjoint(found) and (tag != "article" or found[0] in _REMARKS):
+            return True
+    return False
 
 
 def smooth(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
