@@ -31,9 +31,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Rows are told apart by a number given while they are read, so repeated ids are no trouble.
+    Rows are told apart by a number, so repeated ids are no trouble. The numbers are written
+    once: another read may split the files differently and number the rows anew.
     """
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    numbered = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     found = find_near_copies(numbered.select(F.struct("doc_id", "__row").alias("key"), "text"), id_col="key")
     first = found.where("key = component_id").select(F.col("key.__row").alias("__row"))
     return numbered.join(first, "__row", "left_semi").drop("__row")

@@ -24,3 +24,24 @@ def test_repeated_ids_lose_only_near_copies(spark, documents):
     kept = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.materialize(documents, "test-odd"), "")
     texts = sorted(str(r.text)[:12] for r in kept.collect())
     assert len(texts) == 7 and sum(t.startswith("The quick") for t in texts) == 1
+
+
+def test_near_copies_do_not_depend_on_how_files_are_split(spark, monkeypatch):
+    rows = [(i, f"text {i} " + " ".join(f"w{i}x{j}" for j in range(30))) for i in range(12)]
+    docs = corpus_pipeline.materialize(spark.createDataFrame(rows + rows[:6], "doc_id bigint, text string").repartition(9), "test-splits")
+    search = corpus_pipeline.find_near_copies
+
+    def search_then_split_anew(*args, **named):
+        found = corpus_pipeline.materialize(search(*args, **named), "test-found")
+        spark.conf.set("spark.sql.files.minPartitionNum", "100")
+        spark.conf.set("spark.sql.files.openCostInBytes", "64m")
+        return found
+
+    monkeypatch.setattr(corpus_pipeline, "find_near_copies", search_then_split_anew)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(r.doc_id for r in kept) == list(range(12))
