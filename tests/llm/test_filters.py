@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -126,6 +127,17 @@ def test_licences(spark):
         (1, "MIT", []), (2, "", []), (2, "", ["CC-BY-NC-4.0", "MIT"]), (3, "", []), (4, "", []), (5, "", [])]
 
 
+def test_full_texts_of_long_licences(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
+             "CC0-1.0": "CC0-1.0"}
+    rows = [(name, (folder / name).read_text()) for name in files if (folder / name).exists()]
+    if not rows:
+        pytest.skip("no licence texts on this system")
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licence for r in found} == {name: files[name] for name, _ in rows}
+
+
 def test_quality_on_held_out_clutter(spark, documents):
     rng = random.Random(3)
     prose = lambda: " ".join(rng.choice(["the", "river", "runs", "past", "old", "houses", "and", "fields."]) for _ in range(rng.randint(5, 300)))

@@ -57,6 +57,31 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License."""),
 ]
 
+# SPDX identifier and the digests of the canonical form of long licence texts: editions with another address or
+# appendix, with the usual line breaks and with one line per paragraph.
+LICENCE_DIGESTS = [
+    ("Apache-2.0", ["237c66fb072fea7bd1521da952b386b67e3115180cd5a08a3159b1e59e6eafca",
+                    "4ce775adc5eb2174f29d3108af3a9370e9699c3247713e6641d0ff8f355e79ac",
+                    "82a482c7428d17f6931bf25a8b9a0db21e2e0462f1ad79add2c5b619638ebd9d",
+                    "ad487f4222d1dfb8a99d8a7dde283b408d93df794d074b3c92fe9efbe772be32",
+                    "b01c6072e43fba823a35a4ea5d337b0b77c3fe071e61946108e07e866a046148",
+                    "bc076abbbd0a733d8d1bccb29fc922703ada79172d50fb1903ceeb6a518ec502",
+                    "c0b7c558587110eed5f75a054ebab0de75e3b484ebc9b8f03ca0e0aea08c51f1"]),
+    ("CC-BY-SA-4.0", ["6fd32d7fe30fa66c101714769c97e3e375bdf90cc19532508e2dfb4d98a92a9d",
+                      "9eee7243d1af3273a74046cb66f0634f17c84d07486386c78362042b0e1251cf"]),
+    ("CC0-1.0", ["96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f"]),
+    ("GPL-2.0", ["724c8299687866f11de217ce9f08e16805bc84b71e66d8c4ea1307d371e33a4f",
+                 "aa997bc1c3422ccdc7ccabdc6f9aaa9ce2ebeed7be208887d2b13ff901326c75",
+                 "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821"]),
+    ("GPL-3.0", ["093bb37bff6533bc1f91f57d671e3e2cc9e4e27afc1293808fddc861a6d15329",
+                 "133f52d70130d8be9966b3c325153b96eab9254b0fe5369439fff044e98c5d3a",
+                 "607c705f9768e313af3bc7846c6815e61bce971f831a5fd61344a150e8f32b08",
+                 "e4d05bf40328dcf4427a2e34afc0d98812cd2def0f801c2c406d7fd195268aaf"]),
+    ("LGPL-3.0", ["aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"]),
+    ("MPL-2.0", ["958f21dc8dffc8ff8e2cd52fee0a8a694d6cbc45344ba2aa6e9802e632a8fc03",
+                 "95f6a0d094cf3da6a140310541c7b576789031b600469b70877b34f97918e4c9"]),
+]
+
 # SPDX identifier and the names that sentences use for the licence.
 LICENCE_NAMES = [
     ("MIT", ["MIT License", "MIT"]),

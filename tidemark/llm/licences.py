@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.licence_texts import LEADS, LICENCE_NAMES, LICENCE_TEXTS
+from tidemark.llm.licence_texts import LEADS, LICENCE_DIGESTS, LICENCE_NAMES, LICENCE_TEXTS
 
 # Lines that name a holder or reserve rights; they differ from copy to copy.
 _HOLDER_LINE = r"^\W*(copyright\b(?! (notice|holder|owner))|\(c\)|©|all rights reserved\W*$).*"
@@ -36,8 +36,11 @@ def known_licences(spark: SparkSession) -> DataFrame:
     texts = [(spdx, before + text) for spdx, title, text in LICENCE_TEXTS for before in ("", f"{title}\n")]
     texts += [(spdx, f"{lead} {article}{name}") for spdx, names in LICENCE_NAMES for name in names for lead in LEADS
               for article in ("", "the ") if lead or not article]
+    digests = [(digest, spdx) for spdx, known in LICENCE_DIGESTS for digest in known]
     return spark.createDataFrame(texts, "licence string, text string") \
-        .groupBy(F.sha2(F.array_join(_lines(F.col("text")), " "), 256).alias("digest")).agg(F.min("licence").alias("licence"))
+        .select(F.sha2(F.array_join(_lines(F.col("text")), " "), 256).alias("digest"), "licence") \
+        .union(spark.createDataFrame(digests, "digest string, licence string")) \
+        .groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id",
