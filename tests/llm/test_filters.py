@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import ODD_DOCUMENTS
+from tidemark.llm import contamination
 from tidemark.llm.contamination import find_passages, merge_spans
 from tidemark.llm.fm_index import FMIndex
 from tidemark.llm.licence_texts import LICENCE_TEXTS
@@ -41,6 +42,11 @@ def test_passages_and_short_items(spark, documents):
     assert not any(r.spans for r in nothing)
 
 
+def test_short_items_are_counted(spark):
+    items = [("one two",), ("one-two, three é 4",), (" ... ",), ("",), (None,), ("é",), ("a b c d",)]
+    assert contamination.count_short_items(spark.createDataFrame(items, "text string"), 5) == 3
+
+
 def test_spans_merge():
     assert merge_spans([(5, 9), (0, 3), (3, 4), (6, 7)]) == [(0, 4), (5, 9)]
 

@@ -45,3 +45,11 @@ def test_near_copies_do_not_depend_on_how_files_are_split(spark, monkeypatch):
         spark.conf.unset("spark.sql.files.minPartitionNum")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted(r.doc_id for r in kept) == list(range(12))
+
+
+def test_items_too_short_to_search_are_reported(spark, documents, tmp_path, caplog):
+    items = [(1, "same id"), (2, "another"), (3, "over the lazy dog near the old stone")]
+    spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_leaks(spark, documents, str(tmp_path)).collect()
+    assert len(kept) == documents.count() - 3
+    assert "2 benchmark items of fewer than 5 words are not searched" in caplog.text
