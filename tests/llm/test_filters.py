@@ -42,6 +42,21 @@ def test_passages_and_short_items(spark, documents):
     assert not any(r.spans for r in nothing)
 
 
+def test_benchmark_is_cut_in_tasks_and_searched_block_by_block(spark, documents, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the benchmark must not pass through the driver")
+
+    items = spark.createDataFrame([(i, f"{w} dog near the old stone") for i, w in enumerate(["lazy", "tame", "lazy"] * 5)],
+                                  "item_id bigint, text string")
+    whole = sorted(map(str, find_passages(documents, items).collect()))
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", 12)
+    monkeypatch.setattr(type(items), "toLocalIterator", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    found = find_passages(documents, items)
+    assert sorted(map(str, found.collect())) == whole
+    assert {len(r["items"]) for r in found.where("doc_id = 1").collect()} == {10}
+
+
 def test_short_items_are_counted(spark):
     items = [("one two",), ("one-two, three é 4",), (" ... ",), ("",), (None,), ("é",), ("a b c d",)]
     assert contamination.count_short_items(spark.createDataFrame(items, "text string"), 5) == 3

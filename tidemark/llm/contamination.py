@@ -16,11 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.fm_index import FMIndex
 from tidemark.llm.tasks import shards
+from tidemark.sinks.files import materialize
 from tidemark.sources.tables import spread
 
 # Benchmark words searched at once; a larger benchmark is searched block by block.
@@ -113,16 +116,39 @@ def count_short_items(benchmark: DataFrame, shortest_item: int, item_text_col: s
     return benchmark.where((n_words > 0) & (n_words < shortest_item)).count()
 
 
-def _blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, shortest_item: int) -> Iterator[Windows]:
-    held, count = [], 0
-    for item, text in benchmark.select(F.col(id_col).cast("string"), F.col(text_col).cast("binary")).toLocalIterator():
-        held.append((item, None if text is None else bytes(text)))
-        count += len(words(held[-1][1]))
-        if count >= BLOCK_WORDS:
-            yield cut_windows(held, size, shortest_item)
-            held, count = [], 0
-    if held:
-        yield cut_windows(held, size, shortest_item)
+def _write_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, shortest_item: int) -> list[str]:
+    """Cuts the benchmark into blocks of windows in Spark tasks and returns the shared files that hold them."""
+    items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("binary").alias("text"))
+    n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    most = BLOCK_WORDS
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(cut_windows(held, size, shortest_item))], pa.binary())],
+                                              ["windows"])
+
+        held, count = [], 0
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held.append((item, text))
+                count += len(words(text))
+                if count >= most:
+                    yield block()
+                    held, count = [], 0
+        if held:
+            yield block()
+
+    # About one block per task; a word and the space after it take some eight bytes.
+    blocks = items.repartition(n_bytes // (8 * most) + 1).mapInArrow(cut, "windows binary")
+    return sorted(materialize(blocks, "benchmark-windows").inputFiles())
+
+
+def _read_blocks(files: list[str]) -> Iterator[Windows]:
+    for uri in files:
+        store, path = pafs.FileSystem.from_uri(uri)
+        with store.open_input_file(path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(batch_size=1):
+                yield from map(pickle.loads, batch.column(0).to_pylist())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -135,27 +161,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     empty texts have no words and no spans. Columns of ``docs`` that share a
     name with a new one are replaced.
 
-    The benchmark goes to every task in blocks of ``BLOCK_WORDS`` words, one in
-    memory at a time, so its size does not bound what can be searched.
+    Spark tasks cut the benchmark into blocks of about ``BLOCK_WORDS`` words in
+    the shared checkpoint folder. A search task holds one block at a time, so
+    the benchmark's size does not bound what can be searched.
     """
     docs = docs.drop("n_words", "spans", "items")
-    sc = docs.sparkSession.sparkContext
-    blocks = [sc.broadcast(pickle.dumps(b))
-              for b in _blocks(benchmark, item_col, item_text_col, window_words, shortest_item)]
+    files = _write_blocks(benchmark, item_col, item_text_col, window_words, shortest_item)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", " + _FOUND
     found_types = [pa.int64(), pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])), pa.list_(pa.string())]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only = pickle.loads(blocks[0].value) if len(blocks) == 1 else None
+        kept = None  # a benchmark of one block is read once
         for batch in shards(batches, text_col):
             texts = [words(t) for t in batch.column(text_col).cast(pa.binary()).to_pylist()]
             spans: list[set[tuple[int, int]]] = [set() for _ in texts]
             items: list[set[str]] = [set() for _ in texts]
-            for block in blocks:
-                windows = only or pickle.loads(block.value)
+            count, windows = 0, None
+            for windows in _read_blocks(files) if kept is None else kept:
+                count += 1
                 for text, first, end, window in search_shard(texts, windows):
                     spans[text].add((first, end))
                     items[text].update(i for i in windows.owners[window] if i is not None)
+            if count < 2:
+                kept = [windows] if count else []
             found = [list(map(len, texts)), [[{"first": a, "end": b} for a, b in merge_spans(s)] for s in spans],
                      [sorted(i) for i in items]]
             yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found, found_types)],
