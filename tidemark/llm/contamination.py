@@ -124,8 +124,8 @@ def _write_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, s
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(cut_windows(held, size, shortest_item))], pa.binary())],
-                                              ["windows"])
+            return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tuple(cut_windows(held, size, shortest_item)))],
+                                                       pa.binary())], ["windows"])
 
         held, count = [], 0
         for batch in batches:
@@ -148,7 +148,7 @@ def _read_blocks(files: list[str]) -> Iterator[Windows]:
         store, path = pafs.FileSystem.from_uri(uri)
         with store.open_input_file(path) as file:
             for batch in pq.ParquetFile(file).iter_batches(batch_size=1):
-                yield from map(pickle.loads, batch.column(0).to_pylist())
+                yield from (Windows(*pickle.loads(block)) for block in batch.column(0).to_pylist())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
