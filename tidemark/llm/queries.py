@@ -1,11 +1,12 @@
 """The operations applied to the tables of a folder.
 
 Each function takes a session and a folder with ``documents``, ``pages``,
-``labels`` and ``benchmark`` tables and covers every row and whole text.
+``labels``, ``benchmark`` and ``embeddings`` tables and covers every row and whole text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +19,13 @@ from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.mixing import per_row, plan_mix
 from tidemark.llm.near_copies import find_near_copies
 from tidemark.llm.quality import QualityModel, fit_quality, score_quality
+from tidemark.llm.repeated_passages import cut_repeated_passages
+from tidemark.llm.source_audit import audit_sources
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.token_files import read_tokens, write_token_files
 from tidemark.llm.url_rules import judge_urls
+from tidemark.llm.vector_codes import compress_vectors
+from tidemark.sinks.files import materialize
 from tidemark.sources.tables import read_table
 
 # A document is kept when the chance of a good label is at least this high.
@@ -131,3 +136,28 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licence that its text is and the licences that its lines name."""
     return scan_licences(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats earlier documents and a digest of what is left."""
+    cut = cut_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source of a language, how far it is from every other one and which words set it apart most."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, its code and how much it loses, beside the loss of all vectors with its label."""
+    found = compress_vectors(read_table(spark, folder, "embeddings"))
+    numbers = ",".join(map(str, found.codebooks.reshape(-1).tolist()))
+    # The written sums are small enough to be sent to the codes, which then stay where they are.
+    by_label = materialize(found.codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors") \
+        .withColumnRenamed("label", "of")
+    return found.codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"))
