@@ -1,6 +1,6 @@
 """Passages that another document already holds, cut out byte by byte.
 
-Every string of ``length`` bytes has an anchor: the 16 bytes in it whose hash is
+Every string of ``length`` bytes has an anchor: the 12 bytes in it whose hash is
 smallest. Equal strings have equal anchors in equal places. So the texts are cut
 into pieces, each with all strings around one anchor, and pieces with the same
 anchor are brought together. Lined up at their anchors, equal strings begin in
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.tasks import shards
 
-ANCHOR = 16
+ANCHOR = 12
 # Text per collection of pieces; the pieces take about six times as much memory.
 COLLECTION_BYTES = 16 << 20
-_STRETCH = 4 << 20
+_STRETCH = 1 << 20
+# Pieces that a task hands on at once.
+_PIECES = 1 << 19
 _NO_ID = (1 << 63) - 1
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -53,7 +55,7 @@ def _words(text: np.ndarray) -> np.ndarray:
 def anchors(text: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes in ``text``, where its anchor begins. Of equal hashes the first counts."""
     words = _words(text)
-    hashes = _hash(words[:-8], words[8:])
+    hashes = _hash(words[:8 - ANCHOR], words[ANCHOR - 8:])
     best = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     covered, places = 1, length - ANCHOR + 1
     while covered < places:
@@ -92,8 +94,23 @@ def cut_pieces(text: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[np
 
 def _anchor_hash(pieces: np.ndarray, length: int) -> np.ndarray:
     reach = length - ANCHOR
-    own = np.ascontiguousarray(pieces["text"][:, reach:length]).view("<u8")
-    return _hash(own[:, 0], own[:, 1])
+    ends = (pieces["text"][:, at:at + 8] for at in (reach, length - 8))
+    return _hash(*(np.ascontiguousarray(end).view("<u8")[:, 0] for end in ends))
+
+
+def _pack(pieces: np.ndarray) -> bytes:
+    """The pieces field by field, which compresses better than row by row."""
+    return pa.Codec("zstd", 3).compress(b"".join(pieces[name].tobytes() for name in pieces.dtype.names), asbytes=True)
+
+
+def _unpack(packed: pa.Buffer, n: int, length: int) -> np.ndarray:
+    pieces = np.zeros(n, _piece_type(length))
+    fields, at = pa.Codec("zstd").decompress(packed, n * pieces.dtype.itemsize), 0
+    for name in pieces.dtype.names:
+        kind = pieces.dtype[name]
+        pieces[name] = np.frombuffer(fields, kind.base, n * kind.itemsize // kind.base.itemsize, at).reshape(n, *kind.shape)
+        at += n * kind.itemsize
+    return pieces
 
 
 def _later_copies(pieces: np.ndarray) -> np.ndarray:
@@ -178,39 +195,43 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     size = source.agg(F.sum(F.octet_length("text"))).first()[0]
     collections = max(1, (size or 0) // COLLECTION_BYTES)
 
+    def hand_on(pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
+        names = ["collection", "doc", "row", "bytes", "n"]
+        later = _later_copies(pieces)
+        done, pieces = pieces[later], pieces[~later]
+        known = _packed_spans(done, done["at"] + done["first"].astype(np.int64), done["at"] + done["last"].astype(np.int64) + length)
+        yield pa.RecordBatch.from_arrays([pa.array(known.column("doc").to_numpy() % collections), *known.columns,
+                                          pa.nulls(len(known), pa.int64())], names)
+        place = ((_anchor_hash(pieces, length) >> np.uint64(8)) % np.uint64(collections)).astype(np.int64)
+        order = np.argsort(place, kind="stable")
+        own, heads = np.unique(place[order], return_index=True)
+        groups = [pieces[rows] for rows in np.split(order, heads[1:])] if len(own) else []
+        blank = pa.nulls(len(own), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(own), blank, blank, pa.array(map(_pack, groups), pa.binary()),
+                                          pa.array(map(len, groups), pa.int64())], names)
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in shards(batches, "text"):
             texts = batch.column("text")
-            sizes = pc.binary_length(texts).to_numpy()
-            bounds = np.append(0, np.cumsum(sizes, dtype=np.int64))
+            bounds = np.append(0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64))
             text = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
             doc, row = (batch.column(c).to_numpy() for c in ("doc", "row"))
             for pieces in cut_pieces(text, bounds, length):
                 pieces["row"], pieces["doc"] = row[pieces["doc"]], doc[pieces["doc"]]
-                later = _later_copies(pieces)
-                done, pieces = pieces[later], pieces[~later]
-                known = _packed_spans(done, done["at"] + done["first"].astype(np.int64), done["at"] + done["last"].astype(np.int64) + length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(known.column("doc").to_numpy() % collections), known.column("doc"), known.column("row"),
-                     known.column("spans"), pa.nulls(len(known), pa.int64())], ["collection", "doc", "row", "bytes", "n"])
-                place = (_anchor_hash(pieces, length) >> np.uint64(8)) % np.uint64(collections)
-                order = np.argsort(place, kind="stable")
-                pieces, place = pieces[order], place[order]
-                heads = np.flatnonzero(np.append(True, place[1:] != place[:-1])[:len(place)])
-                groups = np.split(pieces, heads[1:]) if len(place) else []
-                blank = pa.nulls(len(groups), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(place[heads].astype(np.int64)), blank, blank,
-                     pa.array([pa.compress(g.tobytes(), "zstd", asbytes=True) for g in groups], pa.binary()),
-                     pa.array([len(g) for g in groups], pa.int64())], ["collection", "doc", "row", "bytes", "n"])
+                held.append(pieces)
+                n += len(pieces)
+                if n >= _PIECES:
+                    yield from hand_on(np.concatenate(held))
+                    held, n = [], 0
+        if held:
+            yield from hand_on(np.concatenate(held))
 
     def compare(group: pa.Table) -> pa.Table:
-        kind = _piece_type(length)
         known = group.filter(pc.is_null(group["n"])).select(["doc", "row", "bytes"]).rename_columns(["doc", "row", "spans"])
         packed = group.filter(pc.is_valid(group["n"]))
-        pieces = np.concatenate([np.zeros(0, kind)] + [
-            np.frombuffer(pa.decompress(b.as_buffer(), n.as_py() * kind.itemsize, "zstd"), kind)
-            for b, n in zip(packed["bytes"], packed["n"])])
+        pieces = np.concatenate([np.zeros(0, _piece_type(length))] + [
+            _unpack(b.as_buffer(), n.as_py(), length) for b, n in zip(packed["bytes"], packed["n"])])
         pieces = _with_rivals(pieces, length)
         found = np.pad(repeated_strings(pieces, length), ((0, 0), (1, 1))) if len(pieces) else np.zeros((0, 2), bool)
         piece, first = np.nonzero(found[:, 1:] & ~found[:, :-1])
