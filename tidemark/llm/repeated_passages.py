@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from tidemark.llm.tasks import shards
 
 ANCHOR = 12
-# Text per collection of pieces; the pieces take about six times as much memory.
-COLLECTION_BYTES = 16 << 20
+# Text per collection of pieces.
+COLLECTION_BYTES = 32 << 20
 _STRETCH = 1 << 20
 # Pieces that a task hands on at once.
-_PIECES = 1 << 19
+_PIECES = 3 << 17
 _NO_ID = (1 << 63) - 1
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -70,7 +70,6 @@ def cut_pieces(text: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[np
     reach = length - ANCHOR
     padded = np.concatenate([np.zeros(reach, np.uint8), text, np.zeros(length, np.uint8)])
     rows = np.lib.stride_tricks.sliding_window_view(padded, reach + length)
-    column = np.arange(reach + length)
     for begin in range(0, max(0, len(text) - length + 1), _STRETCH):
         anchor = begin + anchors(text[begin:begin + _STRETCH + length - 1], length)
         opens = np.ones(len(anchor), bool)
@@ -87,29 +86,39 @@ def cut_pieces(text: np.ndarray, bounds: np.ndarray, length: int) -> Iterator[np
         pieces = np.zeros(len(doc), _piece_type(length))
         pieces["doc"], pieces["at"] = doc, anchor - reach - bounds[doc]
         pieces["first"], pieces["last"] = first - anchor + reach, last - anchor + reach
-        used = (column >= pieces["first"][:, None]) & (column < pieces["last"][:, None].astype(np.int64) + length)
-        pieces["text"] = rows[anchor] * used
+        pieces["text"] = rows[anchor] * _used(pieces, length)
         yield pieces
 
 
-def _anchor_hash(pieces: np.ndarray, length: int) -> np.ndarray:
-    reach = length - ANCHOR
-    ends = (pieces["text"][:, at:at + 8] for at in (reach, length - 8))
-    return _hash(*(np.ascontiguousarray(end).view("<u8")[:, 0] for end in ends))
+def _used(pieces: np.ndarray, length: int) -> np.ndarray:
+    """Which columns of each piece belong to one of its strings; the others are zero."""
+    column = np.arange(2 * length - ANCHOR, dtype=np.uint8)
+    return (column >= pieces["first"][:, None]) & (column < pieces["last"][:, None] + np.uint8(length))
+
+
+def _hash_columns(pieces: np.ndarray, first: int, end: int) -> np.ndarray:
+    """A hash of the columns from ``first`` to ``end``, eight or more."""
+    found = np.zeros(len(pieces), np.uint64)
+    for at in (*range(first, end - 8, 8), end - 8):
+        found = _hash(found, np.ascontiguousarray(pieces["text"][:, at:at + 8]).view("<u8")[:, 0])
+    return found
 
 
-def _pack(pieces: np.ndarray) -> bytes:
+def _pack(pieces: np.ndarray, length: int) -> bytes:
     """The pieces field by field, which compresses better than row by row."""
-    return pa.Codec("zstd", 3).compress(b"".join(pieces[name].tobytes() for name in pieces.dtype.names), asbytes=True)
+    fields = [pieces[name].tobytes() for name in pieces.dtype.names[:-1]]
+    text = pieces["text"][_used(pieces, length)].tobytes()
+    return pa.Codec("zstd", 3).compress(b"".join([*fields, text]), asbytes=True)
 
 
-def _unpack(packed: pa.Buffer, n: int, length: int) -> np.ndarray:
+def _unpack(packed: pa.Buffer, n: int, size: int, length: int) -> np.ndarray:
+    """``n`` pieces from the ``size`` bytes that were packed."""
     pieces = np.zeros(n, _piece_type(length))
-    fields, at = pa.Codec("zstd").decompress(packed, n * pieces.dtype.itemsize), 0
-    for name in pieces.dtype.names:
-        kind = pieces.dtype[name]
-        pieces[name] = np.frombuffer(fields, kind.base, n * kind.itemsize // kind.base.itemsize, at).reshape(n, *kind.shape)
-        at += n * kind.itemsize
+    fields, at = pa.Codec("zstd").decompress(packed, size), 0
+    for name in pieces.dtype.names[:-1]:
+        pieces[name] = np.frombuffer(fields, pieces.dtype[name], n, at)
+        at += pieces[name].nbytes
+    pieces["text"][_used(pieces, length)] = np.frombuffer(fields, np.uint8, offset=at)
     return pieces
 
 
@@ -159,6 +168,34 @@ def repeated_strings(pieces: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
+def _packed_size(pieces: np.ndarray, length: int) -> int:
+    fields = sum(pieces.dtype[name].itemsize for name in pieces.dtype.names[:-1])
+    return len(pieces) * (fields + length) + int((pieces["last"].astype(np.int64) - pieces["first"]).sum())
+
+
+def _with_rivals(packed: list[tuple[pa.Buffer, int, int]], length: int) -> np.ndarray:
+    """The pieces that may share a string with another document.
+
+    A string holds the anchor and, on one side of it, at least half of its other bytes. So both pieces agree in these.
+    Only hashes of all pieces are in memory at once.
+    """
+    if not packed:
+        return np.zeros(0, _piece_type(length))
+    half, reach = -((ANCHOR - length) // 2), length - ANCHOR
+    sides = [[_hash_columns(pieces, reach - half, length), _hash_columns(pieces, reach, length + half), pieces["doc"].copy()]
+             for pieces in (_unpack(*p, length) for p in packed)]
+    *hashes, docs = (np.concatenate(side) for side in zip(*sides))
+    rivals = np.zeros(len(docs), bool)
+    for side in hashes:
+        order = np.argsort(side, kind="stable")
+        heads = np.flatnonzero(np.append(True, side[order[1:]] != side[order[:-1]]))
+        own = docs[order]
+        several = np.minimum.reduceat(own, heads) != np.maximum.reduceat(own, heads)
+        rivals[order] |= np.repeat(several, np.diff(np.append(heads, len(order))))
+    ends = np.cumsum([n for _, n, _ in packed])
+    return np.concatenate([_unpack(*p, length)[rivals[end - p[1]:end]] for p, end in zip(packed, ends)])
+
+
 def _packed_spans(pieces: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
     """One row per document with its spans as pairs of 32-bit integers."""
     order = np.lexsort((first, pieces["row"], pieces["doc"]))
@@ -186,28 +223,30 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     with a smaller id. Strings are judged on the input, not on what is left, and do not
     cross documents. ``spans`` are the removed runs and ``kept`` holds the other bytes, which may start or end within a
     character. Null counts as empty. Ids are whole numbers; null ids come last, and rows with one id do not repeat
-    each other. ``length`` runs from 24 to 135. Other columns are not read.
+    each other. ``length`` runs from 24 to 128. Other columns are not read.
     """
-    if not 24 <= length <= 135:
-        raise ValueError("length must lie between 24 and 135")
+    if not 24 <= length <= 128:
+        raise ValueError("length must lie between 24 and 128")
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")).select(
         "id", "text", F.coalesce(F.col("id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("row"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0]
     collections = max(1, (size or 0) // COLLECTION_BYTES)
 
     def hand_on(pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
-        names = ["collection", "doc", "row", "bytes", "n"]
+        names = ["collection", "doc", "row", "bytes", "size", "n"]
         later = _later_copies(pieces)
         done, pieces = pieces[later], pieces[~later]
         known = _packed_spans(done, done["at"] + done["first"].astype(np.int64), done["at"] + done["last"].astype(np.int64) + length)
         yield pa.RecordBatch.from_arrays([pa.array(known.column("doc").to_numpy() % collections), *known.columns,
-                                          pa.nulls(len(known), pa.int64())], names)
-        place = ((_anchor_hash(pieces, length) >> np.uint64(8)) % np.uint64(collections)).astype(np.int64)
+                                          pa.nulls(len(known), pa.int64()), pa.nulls(len(known), pa.int64())], names)
+        anchor = _hash_columns(pieces, length - ANCHOR, length)
+        place = ((anchor >> np.uint64(8)) % np.uint64(collections)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         own, heads = np.unique(place[order], return_index=True)
         groups = [pieces[rows] for rows in np.split(order, heads[1:])] if len(own) else []
         blank = pa.nulls(len(own), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(own), blank, blank, pa.array(map(_pack, groups), pa.binary()),
+        yield pa.RecordBatch.from_arrays([pa.array(own), blank, blank, pa.array([_pack(g, length) for g in groups], pa.binary()),
+                                          pa.array([_packed_size(g, length) for g in groups], pa.int64()),
                                           pa.array(map(len, groups), pa.int64())], names)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,9 +269,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     def compare(group: pa.Table) -> pa.Table:
         known = group.filter(pc.is_null(group["n"])).select(["doc", "row", "bytes"]).rename_columns(["doc", "row", "spans"])
         packed = group.filter(pc.is_valid(group["n"]))
-        pieces = np.concatenate([np.zeros(0, _piece_type(length))] + [
-            _unpack(b.as_buffer(), n.as_py(), length) for b, n in zip(packed["bytes"], packed["n"])])
-        pieces = _with_rivals(pieces, length)
+        pieces = _with_rivals([(b.as_buffer(), n.as_py(), size.as_py())
+                               for b, n, size in zip(packed["bytes"], packed["n"], packed["size"])], length)
         found = np.pad(repeated_strings(pieces, length), ((0, 0), (1, 1))) if len(pieces) else np.zeros((0, 2), bool)
         piece, first = np.nonzero(found[:, 1:] & ~found[:, :-1])
         _, end = np.nonzero(found[:, :-1] & ~found[:, 1:])
@@ -240,7 +278,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
         spans = _packed_spans(own, own["at"] + first, own["at"] + end - 1 + length)
         return pa.concat_tables([known, pa.Table.from_batches([spans])])
 
-    pieces = source.select("doc", "row", "text").mapInArrow(cut, "collection bigint, doc bigint, row bigint, bytes binary, n bigint")
+    pieces = source.select("doc", "row", "text").mapInArrow(cut, "collection bigint, doc bigint, row bigint, bytes binary, size bigint, n bigint")
     found = pieces.groupBy("collection").applyInArrow(compare, "doc bigint, row bigint, spans binary") \
         .groupBy("doc", "row").agg(F.collect_list("spans").alias("spans"))
 
@@ -261,15 +299,3 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     return source.join(found, ["doc", "row"], "left").select("id", "text", "spans").mapInArrow(
         remove, f"id {id_type}, n_bytes bigint, spans array<struct<first: bigint, end: bigint>>, kept binary") \
         .withColumnRenamed("id", id_col)
-
-
-def _with_rivals(pieces: np.ndarray, length: int) -> np.ndarray:
-    """The pieces whose anchor also lies in another document."""
-    anchor = _anchor_hash(pieces, length)
-    order = np.argsort(anchor, kind="stable")
-    heads = np.flatnonzero(np.append(True, anchor[order[1:]] != anchor[order[:-1]])[:len(order)])
-    if not len(heads):
-        return pieces
-    docs = pieces["doc"][order]
-    several = np.minimum.reduceat(docs, heads) != np.maximum.reduceat(docs, heads)
-    return pieces[order[np.repeat(several, np.diff(np.append(heads, len(order))))]]
