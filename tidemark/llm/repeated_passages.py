@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.tasks import shards
 
 ANCHOR = 12
-# Text per collection of pieces.
+# Text per collection of pieces. Small inputs have as many collections as keep a cluster's cores busy.
 COLLECTION_BYTES = 32 << 20
+_COLLECTIONS = 32
 _STRETCH = 1 << 20
 # Pieces that a task hands on at once.
 _PIECES = 3 << 17
@@ -124,14 +125,14 @@ def _unpack(packed: pa.Buffer, n: int, size: int, length: int) -> np.ndarray:
 
 def _later_copies(pieces: np.ndarray) -> np.ndarray:
     """True for pieces that equal one of a document with a smaller id. All their strings are repeated."""
-    content = np.column_stack([pieces["text"], pieces["first"], pieces["last"]])
-    content = np.pad(content, ((0, 0), (0, -content.shape[1] % 8))).view("<u8")
-    hashes = np.zeros(len(pieces), np.uint64)
-    for word in content.T:
-        hashes = _hash(hashes, word)
+    place = pieces["first"].astype(np.uint64) << np.uint64(8) | pieces["last"]
+    hashes = _hash(_hash_columns(pieces, 0, pieces["text"].shape[1]), place)
     order = np.lexsort((pieces["doc"], hashes))
     opens = np.ones(len(order), bool)
-    opens[1:] = (content[order[1:]] != content[order[:-1]]).any(axis=1)
+    opens[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    alike = np.flatnonzero(~opens)
+    here, before = order[alike], order[alike - 1]
+    opens[alike] = (place[here] != place[before]) | (pieces["text"][here] != pieces["text"][before]).any(axis=1)
     heads = np.flatnonzero(opens)
     earliest = np.repeat(pieces["doc"][order[heads]], np.diff(np.append(heads, len(order))))
     later = np.zeros(len(pieces), bool)
@@ -230,7 +231,7 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")).select(
         "id", "text", F.coalesce(F.col("id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("row"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0]
-    collections = max(1, (size or 0) // COLLECTION_BYTES)
+    collections = max(_COLLECTIONS, (size or 0) // COLLECTION_BYTES)
 
     def hand_on(pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
         names = ["collection", "doc", "row", "bytes", "size", "n"]
@@ -261,8 +262,8 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
                 held.append(pieces)
                 n += len(pieces)
                 if n >= _PIECES:
-                    yield from hand_on(np.concatenate(held))
-                    held, n = [], 0
+                    pieces, held, n = np.concatenate(held), [], 0
+                    yield from hand_on(pieces)
         if held:
             yield from hand_on(np.concatenate(held))
 
@@ -282,20 +283,32 @@ def cut_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_
     found = pieces.groupBy("collection").applyInArrow(compare, "doc bigint, row bigint, spans binary") \
         .groupBy("doc", "row").agg(F.collect_list("spans").alias("spans"))
 
+    def squeeze(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 3)
+        for batch in shards(batches, "text"):
+            texts = [codec.compress(t.as_buffer(), asbytes=True) for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("doc"), batch.column("row"), pa.array(texts, pa.binary()),
+                                              pc.binary_length(batch.column("text")).cast(pa.int64())],
+                                             ["id", "doc", "row", "text", "n_bytes"])
+
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, all_spans, kept = batch.column("text").to_pylist(), [], []
-            for text, packed in zip(texts, batch.column("spans").to_pylist()):
+        codec = pa.Codec("zstd")
+        for batch in shards(batches, "text"):
+            all_spans, kept = [], []
+            for text, size, packed in zip(batch.column("text"), batch.column("n_bytes"), batch.column("spans").to_pylist()):
+                text = codec.decompress(text.as_buffer(), size.as_py(), asbytes=True)
                 spans = _join_spans(packed or []).tolist()
                 edges = [0, *(edge for span in spans for edge in span), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 all_spans.append([{"first": a, "end": b} for a, b in spans])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pc.binary_length(batch.column("text")).cast(pa.int64()),
+                [batch.column("id"), batch.column("n_bytes"),
                  pa.array(all_spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                 ["id", "n_bytes", "spans", "kept"])
 
     id_type = source.schema["id"].dataType.simpleString()
-    return source.join(found, ["doc", "row"], "left").select("id", "text", "spans").mapInArrow(
+    # Texts are compressed before they are shuffled.
+    texts = source.mapInArrow(squeeze, f"id {id_type}, doc bigint, row bigint, text binary, n_bytes bigint")
+    return texts.join(found, ["doc", "row"], "left").select("id", "text", "n_bytes", "spans").mapInArrow(
         remove, f"id {id_type}, n_bytes bigint, spans array<struct<first: bigint, end: bigint>>, kept binary") \
         .withColumnRenamed("id", id_col)
