@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
-import inspect
 import math
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidemark.operators import rolling as batch_rolling
 from tidemark.operators.ingest import SENSOR_LINE, parse_lines
-from tidemark.operators.windows import session_aggregate
 from tidemark.plans import streams
+from tidemark.plans.cars import session_arrival_sum
+from tidemark.plans.sensors import sliding_arrival_avg
 from tidemark.sources.tables import FEED_SCHEMAS
-from tidemark.streaming import batches, event_time
-from tidemark.streaming.runner import END_OF_INPUT, BoundedReplay
+from tidemark.streaming import arrivals, batches, event_time
 from tidemark.streaming.sources import read_landing
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
@@ -80,10 +80,10 @@ def _land(folder, name, rows, files):
 
 
 def _hide(paths):
-    """Move files aside so a first run sees only part of the feed."""
+    """Give files names that Spark passes over, so a first run sees only part of the feed."""
     hidden = []
     for p in paths:
-        target = p.with_suffix(".later")
+        target = p.with_name(f"_{p.name}")
         p.rename(target)
         hidden.append((target, p))
     return hidden
@@ -113,17 +113,6 @@ def sensor_feed(tmp_path):
     return rows, tmp_path / "landing", paths
 
 
-def _restarted(spark, tmp_path, landing, paths, build, name):
-    replay = BoundedReplay(spark, "t", root=str(tmp_path / "job"))
-    stream = read_landing(spark, str(landing), FEED_SCHEMAS[name], max_files_per_trigger=1)
-    result = build(stream)
-    hidden = _hide(paths[2:])
-    replay.run(result)
-    _reveal(hidden)
-    replay.run(result)
-    return replay.result(result.schema)
-
-
 def test_sliding_all_stream_across_batches(spark, tmp_path):
     rows = _car_rows()
     landing = tmp_path / "cars"
@@ -142,31 +131,52 @@ def test_sliding_all_stream_across_batches(spark, tmp_path):
     assert _equal(_as_map(got, "seq", "ts", "car_id", "value_sum"), _as_map(exp, "seq", "ts", "car_id", "value_sum"))
 
 
-def test_session_stream_closes_at_end(spark, tmp_path):
-    rows = _car_rows()
-    landing = tmp_path / "cars"
-    paths = _land(landing, "car_readings", rows, 4)
-    replay = BoundedReplay(spark, "s", root=str(tmp_path / "job"))
-    stream = read_landing(spark, str(landing), FEED_SCHEMAS["car_readings"], max_files_per_trigger=1)
+def _step_back(rows, seed):
+    """The rows with some arrivals an hour or a few seconds earlier, in the same order of delivery."""
+    rng = random.Random(seed)
+    back = lambda: dt.timedelta(seconds=rng.choice([0, 0, 0, 2.5, 11, 3600]))
+    return [r | {"arrival_time": r["arrival_time"] - back()} for r in rows]
 
-    def build(src):
-        agg = src.withWatermark("arrival_time", "10 minutes").groupBy(
-            "car_id", F.session_window("arrival_time", "2 seconds").alias("s")).agg(
-            F.min_by("ts", "seq").alias("ts"), F.sum("value").alias("value_sum"))
-        return agg.select("car_id", F.col("s.start").alias("session_start"), "ts", "value_sum")
 
-    result = build(replay.with_end_marker(stream, {"arrival_time": END_OF_INPUT}))
-    hidden = _hide(paths[2:])
-    replay.run(result)
+@pytest.mark.parametrize("files", [1, 3, 7])
+def test_arrival_windows_lose_no_row(spark, tmp_path, files):
+    # Files arrive in three runs of one job; every run returns what the batch query finds in the files so far.
+    cars = _land(tmp_path / "in" / "car_readings.parquet", "car_readings", _step_back(_car_rows(200), files), files)
+    probes = _land(tmp_path / "in" / "sensor_readings.parquet", "sensor_readings", _step_back(_sensor_rows(), files), files)
+    cut = [math.ceil(files / 3), math.ceil(2 * files / 3)]
+    later = [_hide(cars[cut[0]:cut[1]] + probes[cut[0]:cut[1]]), _hide(cars[cut[1]:] + probes[cut[1]:])]
+    folder = str(tmp_path / "in")
+    for hidden in ([], *later):
+        _reveal(hidden)
+        for stream, batch in ((streams.stream_session_arrival_sum, session_arrival_sum),
+                              (streams.stream_sliding_arrival_avg, sliding_arrival_avg)):
+            found, expected = stream(spark, folder, job=str(tmp_path / stream.__name__)), batch(spark, folder)
+            columns = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in expected.dtypes]
+            assert found.columns == expected.columns and found.count() == expected.count() > 0
+            assert found.select(columns).exceptAll(expected.select(columns)).count() == 0
+
+
+def test_open_windows_can_be_left_out(spark, tmp_path):
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    rows = [{"seq": i, "arrival_time": at(t), "ts": i, "car_id": 7, "value": 1.0} for i, t in enumerate([0, 1, 3, 9, 9.5])]
+    _land(tmp_path / "car_readings.parquet", "car_readings", rows, 2)
+    job = str(tmp_path / "job")
+    assert [r.value_sum for r in streams.stream_session_arrival_sum(spark, str(tmp_path), job, close=False).collect()] == [3.0]
+    assert streams.stream_session_arrival_sum(spark, str(tmp_path), job).count() == 2
+
+
+def test_a_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
+    rows = _car_rows(30)
+    paths = _land(tmp_path / "car_readings.parquet", "car_readings", rows, 2)
+    hidden, job = _hide(paths[1:]), str(tmp_path / "job")
+    streams.stream_session_arrival_sum(spark, str(tmp_path), job)
     _reveal(hidden)
-    replay.run(result)
-    replay.close(result)
-    got = replay.result(result.schema)
-    df = spark.createDataFrame(rows, FEED_SCHEMAS["car_readings"])
-    exp = session_aggregate(df, ["car_id"], F.col("arrival_time"), "2 seconds", {"value_sum": ("sum", "value")})
-    key = F.concat_ws("#", F.col("car_id").cast("string"), F.col("session_start").cast("string")).alias("id")
-    assert _equal(_as_map(got.select(key, "ts", "value_sum"), "id", "ts", "value_sum"),
-                  _as_map(exp.select(key, "ts", "value_sum"), "id", "ts", "value_sum"))
+    with monkeypatch.context() as broken:  # the second batch fails after its windows are written
+        broken.setattr(arrivals, "save_state", lambda *_: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            streams.stream_session_arrival_sum(spark, str(tmp_path), job)
+    found = streams.stream_session_arrival_sum(spark, str(tmp_path), job)
+    assert found.exceptAll(session_arrival_sum(spark, str(tmp_path))).count() == 0
 
 
 def test_ingest_stream_exactly_once(spark, tmp_path):
@@ -373,37 +383,16 @@ def test_row_operators_run_on_streams(spark, tmp_path):
                            T.StructField("temperature", T.DoubleType())])
     good = udfs.map_rows(stream, parse_sensor_line, schema, ["line"], keep=["seq"]).good
     doubled = expand_converted(good, "temperature", 9, 12, 32, keep=["seq", "ts", "sensor_id"])
-    replay = BoundedReplay(spark, "rows", root=str(tmp_path / "job"))
-    replay.run(doubled)
-    got = sorted((r["seq"], r["copy"]) for r in replay.result(doubled.schema).collect())
+    out = str(tmp_path / "out")
+    doubled.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "job")) \
+        .trigger(availableNow=True).start().awaitTermination()
+    got = sorted((r["seq"], r["copy"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, 0), (0, 1), (2, 0), (2, 1)]
 
 
-def test_single_batch_close_equals_batch(spark, tmp_path):
-    rows = _car_rows(60, seed=13)
-    landing = tmp_path / "cars"
-    _land(landing, "car_readings", rows, 1)
-    replay = BoundedReplay(spark, "one", root=str(tmp_path / "job"))
-    stream = read_landing(spark, str(landing), FEED_SCHEMAS["car_readings"])
-    agg = replay.with_end_marker(stream, {"arrival_time": END_OF_INPUT}).withWatermark(
-        "arrival_time", "10 minutes").groupBy("car_id", F.session_window("arrival_time", "2 seconds").alias("s")).agg(
-        F.sum("value").alias("value_sum"))
-    result = agg.select("car_id", F.col("s.start").alias("session_start"), "value_sum")
-    replay.run_to_end(result)
-    got = replay.result(result.schema)
-    df = spark.createDataFrame(rows, FEED_SCHEMAS["car_readings"])
-    exp = session_aggregate(df, ["car_id"], F.col("arrival_time"), "2 seconds", {"value_sum": ("sum", "value")},
-                            carry=None)
-    key = F.concat_ws("#", F.col("car_id").cast("string"), F.col("session_start").cast("string")).alias("id")
-    assert _equal(_as_map(got.select(key, "value_sum"), "id", "value_sum"),
-                  _as_map(exp.select(key, "value_sum"), "id", "value_sum"))
-
-
 def test_streams_read_a_table_stored_as_a_folder_or_a_file(spark, sf001, tmp_path):
     cars = spark.read.parquet(f"{sf001}/car_readings.parquet").where("seq % 7 = 0")
     cars.repartition(2).write.parquet(str(tmp_path / "parts" / "car_readings.parquet"))
-    from tidemark.plans.cars import session_arrival_sum
-
     for folder in (str(tmp_path / "parts"), sf001):  # a folder of part files, and one file
         streamed = streams.stream_session_arrival_sum(spark, folder)
         batch = session_arrival_sum(spark, folder)
@@ -437,8 +426,7 @@ def test_every_stream_goes_on_where_it_stopped(spark, data_root, tmp_path, query
     middle = ordered[len(ordered) // 2]
     target = str(tmp_path / "in" / f"{table}.parquet")
     whole.where(F.col(order) <= middle).coalesce(1).write.parquet(target)
-    more = {"close": False} if "close" in inspect.signature(query).parameters else {}
-    query(spark, str(tmp_path / "in"), job=str(tmp_path / "job"), **more)
+    query(spark, str(tmp_path / "in"), job=str(tmp_path / "job"))
     whole.where(F.col(order) > middle).coalesce(1).write.mode("append").parquet(target)
     resumed = query(spark, str(tmp_path / "in"), job=str(tmp_path / "job"))
     at_once = query(spark, f"{data_root}/sf0.001")

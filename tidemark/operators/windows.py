@@ -64,6 +64,50 @@ _PARTS = {
 }
 
 
+class Parts:
+    """Aggregates of a window in parts that can be merged, and the results they give."""
+
+    def __init__(self, aggs: dict[str, tuple[str, str | Column | None]], carry: str | None = "first", order: str = "seq",
+                 time_col: str = "ts"):
+        if carry not in ("first", "last", None):
+            raise ValueError("carry must be 'first', 'last' or None")
+        parts = [(f"_part_{name}{suffix}", make(column), merge) for name, (kind, column) in aggs.items()
+                 for suffix, make, merge in _PARTS[kind]]
+        if carry:
+            pick = F.min if carry == "first" else F.max
+            parts.append(("_carried", pick(F.struct(order, time_col)), pick))
+        self.names = [name for name, _, _ in parts]
+        self.made = [made.alias(name) for name, made, _ in parts]
+        self.merged = [merge(name).alias(name) for name, _, merge in parts]
+        self.results = [F.col(f"_carried.{time_col}").alias(time_col)] if carry else []
+        self.results += [F.try_divide(f"_part_{name}_sum", f"_part_{name}_n").alias(name) if kind == "avg"
+                         else F.col(f"_part_{name}").alias(name) for name, (kind, _) in aggs.items()]
+
+
+def session_pieces(df: DataFrame, keys: list[str], time: Column, gap: str, parts: Parts, cut_s: int) -> DataFrame:
+    """``keys, _cut, _start, _end`` and the parts of each session inside a stretch of ``cut_s`` seconds."""
+    cut = F.floor(F.unix_micros(time) / F.lit(cut_s * 1_000_000)).cast("long")
+    return df.groupBy(*keys, cut.alias("_cut"), F.session_window(time, gap).alias("_s")).agg(*parts.made).select(
+        *keys, "_cut", F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"), *parts.names)
+
+
+def join_pieces(pieces: DataFrame, group: list[str], parts: Parts) -> DataFrame:
+    """``group, _start, _end`` and the parts, with pieces that overlap or touch made one."""
+    earlier = Window.partitionBy(*group).orderBy("_start", "_end")
+    starts = F.coalesce(F.col("_start") > F.max("_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    return pieces.withColumn("_new", starts.cast("long")) \
+        .withColumn("_id", F.sum("_new").over(earlier.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy(*group, "_id").agg(F.min("_start").alias("_start"), F.max("_end").alias("_end"), *parts.merged).drop("_id")
+
+
+def join_stretches(pieces: DataFrame, keys: list[str], gap: str, parts: Parts, cut_s: int) -> DataFrame:
+    """Whole sessions from :func:`session_pieces`; only a stretch's first and last one can go on in another."""
+    opens, closes = (F.timestamp_seconds((F.col("_cut") + i) * cut_s) for i in (0, 1))
+    at_edge = (F.col("_start") < opens + F.expr(f"INTERVAL {gap}")) | (F.col("_end") >= closes)
+    whole = join_pieces(pieces.withColumn("_group", F.when(~at_edge, F.col("_cut"))), [*keys, "_group"], parts)
+    return whole.select(*keys, F.col("_start").alias("session_start"), F.col("_end").alias("session_end"), *parts.results)
+
+
 def session_aggregate(df: DataFrame, keys: list[str], time: Column, gap: str,
                       aggs: dict[str, tuple[str, str | Column | None]], carry: str | None = "first",
                       order: str = "seq", time_col: str = "ts", cut_s: int = 600) -> DataFrame:
@@ -76,28 +120,5 @@ def session_aggregate(df: DataFrame, keys: list[str], time: Column, gap: str,
     key is shared out over many tasks. Only the first and last session of a
     stretch can go on in another one; those few meet in one task per key.
     """
-    if carry not in ("first", "last", None):
-        raise ValueError("carry must be 'first', 'last' or None")
-    parts = [(f"_part_{name}{suffix}", make(column), merge) for name, (kind, column) in aggs.items()
-             for suffix, make, merge in _PARTS[kind]]
-    if carry:
-        pick = F.min if carry == "first" else F.max
-        parts.append(("_carried", pick(F.struct(order, time_col)), pick))
-    cut = F.floor(F.unix_micros(time) / F.lit(cut_s * 1_000_000)).cast("long")
-    pieces = df.groupBy(*keys, cut.alias("_cut"), F.session_window(time, gap).alias("_s")).agg(
-        *(made.alias(name) for name, made, _ in parts)).select(
-        *keys, "_cut", F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"), *(name for name, _, _ in parts))
-
-    opens, closes = (F.timestamp_seconds((F.col("_cut") + i) * cut_s) for i in (0, 1))
-    at_edge = (F.col("_start") < opens + F.expr(f"INTERVAL {gap}")) | (F.col("_end") >= closes)
-    pieces = pieces.withColumn("_group", F.when(~at_edge, F.col("_cut")))
-    earlier = Window.partitionBy(*keys, "_group").orderBy("_start")
-    starts = F.coalesce(F.col("_start") > F.max("_end").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
-    joined = pieces.withColumn("_new", starts.cast("long")).withColumn("_id", F.sum("_new").over(earlier)) \
-        .groupBy(*keys, "_group", "_id").agg(
-            F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
-            *(merge(name).alias(name) for name, _, merge in parts))
-    results = [F.try_divide(f"_part_{name}_sum", f"_part_{name}_n").alias(name) if kind == "avg" else F.col(f"_part_{name}").alias(name)
-               for name, (kind, _) in aggs.items()]
-    return joined.select(*keys, "session_start", "session_end",
-                         *([F.col(f"_carried.{time_col}").alias(time_col)] if carry else []), *results)
+    parts = Parts(aggs, carry, order, time_col)
+    return join_stretches(session_pieces(df, keys, time, gap, parts, cut_s), keys, gap, parts, cut_s)

@@ -5,13 +5,11 @@ outputs. With the same folder, a later call goes on where the last one stopped
 and reads only what has arrived since. Without it, a new folder under
 ``spark.checkpoint.dir`` is used.
 
-Windows and sessions on arrival time use Spark's watermark. ``delay`` is how far
-arrival may step back; later rows are left out, and their number is logged. They
-are closed by an end-of-input marker (see
-:class:`tidemark.streaming.runner.BoundedReplay`); pass ``close=False`` while
-more input is to come. All other queries carry their state from one micro-batch
-to the next as tables (:mod:`tidemark.streaming.carried`,
-:mod:`tidemark.streaming.event_time`), so a hot key is split across tasks.
+State is carried from one micro-batch to the next as tables
+(:mod:`tidemark.streaming.carried`, :mod:`tidemark.streaming.event_time`,
+:mod:`tidemark.streaming.arrivals`), so a hot key is split across tasks. Windows
+and sessions on arrival time count every row, however far arrival steps back. Those
+still open are returned as if the input ended there; ``close=False`` leaves them out.
 """
 
 from __future__ import annotations
@@ -21,27 +19,23 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import tokens
 from tidemark.operators.ingest import SCAN_LINE, SENSOR_LINE
+from tidemark.operators.rows import filter_at_least
 from tidemark.plans import purchases
 from tidemark.session import scratch_path
 from tidemark.streaming import batches, carried, event_time
-from tidemark.streaming.runner import END_OF_INPUT, BoundedReplay
+from tidemark.streaming.arrivals import Windows, update_windows, window_results
 from tidemark.streaming.sources import read_feed_stream, read_text_stream
 
-# How far arrival time may step back, unless the caller says otherwise.
-ARRIVAL_DELAY = "10 minutes"
+CAR_SESSIONS = Windows(["car_id"], {"value_sum": ("sum", "value")}, gap="2 seconds", carry="first")
+PURCHASE_SESSIONS = Windows(purchases.PURCHASE_KEY, {"quantity": ("rows", None)}, gap=purchases.SESSION_GAP)
+PROBE_MEANS = Windows(["sensor_id"], {"avg_temperature": ("avg", "temperature")}, size="3 seconds", slide="1 second", carry="last")
+WORD_COUNTS = Windows(["word"], {"count": ("rows", None)}, size="5 seconds")
 
 
-def _run_closed(spark: SparkSession, label: str, source: DataFrame, marker: dict, build, job: str | None,
-                close: bool) -> DataFrame:
-    # The feed table is read without a rate limit, so all that is new lands in one micro-batch
-    # and the end marker can go in beside it.
-    replay = BoundedReplay(spark, label, root=job)
-    result = build(replay.with_end_marker(source, marker))
-    if close:
-        replay.run_to_end(result)
-    else:
-        replay.run(result)
-    return replay.result(result.schema)
+def _run_windows(spark: SparkSession, label: str, rows: DataFrame, windows: Windows, job: str | None, close: bool) -> DataFrame:
+    job = job or scratch_path(spark, label)
+    update_windows(rows, job, windows).awaitTermination()
+    return window_results(spark, job, windows, still_open=close)
 
 
 def _run_carried(spark: SparkSession, label: str, folder: str, start, columns: list[str], job: str | None) -> DataFrame:
@@ -92,106 +86,56 @@ def stream_late_events_report(spark: SparkSession, folder: str, job: str | None
     return event_time.late_rows(spark, _event_windows(spark, folder, job))
 
 
-def stream_sliding_arrival_avg(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
-                               delay: str = ARRIVAL_DELAY) -> DataFrame:
+def stream_sliding_arrival_avg(spark: SparkSession, folder: str, job: str | None = None, close: bool = True) -> DataFrame:
     """On a stream: mean per probe over 3 s arrival windows sliding by 1 s."""
-    src = read_feed_stream(spark, folder, "sensor_readings")
-    marker = {"arrival_time": END_OF_INPUT}
-
-    def build(stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("arrival_time", delay)
-        agg = timed.groupBy("sensor_id", F.window("arrival_time", "3 seconds", "1 second").alias("w")).agg(
-            F.max_by("ts", "seq").alias("ts"), F.avg("temperature").alias("avg_temperature"))
-        return agg.select("sensor_id", F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "ts", "avg_temperature")
-
-    return _run_closed(spark, "stream-sliding-avg", src, marker, build, job, close)
-
-
-def stream_session_arrival_sum(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
-                               delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """On a stream: speed sum per car per arrival session, emitted when it closes."""
-    src = read_feed_stream(spark, folder, "car_readings")
-    marker = {"arrival_time": END_OF_INPUT}
-
-    def build(stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("arrival_time", delay)
-        agg = timed.groupBy("car_id", F.session_window("arrival_time", "2 seconds").alias("s")).agg(
-            F.min_by("ts", "seq").alias("ts"), F.sum("value").alias("value_sum"))
-        return agg.select("car_id", F.col("s.start").alias("session_start"),
-                          F.col("s.end").alias("session_end"), "ts", "value_sum")
-
-    return _run_closed(spark, "stream-car-sessions", src, marker, build, job, close)
+    rows = read_feed_stream(spark, folder, "sensor_readings")
+    return _run_windows(spark, "stream-sliding-avg", rows, PROBE_MEANS, job, close)
 
 
-def stream_purchase_bulk_alert(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
-                               delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """On a stream: purchase sessions of ten or more units, emitted when they close."""
-    src = read_feed_stream(spark, folder, "scans")
-    marker = {"arrival_time": END_OF_INPUT}
+def stream_session_arrival_sum(spark: SparkSession, folder: str, job: str | None = None, close: bool = True) -> DataFrame:
+    """On a stream: speed sum per car per arrival session."""
+    return _run_windows(spark, "stream-car-sessions", read_feed_stream(spark, folder, "car_readings"), CAR_SESSIONS, job, close)
 
-    def build(stream: DataFrame) -> DataFrame:
-        timed = stream.withWatermark("arrival_time", delay)
-        agg = timed.groupBy(*purchases.PURCHASE_KEY, F.session_window("arrival_time", "10 seconds").alias("s")) \
-            .agg(F.count(F.lit(1)).alias("quantity"))
-        return (agg.where(F.col("quantity") >= purchases.BULK_THRESHOLD)
-                .select(*purchases.PURCHASE_KEY, F.col("s.start").alias("session_start"),
-                        F.col("s.end").alias("session_end"), "quantity"))
 
-    return _run_closed(spark, "stream-bulk-alert", src, marker, build, job, close)
+def stream_purchase_bulk_alert(spark: SparkSession, folder: str, job: str | None = None, close: bool = True) -> DataFrame:
+    """On a stream: purchase sessions of ten or more units."""
+    sessions = _run_windows(spark, "stream-bulk-alert", read_feed_stream(spark, folder, "scans"), PURCHASE_SESSIONS, job, close)
+    return filter_at_least(sessions, "quantity", purchases.BULK_THRESHOLD)
 
 
-def word_counts_stream(lines: DataFrame, window: str = "5 seconds", delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Occurrences of each word per arrival window on a stream of ``arrival_time``, ``line`` rows."""
-    words = (lines.withWatermark("arrival_time", delay)
-             .select(F.window("arrival_time", window).alias("w"), F.explode(tokens("line")).alias("word")))
-    agg = words.groupBy("word", "w").agg(F.count(F.lit(1)).alias("count"))
-    return agg.select("word", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
+def _words(lines: DataFrame) -> DataFrame:
+    return lines.select("arrival_time", F.explode(tokens("line")).alias("word"))
 
 
-def streaming_word_count_job(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
-                             delay: str = ARRIVAL_DELAY) -> DataFrame:
+def streaming_word_count_job(spark: SparkSession, folder: str, job: str | None = None, close: bool = True) -> DataFrame:
     """On a stream: occurrences of each word per 5 s arrival window."""
-    src = read_feed_stream(spark, folder, "text_lines").select("arrival_time", "line")
-    marker = {"arrival_time": END_OF_INPUT, "line": ""}
-    return _run_closed(spark, "stream-word-count", src, marker, lambda lines: word_counts_stream(lines, delay=delay), job, close)
+    words = _words(read_feed_stream(spark, folder, "text_lines"))
+    return _run_windows(spark, "stream-word-count", words, WORD_COUNTS, job, close)
 
 
 def run_text_word_count(spark: SparkSession, landing: str, root: str, close: bool = False) -> DataFrame:
     """Word counts per 5 s of arrival over a folder of arriving text files.
 
     Each call processes the files that have arrived since the last one
-    (state and progress live under ``root``); ``close=True`` marks the end of
-    input and emits the windows still open. Returns the counts emitted so far.
+    (state and progress live under ``root``) and returns the windows that have
+    closed, with ``close=True`` also those still open.
     """
-    replay = BoundedReplay(spark, "text-word-count", root=root)
-    src = read_text_stream(spark, landing)
-    result = word_counts_stream(replay.with_end_marker(src, {"arrival_time": END_OF_INPUT, "line": ""}))
-    replay.run(result)
-    if close:
-        replay.close(result)
-    return replay.result(result.schema)
+    return _run_windows(spark, "text-word-count", _words(read_text_stream(spark, landing)), WORD_COUNTS, root, close)
 
 
 def start_text_word_count(spark: SparkSession, landing: str, root: str, every: str = "10 seconds"):
     """The word count over arriving text files as a continuous query; returns the running query."""
-    replay = BoundedReplay(spark, "text-word-count", root=root)
-    src = read_text_stream(spark, landing)
-    result = word_counts_stream(replay.with_end_marker(src, {"arrival_time": END_OF_INPUT, "line": ""}))
-    return replay.start(result, every)
+    return update_windows(_words(read_text_stream(spark, landing)), root, WORD_COUNTS, available_now=False, every=every)
 
 
-def stream_text_file_word_count(spark: SparkSession, folder: str, job: str | None = None, close: bool = True,
-                                delay: str = ARRIVAL_DELAY) -> DataFrame:
+def stream_text_file_word_count(spark: SparkSession, folder: str, job: str | None = None, close: bool = True) -> DataFrame:
     """On a stream of text files: occurrences of each word per 5 s of the files' modification times."""
     # A final line ending ends the last line and starts no other.
     whole = F.regexp_replace("content", r"\r?\n\z", "")
     lines = F.when(F.col("content") != "", F.split(whole, r"\r?\n"))
-    src = read_feed_stream(spark, folder, "text_files").select(
+    rows = read_feed_stream(spark, folder, "text_files").select(
         F.col("modified_time").alias("arrival_time"), F.explode(lines).alias("line"))
-    marker = {"arrival_time": END_OF_INPUT, "line": ""}
-    return _run_closed(spark, "stream-file-words", src, marker, lambda lines: word_counts_stream(lines, delay=delay),
-                       job, close)
+    return _run_windows(spark, "stream-file-words", _words(rows), WORD_COUNTS, job, close)
 
 
 def stream_sensor_rolling_stats_job(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Structured Streaming forms of the feed operators.
 
 * :mod:`.sources` reads feeds and landing folders as streams.
-* :mod:`.runner` drives a stream over bounded input and closes open windows
-  at the end with an end-of-input marker.
-* :mod:`.state` holds event-time timers with ``applyInPandasWithState``.
 * :mod:`.batches` runs per-micro-batch logic with ``foreachBatch``:
   exactly-once ingestion and the unkeyed sliding count window.
+* :mod:`.carried` keeps running values per key.
+* :mod:`.event_time` keeps event-time windows and timers.
+* :mod:`.arrivals` keeps windows and sessions on arrival time.
 """

@@ -55,10 +55,10 @@ def saved_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | No
 
 
 def start_batches(rows: DataFrame, each: Callable[[DataFrame, int], None], checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Runs ``each(batch, batch_id)`` per micro-batch: over what is there now, or until stopped."""
+                  available_now: bool = True, every: str = "0 seconds") -> StreamingQuery:
+    """Runs ``each(batch, batch_id)`` per micro-batch: over what is there now, or ``every`` so often until stopped."""
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)).start()
 
 
 def ingest_stream(lines: DataFrame, fmt: LineFormat, typed_path: str, quarantine_path: str,
