@@ -21,8 +21,9 @@ from tidemark.functions.text import tokens
 from tidemark.operators.ingest import SCAN_LINE, SENSOR_LINE
 from tidemark.operators.rows import filter_at_least
 from tidemark.plans import purchases
+from tidemark.plans import udfs as user_code
 from tidemark.session import scratch_path
-from tidemark.streaming import batches, carried, event_time
+from tidemark.streaming import batches, carried, event_time, user_functions
 from tidemark.streaming.arrivals import Windows, update_windows, window_results
 from tidemark.streaming.sources import read_feed_stream, read_text_stream
 
@@ -182,3 +183,29 @@ def stream_count_window_sliding_all(spark: SparkSession, folder: str, job: str |
     src = read_feed_stream(spark, folder, "car_readings")
     batches.sliding_all_stream(src, "value", out, saved, f"{job}/checkpoint").awaitTermination()
     return spark.read.parquet(out).select("seq", "ts", "car_id", "value_sum")
+
+
+def stream_udaf_reduce(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream: each probe's smoothed temperature after every reading, by a user reducer that needs arrival order."""
+    job = job or scratch_path(spark, "stream-fold")
+    user_functions.fold_stream(read_feed_stream(spark, folder, "sensor_readings"), job, "sensor_id", user_code.smooth_reading,
+                               ["ts", "sensor_id", "temperature"]).awaitTermination()
+    return spark.read.parquet(f"{job}/folded").select("seq", "sensor_id", "ts", F.col("temperature").alias("smoothed"))
+
+
+def stream_udaf_aggregate(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream: mean per probe per 3 s event-time window, by a user aggregate."""
+    job = job or scratch_path(spark, "stream-aggregate")
+    mean = user_code.MeanAggregate()
+    user_functions.aggregate_stream(read_feed_stream(spark, folder, "sensor_readings"), job, "sensor_id", "temperature", mean,
+                                    user_code.READING_MEAN).awaitTermination()
+    return user_functions.aggregate_results(spark, job, "sensor_id", mean, user_code.READING_MEAN)
+
+
+def stream_udf_window_apply(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream: units per purchase session, counted by a user function that gets each whole session when it closes."""
+    job = job or scratch_path(spark, "stream-sessions")
+    counter = user_functions.SessionFunction(purchases.PURCHASE_KEY, "arrival_time", 10.0, user_code.count_units, ["arrival_time"],
+                                             user_code.PURCHASE_SESSION)
+    counter.start(read_feed_stream(spark, folder, "scans"), job).awaitTermination()
+    return counter.results(spark, job)

@@ -27,3 +27,19 @@ UDAF_AGGREGATE_ORDERED_SQL = (
 
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())
+
+UDAF_LONGEST_RISE_SQL = """
+WITH marked AS (
+    SELECT sensor_id, seq, temperature,
+           coalesce(temperature <= lag(temperature) OVER (PARTITION BY sensor_id ORDER BY seq), true) AS breaks
+    FROM sensor_readings WHERE temperature IS NOT NULL AND NOT isnan(temperature)
+), numbered AS (
+    SELECT *, sum(breaks::INT) OVER (PARTITION BY sensor_id ORDER BY seq) AS run FROM marked
+), runs AS (
+    SELECT sensor_id, count(*) AS readings, min(seq) AS first_seq, max(seq) AS last_seq,
+           max(temperature) - min(temperature) AS change
+    FROM numbered GROUP BY sensor_id, run
+)
+SELECT sensor_id, readings, first_seq, last_seq, change FROM runs
+QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY readings DESC, first_seq) = 1
+"""

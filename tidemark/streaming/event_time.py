@@ -24,13 +24,14 @@ from tidemark.operators.scan import DEFAULT_BLOCK_ROWS, running
 from tidemark.streaming.batches import batch_folder, last_batch, save_state, saved_state, start_batches
 
 
-def _clock(spark: SparkSession, job: str, batch_id: int) -> int | None:
+def stream_clock(spark: SparkSession, job: str, batch_id: int) -> int | None:
     """The largest event time before micro-batch ``batch_id``."""
     saved = saved_state(spark, f"{job}/clock", batch_id)
     return None if saved is None else saved.first()["now"]
 
 
-def _move_clock(batch: DataFrame, job: str, batch_id: int, before: int | None) -> int | None:
+def move_clock(batch: DataFrame, job: str, batch_id: int, before: int | None) -> int | None:
+    """The largest event time up to and with micro-batch ``batch_id``, kept for the next one."""
     times = [t for t in (before, latest_time(batch, "ts")) if t is not None]
     now = max(times, default=None)
     save_state(batch.sparkSession.createDataFrame([(now,)], "now bigint"), f"{job}/clock", batch_id)
@@ -47,13 +48,13 @@ def window_minimums(rows: DataFrame, job: str, key: str = "sensor_id", value: st
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _clock(spark, job, batch_id)
+        before = stream_clock(spark, job, batch_id)
         flagged = flag_late(batch.select("seq", key, "ts", value), size_s, block_rows=block_rows, since=before).persist()
         flagged.where("late").select(
             "seq", key, "ts", value, F.timestamp_seconds("window_start_s").alias("window_start"),
             (F.col("prior_max_ts") - F.col("ts")).alias("behind_s")) \
             .write.mode("overwrite").parquet(batch_folder(f"{job}/late", batch_id))
-        now = _move_clock(flagged, job, batch_id, before)
+        now = move_clock(flagged, job, batch_id, before)
 
         windows = flagged.where(~F.col("late")).select(
             key, "window_start_s", F.struct("seq", "ts").alias("first"), F.col(value).alias("least"))
@@ -110,9 +111,9 @@ def timer_means(rows: DataFrame, job: str, key: str = "sensor_id", value: str =
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = _clock(spark, job, batch_id)
+        before = stream_clock(spark, job, batch_id)
         batch = batch.select("seq", key, "ts", value).persist()
-        _move_clock(batch, job, batch_id, before)
+        move_clock(batch, job, batch_id, before)
 
         timers = batch.select(key, "ts", F.col("seq").alias("set_seq"))
         held = saved_state(spark, f"{job}/timers", batch_id)
