@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 
 from tidemark.plans import jobs
 from tidemark.sinks.files import csv_lines, fan_out, write_csv_lines, write_text
-from tidemark.sources.text import read_lines
+from tidemark.sources.text import read_lines, read_numbered_lines
 
 
 def _lines(path):
@@ -180,3 +180,63 @@ def test_command_line_lists_jobs(capsys):
 
     main(["list"])
     assert "sensor_rolling_sum_job" in capsys.readouterr().out
+
+
+def test_a_release_is_seen_whole_or_not_at_all(spark, odd, tmp_path):
+    from tidemark.plans.ingest import publish_feeds
+    from tidemark.sinks.release import current_release, publish
+
+    target = str(tmp_path / "feeds")
+    sizes = sorted(map(tuple, publish_feeds(spark, odd, target).collect()))
+    first = current_release(spark, target)
+
+    def fail_midway(path):
+        spark.range(3).write.parquet(f"{path}/sensor_lines")
+        raise OSError("disk full")
+
+    with pytest.raises(OSError):
+        publish(spark, target, fail_midway)
+    assert current_release(spark, target) == first
+    assert sorted(map(tuple, publish_feeds(spark, odd, target).collect())) == sizes
+    assert current_release(spark, target) != first
+
+
+@pytest.mark.parametrize("split", ["128m", "7b"])
+def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split):
+    files = {"a.txt": b"one\r\ntwo\n\n  \nca\rf\xc3\xa9\r", "b.txt": b"", "c.txt": b"\r\n\r\nlast\r\n", "d.txt": b"x" * 40 + b"\ny"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [("a.txt", 1, "one"), ("a.txt", 2, "two"), ("a.txt", 3, ""), ("a.txt", 4, "  "), ("a.txt", 5, "ca\rf\xe9\r"),
+                ("c.txt", 1, ""), ("c.txt", 2, ""), ("c.txt", 3, "last"), ("d.txt", 1, "x" * 40), ("d.txt", 2, "y")]
+    sizes = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": "1b"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        found = read_numbered_lines(spark, str(tmp_path)).orderBy("seq").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [(r.file.rsplit("/", 1)[1], r.line_no, r.line) for r in found] == expected
+    assert [r.seq for r in found] == list(range(1, 11))
+
+
+def test_lines_that_a_user_parser_rejects_are_kept(spark, odd, tmp_path):
+    from tidemark.plans.ingest import parse_feed
+    from tidemark.plans.udfs import run_udf_map
+
+    expected = parse_feed(spark, odd, "sensor_lines")
+    run_udf_map(spark, odd, str(tmp_path / "parsed"))
+    written = spark.read.parquet(str(tmp_path / "parsed"))
+    assert written.where("good = 'true'").count() == expected.good.count() > 0
+    bad = {(r.seq, r.line) for r in written.where("good = 'false'").collect()}
+    assert bad == {(r.seq, r.line) for r in expected.bad.collect()} and bad
+
+
+def test_closed_windows_scan_the_feed_once(spark, odd, monkeypatch):
+    from tidemark.plans import sensors
+
+    reads, read = [], sensors.readings
+    monkeypatch.setattr(sensors, "readings", lambda *args: reads.append(args) or read(*args))
+    plan = sensors.closed_windows_only(spark, odd)._jdf.queryExecution().toString()
+    assert len(reads) == 1 and "sensor_readings" not in plan

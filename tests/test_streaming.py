@@ -415,6 +415,11 @@ STREAMS = [
     (streams.stream_ingest_sensor_lines, "sensor_lines"),
     (streams.stream_sensor_rolling_stats_job, "sensor_lines"),
     (streams.stream_tenth_unit_alert_job, "scan_lines"),
+    (streams.stream_udaf_reduce, "sensor_readings"),
+    (streams.stream_udaf_aggregate, "sensor_readings"),
+    (streams.stream_udf_window_apply, "scans"),
+    (streams.stream_fleet_state_job, "car_lines"),
+    (streams.stream_silent_car_alert_job, "car_lines"),
 ]
 
 

@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     words.add_argument("--landing", required=True, help="folder that text files arrive in")
     words.add_argument("--root", required=True, help="shared folder for checkpoint, state and output")
     words.add_argument("--every", help="run continuously with this trigger interval, e.g. '10 seconds'")
-    words.add_argument("--close", action="store_true", help="input has ended: emit the windows still open")
+    words.add_argument("--close", action="store_true", help="input has ended: print the windows still open, too")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -68,10 +68,9 @@ def main(argv: list[str] | None = None) -> None:
         if args.every:
             start_text_word_count(spark, args.landing, args.root, args.every).awaitTermination()
         else:
-            run_text_word_count(spark, args.landing, args.root, close=args.close)
+            run_text_word_count(spark, args.landing, args.root, close=args.close).show(truncate=False)
     elif args.command == "ingest":
-        ingest.run_ingest(spark, args.tables, args.feed, f"{args.out}/{args.feed}-typed",
-                          f"{args.out}/{args.feed}-quarantine")
+        ingest.run_ingest(spark, args.tables, args.feed, f"{args.out}/{args.feed}")
     else:
         jobs.run_rolling_stats_export(spark, args.tables, {"sum": args.sum, "min": args.min, "max": args.max})
 

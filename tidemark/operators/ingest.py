@@ -75,14 +75,12 @@ def first_bad_field(line: Column, fmt: LineFormat) -> Column:
                         for i, (_, kind) in enumerate(fmt)))
 
 
-def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line",
-                keep: tuple[str, ...] = ("seq", "arrival_time")) -> ParsedLines:
-    """Split ``lines`` into typed good rows and quarantined bad lines.
+def check_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line",
+                keep: tuple[str, ...] = ("seq", "arrival_time")) -> DataFrame:
+    """The ``keep`` columns, the typed fields, the original line, and ``good``, which is false for a bad line.
 
-    ``good`` holds the ``keep`` columns followed by the typed fields; ``bad``
-    holds the ``keep`` columns and the original line. The split fields and
-    trimmed decimals are computed once per line, and the checks and typed
-    values read them from there.
+    The split fields and trimmed decimals are computed once per line, and the
+    checks and typed values read them from there.
     """
     keep_cols = [c for c in keep if c in lines.columns]
     # Each derived value comes out of a one-row Generate, which filters cannot be pushed
@@ -105,6 +103,32 @@ def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line",
         ok = ok & _field_check(field(i), kind, trimmed(i, kind))
     flagged = staged.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     typed = [_field_value(field(i), kind, trimmed(i, kind)).alias(name) for i, (name, kind) in enumerate(fmt)]
-    good = flagged.where(F.col("_ok")).select(*keep_cols, *typed)
-    bad = flagged.where(~F.col("_ok")).select(*keep_cols, F.col(line_col))
-    return ParsedLines(good, bad)
+    return flagged.select(*keep_cols, *typed, F.col(line_col), F.col("_ok").alias("good"))
+
+
+def split_checked(checked: DataFrame, fmt: LineFormat, line_col: str = "line") -> ParsedLines:
+    """The good and the bad rows of :func:`check_lines`, each with its own columns."""
+    fields = [name for name, _ in fmt]
+    keep_cols = [c for c in checked.columns if c not in (*fields, line_col, "good")]
+    return ParsedLines(checked.where("good").select(*keep_cols, *fields), checked.where("NOT good").select(*keep_cols, line_col))
+
+
+def parse_lines(lines: DataFrame, fmt: LineFormat, line_col: str = "line",
+                keep: tuple[str, ...] = ("seq", "arrival_time")) -> ParsedLines:
+    """Split ``lines`` into typed good rows and quarantined bad lines.
+
+    ``good`` holds the ``keep`` columns followed by the typed fields; ``bad``
+    holds the ``keep`` columns and the original line.
+    """
+    return split_checked(check_lines(lines, fmt, line_col, keep), fmt, line_col)
+
+
+def ingest_lines(lines: DataFrame, fmt: LineFormat, path: str, mode: str = "errorifexists") -> ParsedLines:
+    """Parse the lines once, write them as one table with the folders ``good=true`` and ``good=false``, and read it back.
+
+    The text is only kept for bad lines.
+    """
+    checked = check_lines(lines, fmt)
+    checked = checked.withColumn("line", F.when(~F.col("good"), F.col("line")))
+    checked.write.mode(mode).partitionBy("good").parquet(path)
+    return split_checked(lines.sparkSession.read.schema(checked.schema).parquet(path), fmt)

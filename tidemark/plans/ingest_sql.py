@@ -67,5 +67,11 @@ INGEST_SENSOR_LINES_SQL = good_rows("sensor_lines") + "SELECT * FROM good"
 INGEST_CAR_LINES_SQL = good_rows("car_lines") + "SELECT * FROM good"
 INGEST_SCAN_LINES_SQL = good_rows("scan_lines") + "SELECT * FROM good"
 
+FEED_RELEASE_JOB_SQL = " UNION ALL ".join(
+    f"SELECT '{feed}' AS feed, part, count(seq) AS rows, min(seq) AS first_seq, max(seq) AS last_seq "
+    f"FROM (VALUES ('good'), ('bad')) k(part) LEFT JOIN ({good_rows(feed)} SELECT l.seq, "
+    f"CASE WHEN g.seq IS NULL THEN 'bad' ELSE 'good' END AS part FROM {feed} l LEFT JOIN good g ON l.seq = g.seq) USING (part) GROUP BY part"
+    for feed in _FORMATS)
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

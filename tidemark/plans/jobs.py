@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import clocks, rolling as roll, rows
 from tidemark.operators.timers import timer_average
 from tidemark.plans import cars, purchases, sensors
-from tidemark.operators.ingest import first_bad_field, parse_lines
+from tidemark.operators.ingest import SCAN_LINE, first_bad_field, ingest_lines, parse_lines
 from tidemark.plans.ingest import FORMATS, parse_feed
 from tidemark.sinks.files import fan_out, materialize, refuse_existing, write_text
 from tidemark.session import scratch_path
@@ -187,13 +187,10 @@ def run_job_on_lines(spark: SparkSession, name: str, lines: DataFrame, out_dir:
     targets = {suffix: (out.columns, base + ("" if suffix == "out" else suffix), out.mode)
                for suffix, out in job.outputs.items()}
     refuse_existing(spark, [path for _, path, mode in targets.values() if mode == "errorifexists"])
-    parsed = parse_lines(lines, FORMATS[job.feed])
-    parsed.bad.write.mode("overwrite").parquet(base + "-quarantine")
+    typed, bad = ingest_lines(lines, FORMATS[job.feed], scratch_path(spark, f"{name}-lines"))
+    bad.write.mode("overwrite").parquet(base + "-quarantine")
     if job.tap:
-        parsed.good.write.mode("overwrite").parquet(base + "-parsed")
-        typed = spark.read.parquet(base + "-parsed")
-    else:
-        typed = materialize(parsed.good, f"{name}-typed")
+        typed.write.mode("overwrite").parquet(base + "-parsed")
     if job.event_time:
         typed = _set_aside_impossible_times(typed, base)
     return fan_out(job.build(typed, lines), targets, label=name)
@@ -310,3 +307,27 @@ def run_restatement(spark: SparkSession, folder: str, out_dir: str) -> DataFrame
 def late_reading_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
     """The 3 s windows whose published mean changes through late readings, before and after."""
     return run_restatement(spark, folder, scratch_path(spark, "restatement"))
+
+
+def run_basket_pairs(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Quarantine the bad scans and count, for every two products, the purchases that hold both.
+
+    ``lift`` is how many times more often that happens than if products were bought independently.
+    """
+    typed, bad = ingest_lines(read_feed(spark, folder, "scan_lines"), SCAN_LINE, f"{out_dir}/scans")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    purchase = ["ts_ms", "customer_id"]
+    items = materialize(typed.select(*purchase, "product_id").distinct(), "basket-items")
+    products = materialize(items.groupBy("product_id").agg(F.count("*").alias("purchases")), "product-purchases")
+    of = lambda side: products.select(F.col("product_id").alias(f"product_{side}"), F.col("purchases").alias(f"purchases_{side}"))
+    pairs = items.withColumnRenamed("product_id", "product_a").join(items.withColumnRenamed("product_id", "product_b"), purchase) \
+        .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("purchases_both"))
+    total = items.select(purchase).distinct().count()
+    lift = F.col("purchases_both") * F.lit(float(total)) / (F.col("purchases_a").cast("double") * F.col("purchases_b"))
+    return pairs.join(of("a"), "product_a").join(of("b"), "product_b").select(
+        "product_a", "product_b", "purchases_both", "purchases_a", "purchases_b", lift.alias("lift"))
+
+
+def basket_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every two products bought together, how often, and how far that is from chance."""
+    return run_basket_pairs(spark, folder, scratch_path(spark, "basket-pairs"))

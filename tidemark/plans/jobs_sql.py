@@ -104,5 +104,26 @@ STREAM_SENSOR_ROLLING_STATS_JOB_SQL = _S + (
     f"SELECT seq, sensor_id, ts, first_value(ts) OVER ({_RUN}) AS first_ts, sum(temperature) OVER ({_RUN}) AS running_sum, "
     f"min(temperature) OVER ({_RUN}) AS running_min, max(temperature) OVER ({_RUN}) AS running_max FROM good")
 
+BASKET_PAIRS_JOB_SQL = _P + (
+    ", i AS (SELECT DISTINCT ts_ms, customer_id, product_id FROM good), "
+    "n AS (SELECT product_id, count(*) AS purchases FROM i GROUP BY product_id), "
+    "b AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS purchases_both FROM i x JOIN i y "
+    "ON x.ts_ms = y.ts_ms AND x.customer_id = y.customer_id AND x.product_id < y.product_id GROUP BY ALL) "
+    "SELECT product_a, product_b, purchases_both, p.purchases AS purchases_a, q.purchases AS purchases_b, "
+    "purchases_both * (SELECT count(*) FROM (SELECT DISTINCT ts_ms, customer_id FROM i))::DOUBLE / "
+    "(p.purchases::DOUBLE * q.purchases) AS lift FROM b JOIN n p ON p.product_id = product_a JOIN n q ON q.product_id = product_b")
+
+STREAM_FLEET_STATE_JOB_SQL = _C + (
+    ", m AS (SELECT *, max(ts) OVER (PARTITION BY car_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m FROM good) "
+    "SELECT car_id, arg_max(seq, (ts, seq)) AS seq, max(ts) AS ts, arg_max(struct_pack(v := value), (ts, seq)).v AS value, "
+    "count(*) AS readings, count(*) FILTER (WHERE ts < m) AS late_readings FROM m GROUP BY car_id")
+
+STREAM_SILENT_CAR_ALERT_JOB_SQL = _C + (
+    ", c AS (SELECT seq, max(arrival_time) OVER (ORDER BY seq) AS clock FROM car_lines), "
+    "h AS (SELECT car_id, clock, lead(clock) OVER (PARTITION BY car_id ORDER BY seq) AS later FROM good JOIN c USING (seq)), "
+    "s AS (SELECT *, clock + INTERVAL 120 SECOND AS due FROM h), t AS (SELECT DISTINCT clock AS alerted FROM c) "
+    "SELECT car_id, clock AS silent_since, alerted AS alerted_at, later AS back_at FROM s ASOF JOIN t ON due < alerted "
+    "WHERE later IS NULL OR later > due")
+
 # Timestamps come out as naive UTC wall-clock values, the form Spark returns.
 naive_constants(globals())

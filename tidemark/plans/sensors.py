@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import clocks, rolling as roll, rows
@@ -10,6 +10,7 @@ from tidemark.operators.keys import count_by_key, site_of
 from tidemark.operators.scan import running
 from tidemark.operators.timers import timer_average
 from tidemark.operators.windows import window_aggregate
+from tidemark.sinks.files import materialize
 from tidemark.sources.tables import read_feed
 
 HOT_PROBE = "hq/cold-room-0/th-main"
@@ -192,9 +193,11 @@ def tumbling_arrival_min(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_windows_only(spark: SparkSession, folder: str) -> DataFrame:
-    """Arrival-time window minima of windows that closed before the last arrival."""
-    df = readings(spark, folder)
-    return clocks.closed_only(arrival_window_min(df), clocks.latest_time(df, "arrival_time"))
+    """Arrival-time window minima of windows that closed before the last arrival, which the same scan finds."""
+    last = Observation()
+    df = readings(spark, folder).observe(last, F.max(F.unix_micros("arrival_time")).alias("arrival"))
+    windows = materialize(arrival_window_min(df), "arrival-windows")
+    return windows.where(F.unix_micros("window_end") <= F.lit(last.get["arrival"]))
 
 
 def sliding_arrival_avg(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tidemark.operators.rows import filter_at_least
 from tidemark.plans import purchases
 from tidemark.plans import udfs as user_code
 from tidemark.session import scratch_path
-from tidemark.streaming import batches, carried, event_time, user_functions
+from tidemark.streaming import batches, carried, event_time, fleet, user_functions
 from tidemark.streaming.arrivals import Windows, update_windows, window_results
 from tidemark.streaming.sources import read_feed_stream, read_text_stream
 
@@ -209,3 +209,17 @@ def stream_udf_window_apply(spark: SparkSession, folder: str, job: str | None =
                                              user_code.PURCHASE_SESSION)
     counter.start(read_feed_stream(spark, folder, "scans"), job).awaitTermination()
     return counter.results(spark, job)
+
+
+def stream_fleet_state_job(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream of raw lines: each car's latest reading, with the number of its readings and of late ones."""
+    job = job or scratch_path(spark, "stream-fleet")
+    fleet.keep_fleet_state(read_feed_stream(spark, folder, "car_lines"), job).awaitTermination()
+    return fleet.fleet_state(spark, job)
+
+
+def stream_silent_car_alert_job(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """On a stream of raw lines: cars that sent nothing for more than 2 minutes, since when, and when they were back."""
+    job = job or scratch_path(spark, "stream-silent-cars")
+    fleet.watch_silent_cars(read_feed_stream(spark, folder, "car_lines"), job).awaitTermination()
+    return fleet.silent_cars(spark, job)

@@ -43,3 +43,15 @@ WITH marked AS (
 SELECT sensor_id, readings, first_seq, last_seq, change FROM runs
 QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY readings DESC, first_seq) = 1
 """
+
+UDTF_RESAMPLE_SECONDS_SQL = """
+WITH latest AS (
+    SELECT car_id, ts, arg_max(value, seq) AS value FROM car_readings
+    WHERE value IS NOT NULL AND value <> -1.0 GROUP BY car_id, ts
+), spans AS (
+    SELECT *, lead(ts) OVER (PARTITION BY car_id ORDER BY ts) AS later FROM latest
+)
+SELECT car_id, ts, value, false AS filled FROM latest
+UNION ALL
+SELECT car_id, unnest(range(ts + 1, later)) AS ts, value, true AS filled FROM spans WHERE later - ts <= 120
+"""
