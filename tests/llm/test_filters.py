@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 
 from tests.llm.conftest import ODD_DOCUMENTS
 from tidemark.llm import contamination
+from tidemark.llm import main_text as main_text_module
 from tidemark.llm.contamination import find_passages, merge_spans
 from tidemark.llm.fm_index import FMIndex
 from tidemark.llm.licence_texts import LICENCE_TEXTS
@@ -57,11 +59,6 @@ def test_benchmark_is_cut_in_tasks_and_searched_block_by_block(spark, documents,
     assert {len(r["items"]) for r in found.where("doc_id = 1").collect()} == {10}
 
 
-def test_short_items_are_counted(spark):
-    items = [("one two",), ("one-two, three é 4",), (" ... ",), ("",), (None,), ("é",), ("a b c d",)]
-    assert contamination.count_short_items(spark.createDataFrame(items, "text string"), 5) == 3
-
-
 def test_spans_merge():
     assert merge_spans([(5, 9), (0, 3), (3, 4), (6, 7)]) == [(0, 4), (5, 9)]
 
@@ -186,3 +183,36 @@ def test_long_texts_score_like_their_parts(spark, documents, size):
     short = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
     score = lambda t: score_quality(t, model).first().score
     assert abs(score(table) - score(short)) < 0.05
+
+
+# Made-up page text.
+SENTENCES = "A long sentence of running text, as articles have and menus have not. " * 4
+
+
+@pytest.mark.parametrize("page, expected", [
+    ("<article><p>{0}</p><![foo[b]]><p>after</p></article>", "{0}\nafter"),
+    ("<article><p>{0}</p><![ x]><p>after</p></article>", "{0}\nafter"),
+    ("<body><form><div><a href=x>menu</a></div><div><p>{0}</p><p>{0}</p></div><input><button>Go</button></form>", "{0}\n{0}"),
+    ("<body><form><label>Search</label><input><div><p>{0}</p><p>{0}</p></div>", "{0}\n{0}"),
+    ("<article><p>{0}</p><form><p>Send us your thoughts</p><input></form></article>", "{0}"),
+    ("<div><p>{0}</p><p>{0}</p></div><article><p>One</p></article><article><p>Two</p></article>", "{0}\n{0}"),
+    ("<div class='social-history article-body'><p>{0}</p></div>", "{0}"),
+    ("<div class='comment article'><p>{0}</p></div><div><p>{0}</p></div>", "{0}"),
+])
+def test_main_text_of_faulty_and_unmarked_pages(page, expected):
+    assert main_text(page.format(SENTENCES)) == expected.format(SENTENCES.strip())
+
+
+def test_density_picks_the_content_of_unmarked_pages(monkeypatch):
+    menu = "<div>" + "<p><a href=x>News</a></p>" * 9 + "</div>"
+    page = f"<body>{menu}<div><p>{SENTENCES}</p><p>{SENTENCES}</p></div>"
+    assert main_text(page) == "\n".join([SENTENCES.strip()] * 2)
+    monkeypatch.setattr(main_text_module, "smooth", lambda ratios: ratios * 0)
+    assert "News" in main_text(page)
+
+
+def test_open_elements_do_not_slow_the_parser():
+    started = time.process_time()
+    for end in ("</span>", "</p>", "</div>"):
+        main_text("<div>" * 20_000 + end * 20_000)
+    assert time.process_time() - started < 20

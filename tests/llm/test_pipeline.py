@@ -47,9 +47,9 @@ def test_near_copies_do_not_depend_on_how_files_are_split(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept) == list(range(12))
 
 
-def test_items_too_short_to_search_are_reported(spark, documents, tmp_path, caplog):
-    items = [(1, "same id"), (2, "another"), (3, "over the lazy dog near the old stone")]
+def test_short_items_only_drop_documents_that_are_one(spark, documents, tmp_path):
+    items = [(1, "same id"), (2, "No id, here"), (3, "over the lazy dog near the old stone")]
     spark.createDataFrame(items, "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    kept = corpus_pipeline.drop_leaks(spark, documents, str(tmp_path)).collect()
-    assert len(kept) == documents.count() - 3
-    assert "2 benchmark items of fewer than 5 words are not searched" in caplog.text
+    kept = [r.text for r in corpus_pipeline.drop_leaks(spark, documents, str(tmp_path)).collect()]
+    assert len(kept) == documents.count() - 4
+    assert "another text under the same id" in kept and "no id here" not in kept

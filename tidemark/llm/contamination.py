@@ -110,12 +110,6 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 _FOUND = "n_words bigint, spans array<struct<first:bigint,end:bigint>>, items array<string>"
 
 
-def count_short_items(benchmark: DataFrame, shortest_item: int, item_text_col: str = "text") -> int:
-    """How many items have words, but fewer than ``shortest_item``."""
-    n_words = F.size(F.filter(F.split(F.col(item_text_col), r"[\x00-\x7F&&[^A-Za-z0-9]]+"), lambda w: w != ""))
-    return benchmark.where((n_words > 0) & (n_words < shortest_item)).count()
-
-
 def _write_blocks(benchmark: DataFrame, id_col: str, text_col: str, size: int, shortest_item: int) -> list[str]:
     """Cuts the benchmark into blocks of windows in Spark tasks and returns the shared files that hold them."""
     items = benchmark.select(F.col(id_col).cast("string").alias("item"), F.col(text_col).cast("binary").alias("text"))

@@ -67,8 +67,9 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     single = marked.where("not repeated").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
     repeated = marked.where("repeated")
-    groups = repeated.groupBy("digest").agg(
-        F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("keep"), F.count("*").alias("group_size"))
+    # Written, so that the join below can split the rows of a text that is copied very often.
+    groups = materialize(repeated.groupBy("digest").agg(
+        F.min(F.struct(F.isnull("id").alias("no_id"), "id", "row")).alias("keep"), F.count("*").alias("group_size")), "copy-groups")
     grouped = repeated.join(groups, "digest").select(
         "id", F.col("keep.id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "digest")
     return single.union(grouped).withColumnsRenamed({"id": id_col, "digest": "text_sha256"})

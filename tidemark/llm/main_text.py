@@ -11,6 +11,7 @@ content (menus, adverts, forms, comments and so on).
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -24,8 +25,8 @@ from tidemark.llm.tasks import shards
 from tidemark.sources.tables import spread
 
 # Elements that never hold main text.
-_ASIDE = frozenset("head nav footer aside form script style noscript template button select textarea iframe object "
-                   "svg canvas audio video menu dialog".split())
+_ASIDE = frozenset("head nav footer aside script style noscript template button select textarea label legend datalist iframe "
+                   "object svg canvas audio video menu dialog".split())
 # Elements that part blocks of text.
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption "
                     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section "
@@ -46,6 +47,8 @@ _NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor spon
                    "consent gdpr notice banner popup modal overlay newsletter subscribe signup login nav navbar "
                    "navigation menu breadcrumb breadcrumbs pagination pager sidebar aside related recommended share "
                    "sharing social comment comments disqus reply replies respond footer widget toolbar".split())
+# Words that mark a wrapper of content, unless a word of the same name says otherwise.
+_WRAPPERS = frozenset("article post entry story content".split())
 # Words that turn such a name into a state of the element: with-sidebar, comments-open, no-ads.
 _STATES = frozenset("with without has have no not is open opened closed enabled disabled allowed".split())
 # First words of the names of articles that are reader comments. Other names say nothing about an article.
@@ -88,7 +91,8 @@ class _Page(HTMLParser):
         self.lines: list[_Line] = []
         self.open = [_Element("", 0, False, False, 0, False)]
         self.tag, self.parent, self.outer = [""], [0], [0]
-        self.named: set[int] = set()  # clutter by a word in the class or id
+        self.named: set[int] = set()  # clutter by a word in the class or id, and forms
+        self.held = Counter()  # open elements by tag
         self.pieces: list[tuple[int, str, bool]] = []
         self.tags = 0
         self.link = False
@@ -112,12 +116,22 @@ class _Page(HTMLParser):
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth].tag
             if name in ended or name == "p":
-                del self.open[depth:]
+                self._cut(depth)
                 if name != "p":
                     return
             elif name in _ASIDE or name in _BLOCKS and not (ended and name in _PASSED or tag == "tr" and name in ("td", "th")):
                 return
 
+    def _cut(self, depth: int) -> None:
+        self.held.subtract(element.tag for element in self.open[depth:])
+        del self.open[depth:]
+
+    def parse_html_declaration(self, i: int) -> int:
+        # Browsers take a marked section of any other kind for a comment.
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._end_implied(tag)
@@ -145,6 +159,7 @@ class _Page(HTMLParser):
         self.outer.append(outer)
         if named:
             self.named.add(number)
+        self.held[tag] += 1
         self.open.append(_Element(tag, number, aside or around.aside, named or around.named, outer,
                                   around.inline or (aside or named) and tag not in _BLOCKS and "-" not in tag))
 
@@ -154,10 +169,11 @@ class _Page(HTMLParser):
             self._end(tag)
 
     def _close(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
+        if self.held[tag] > 0:
+            depth = len(self.open) - 1
+            while self.open[depth].tag != tag:
+                depth -= 1
+            self._cut(depth)
 
     def _end(self, tag: str) -> None:
         if tag == "a":
@@ -176,14 +192,22 @@ class _Page(HTMLParser):
         """Elements left out for their names, with all that they hold.
 
         A named element is a wrapper and stays if it holds the main part, or an
-        article with more text than the page has outside named elements.
+        article with more text than the page has outside named elements. A form
+        stays if it holds more text than the rest of the page: it is wrapped around
+        the page, or was never closed.
         """
         named = set(self.named)
-        if named and any(self.outer):
-            own = [0] * len(self.tag)
-            for line in self.lines:
-                for number, text, _ in line.pieces:
-                    own[number] += len(text.strip())
+        if not named:
+            return named
+        own = [0] * len(self.tag)
+        for line in self.lines:
+            for number, text, outside_links in line.pieces:
+                own[number] += len(text.strip()) if outside_links else 0
+        forms = {number for number in named if self.tag[number] == "form"}
+        if forms:
+            held = self.sums(own, named - forms)
+            named -= {number for number in forms if 2 * held[number] > held[0]}
+        if any(self.outer):
             held = self.sums(own, named)
             for number, tag in enumerate(self.tag):
                 if tag == "main" or tag == "article" and held[number] > held[0]:
@@ -214,11 +238,16 @@ def _is_named(tag: str, given: dict[str, str | None]) -> bool:
     """Whether a class or the id of an element says that it is clutter."""
     if tag in ("html", "body", "main"):
         return False
+    if tag == "form":
+        return True
+    clutter = wrapper = remark = False
     for name in f"{given.get('class') or ''} {given.get('id') or ''}".split():
         found = [word.lower() for word in _NAME.findall(name)]
-        if not _NAMES.isdisjoint(found) and _STATES.isdisjoint(found) and (tag != "article" or found[0] in _REMARKS):
-            return True
-    return False
+        if _NAMES.isdisjoint(found):
+            wrapper |= not _WRAPPERS.isdisjoint(found[:1])
+        elif _STATES.isdisjoint(found) and (tag != "article" or found[0] in _REMARKS):
+            clutter, remark = True, remark or found[0] in _REMARKS
+    return clutter and (remark or not wrapper)
 
 
 def smooth(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -253,7 +282,8 @@ def main_text(html: str | None) -> str:
     """The blocks of a page's main text, joined by newlines; empty if there is none.
 
     Character references are decoded and white space inside a block becomes one
-    space. Where the page marks an article or its main part, only that counts.
+    space. Where the page marks an article or its main part, only that counts,
+    unless more running text lies outside. Faulty markup is read as browsers do.
     """
     page = _Page()
     page.feed(html or "")
@@ -274,6 +304,11 @@ def main_text(html: str | None) -> str:
     high = ratios >= min(ratios.std(), ratios.max())
     dense = [line[3] for above, line in zip(high.tolist(), lines) if above and line[0]]
     marked = {page.outer[n] for n in dense} - {0}
+    # Dense text outside the marked articles, if it is more, means that they are teasers or remarks.
+    weights = [(plain if page.outer[n] else -plain) for above, (text, plain, _, n) in zip(high.tolist(), lines) if above and text]
+    if any(page.outer) and sum(weights) < 0:
+        marked, dense = set(), [n for n in dense if not page.outer[n]]
+        lines = [line for line in lines if not page.outer[line[3]]]
     if marked:
         return "\n".join(text for text, _, _, n in lines if text and page.outer[n] in marked)
     content = page.inside({_content(page, lines, dense)})
