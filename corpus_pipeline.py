@@ -7,12 +7,10 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.contamination import count_short_items, find_passages
+from tidemark.llm.contamination import find_passages
 from tidemark.llm.mixing import take_mix
 from tidemark.llm.near_copies import find_near_copies
 from tidemark.llm.quality import score_quality
@@ -20,10 +18,8 @@ from tidemark.llm.queries import GOOD_ENOUGH, mix_plan, quality_model, token_ind
 from tidemark.sinks.files import materialize
 from tidemark.sources.tables import read_table
 
-_log = logging.getLogger(__name__)
-
-# Benchmark items with fewer words are everyday phrases and no sign of a leak.
-SHORTEST_ITEM = 5
+# Fewer words in a row are everyday phrases and no sign of a leak, unless they are all that a document has.
+EVERYDAY_WORDS = 5
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,13 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without passages of the benchmark. A warning gives the number of items too short to search."""
-    benchmark = read_table(spark, folder, "benchmark")
-    short = count_short_items(benchmark, SHORTEST_ITEM)
-    if short:
-        _log.warning("%d benchmark items of fewer than %d words are not searched", short, SHORTEST_ITEM)
-    found = find_passages(docs, benchmark, shortest_item=SHORTEST_ITEM)
-    return found.where(F.size("spans") == 0).select(docs.columns)
+    """Documents without passages of the benchmark, and that are not as a whole one of its shorter items."""
+    found = find_passages(docs, read_table(spark, folder, "benchmark"))
+    length = lambda span: span["end"] - span["first"]
+    leaks = F.exists("spans", lambda span: (length(span) >= EVERYDAY_WORDS) | (length(span) == F.col("n_words")))
+    return found.where(~leaks).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.rows import tokenize, word_counts
+from tidemark.sinks.files import materialize
 from tidemark.sources.tables import read_feed
 
 WORD_WINDOW = "5 seconds"
@@ -42,4 +43,6 @@ def text_line_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Each line that repeats an earlier one exactly, with the ``seq`` of the first."""
     lines = read_feed(spark, folder, "text_lines").select("seq", "line")
     repeated = lines.groupBy("line").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written, so that the join can split the rows of a very common line.
+    repeated = materialize(repeated, "repeated-lines")
     return lines.join(repeated, "line").where("seq > first_seq").select("seq", "first_seq", "line")
