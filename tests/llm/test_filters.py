@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 import time
 from pathlib import Path
 
@@ -145,15 +146,42 @@ def test_licences(spark):
         (1, "MIT", []), (2, "", []), (2, "", ["CC-BY-NC-4.0", "MIT"]), (3, "", []), (4, "", []), (5, "", [])]
 
 
-def test_full_texts_of_long_licences(spark):
+def wrappings(text):
+    """The text as it is, its paragraphs wrapped anew at several widths, and all of it as one line."""
+    paragraphs = [" ".join(p.split()) for p in text.split("\n\n")]
+    return [text, " ".join(text.split())] + ["\n\n".join(textwrap.fill(p, width) for p in paragraphs)
+                                            for width in (50, 60, 72, 100, 120)]
+
+
+def test_short_licences_in_any_wrapping(spark):
+    holders = ["", "Copyright (c) 2020 Some Body and others\n\n", "© 2019-2021 A. N. Other. All rights reserved.\n\n",
+               "The licence\n\nCopyright Some Company, Inc.\nCopyright (c) 2020 Some Body\n\n"]
+    rows = [(spdx, wrapped) for spdx, title, text in LICENCE_TEXTS for holder in holders
+            for wrapped in wrappings(holder.replace("The licence", title) + text)]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and [r for r in found if r.licence != r.doc_id] == []
+
+
+def test_full_texts_of_long_licences_in_any_wrapping(spark):
     folder = Path("/usr/share/common-licenses")
-    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
-             "CC0-1.0": "CC0-1.0"}
-    rows = [(name, (folder / name).read_text()) for name in files if (folder / name).exists()]
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0",
+             "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    rows = [(spdx, text) for name, spdx in files.items() if (folder / name).exists()
+            for text in wrappings((folder / name).read_text())]
     if not rows:
         pytest.skip("no licence texts on this system")
+    # A text that goes on after the licence, or lacks a part, is not that licence.
+    rows += [("", rows[0][1] + "\nAnd some other clause."), ("", rows[0][1][:5000])]
     found = scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
-    assert {r.doc_id: r.licence for r in found} == {name: files[name] for name, _ in rows}
+    assert len(found) == len(rows) and [r for r in found if (r.licence or "") != r.doc_id] == []
+
+
+def test_licences_of_an_empty_table_and_lines_stay_in_their_task(spark, documents):
+    assert scan_licences(documents.limit(0)).collect() == []
+    scanned = scan_licences(documents)
+    assert scanned.count() == documents.count()
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(digest" not in plan.split("BroadcastExchange")[0]
 
 
 def test_quality_on_held_out_clutter(spark, documents):

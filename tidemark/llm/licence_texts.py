@@ -57,29 +57,37 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License."""),
 ]
 
-# SPDX identifier and the digests of the canonical form of long licence texts: editions with another address or
-# appendix, with the usual line breaks and with one line per paragraph.
+# SPDX identifier and the digests of the canonical form of long licence texts: editions with another address, with and
+# without the appendix on how to apply them.
 LICENCE_DIGESTS = [
     ("Apache-2.0", ["237c66fb072fea7bd1521da952b386b67e3115180cd5a08a3159b1e59e6eafca",
-                    "4ce775adc5eb2174f29d3108af3a9370e9699c3247713e6641d0ff8f355e79ac",
-                    "82a482c7428d17f6931bf25a8b9a0db21e2e0462f1ad79add2c5b619638ebd9d",
-                    "ad487f4222d1dfb8a99d8a7dde283b408d93df794d074b3c92fe9efbe772be32",
-                    "b01c6072e43fba823a35a4ea5d337b0b77c3fe071e61946108e07e866a046148",
-                    "bc076abbbd0a733d8d1bccb29fc922703ada79172d50fb1903ceeb6a518ec502",
-                    "c0b7c558587110eed5f75a054ebab0de75e3b484ebc9b8f03ca0e0aea08c51f1"]),
-    ("CC-BY-SA-4.0", ["6fd32d7fe30fa66c101714769c97e3e375bdf90cc19532508e2dfb4d98a92a9d",
-                      "9eee7243d1af3273a74046cb66f0634f17c84d07486386c78362042b0e1251cf"]),
-    ("CC0-1.0", ["96bdc7f63190fb4bd1ae584b890300ed7517d858b34c945642a3b9b2f1612a5f"]),
-    ("GPL-2.0", ["724c8299687866f11de217ce9f08e16805bc84b71e66d8c4ea1307d371e33a4f",
-                 "aa997bc1c3422ccdc7ccabdc6f9aaa9ce2ebeed7be208887d2b13ff901326c75",
-                 "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821"]),
-    ("GPL-3.0", ["093bb37bff6533bc1f91f57d671e3e2cc9e4e27afc1293808fddc861a6d15329",
-                 "133f52d70130d8be9966b3c325153b96eab9254b0fe5369439fff044e98c5d3a",
-                 "607c705f9768e313af3bc7846c6815e61bce971f831a5fd61344a150e8f32b08",
-                 "e4d05bf40328dcf4427a2e34afc0d98812cd2def0f801c2c406d7fd195268aaf"]),
+                    "6bf1b72dc212a2aeed6fd92a422e22e595d5230db58fbabfdcf0963978a42f84",
+                    "6fb8411669deea22294b6190fad00b8e39899d0b7b6c5cf97a3b15b47e129c38",
+                    "75acde0fb516a7ba4597dfc23680cf78281f7fae7f3b74a78e06ef83c1c375c6",
+                    "f9138026e58bdb767e6c6e974637ff9aacbaedf2695e30fef144e5d7d84448ff"]),
+    ("CC-BY-SA-4.0", ["6fd32d7fe30fa66c101714769c97e3e375bdf90cc19532508e2dfb4d98a92a9d"]),
+    ("CC0-1.0", ["cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e"]),
+    ("GPL-2.0", ["1152ef090ac87d261615d5735711392f93ce1a8d8ba7584fd0bbf1dd29ca3139",
+                 "184a2335deb42be227f71e5c7b70fa8e6b78c0b7d1b520cf7403fea9a83c833b",
+                 "34cacbc5d4c8288f220e8dfade5276e6f76704f67150b4388c9ed3e3ff88cd90",
+                 "44e3a67d6462e1e12533637efc3df0e861641a6b2dc9a7fcc744eefe00598168",
+                 "65480c363fb3a863d7d2e1661c045bfdd0c907f410bd026ca2b90213cbe0a197",
+                 "96a5003e7d708dea4cff7f58b2f8d6d081d57e77de67dc46669102dc513bc892",
+                 "9e0d19ebb4d1e8ad19417429bc93e87b087671ae0903e46275ea3e669f5f1481",
+                 "a62ec802fe31324a8dfae0cfe6ff55eb39a5258ee37a833a95ebd68719923304",
+                 "aeb94751b530bbd27bc9ec9d2e055743a86e6d71ca3e5a558cc79d3b27754b87",
+                 "e16f0470a8f4003707331e6085c46359cf1b402d044941dc8d24fe4275722170",
+                 "f1412332f5361d2a392bb637c3844ed3a32b7d701ac0e7abacce50b34a9a3afb"]),
+    ("GPL-3.0", ["03ce20483c17d6469ab298c51c038562fb10ee6f2c72c07fb612e3bb0b0f42e4",
+                 "092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191",
+                 "3e1ad9def86fb7fa8ac9b34df338c2422e3dcdc857d8ef37273d3965ed961e35",
+                 "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636"]),
+    ("LGPL-2.1", ["48e60ff43c5035c8b1c8eaf75c5c828dc81ef71d95b8940760328f260e1f2d47",
+                  "7edc36d96fb714ef3c18312b5f2483a97085463f69aab5c83cee4ed3e7e60016",
+                  "a6742add8db4ff9ba6917da0bd1f95927436acfd65ae81933f1e9a859d38d9fa",
+                  "d00d08192018b2217de04b223449941a18a7cb07d0c025393948065a12eb0fb2"]),
     ("LGPL-3.0", ["aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"]),
-    ("MPL-2.0", ["958f21dc8dffc8ff8e2cd52fee0a8a694d6cbc45344ba2aa6e9802e632a8fc03",
-                 "95f6a0d094cf3da6a140310541c7b576789031b600469b70877b34f97918e4c9"]),
+    ("MPL-2.0", ["f82071285728ca3ec7685ee9bc4acdae0b8267142a4d20b8f1805eabedb4a98a"]),
 ]
 
 # SPDX identifier and the names that sentences use for the licence.
@@ -91,6 +99,7 @@ LICENCE_NAMES = [
     ("ISC", ["ISC License"]),
     ("GPL-2.0", ["GNU General Public License, version 2", "GPL version 2", "GPLv2"]),
     ("GPL-3.0", ["GNU General Public License, version 3", "GPL version 3", "GPLv3"]),
+    ("LGPL-2.1", ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"]),
     ("LGPL-3.0", ["GNU Lesser General Public License, version 3", "LGPLv3"]),
     ("AGPL-3.0", ["GNU Affero General Public License, version 3", "AGPLv3"]),
     ("MPL-2.0", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"]),

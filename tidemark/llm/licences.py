@@ -12,33 +12,41 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.licence_texts import LEADS, LICENCE_DIGESTS, LICENCE_NAMES, LICENCE_TEXTS
 
-# Lines that name a holder or reserve rights; they differ from copy to copy.
-_HOLDER_LINE = r"^\W*(copyright\b(?! (notice|holder|owner))|\(c\)|©|all rights reserved\W*$).*"
+# What a licence text says first, after the statement of who holds the rights.
+_OPENINGS = ["permission is hereby granted", "permission to use copy", "redistribution and use", "licensed under the",
+             "everyone is permitted to copy", "this program is free software", "this library is free software"]
+# A statement of who holds the rights differs from copy to copy. It runs up to the licence's opening words, at most
+# 1000 characters on, or stands at the end.
+_HOLDER = (rf"\b(?:copyright(?! (?:notice|holder|owner|license))|c \d{{4}})\b.{{0,1000}}?(?=\b(?:{'|'.join(_OPENINGS)}))"
+           r"|\b(?:copyright (?:c\b|\d{4})|c \d{4}).{0,100}$|\ball rights reserved\b")
 # Spellings that mean the same.
-_EQUIVALENT = [("licence", "license"), ("sub-license", "sublicense"), ("non-infringement", "noninfringement"),
-               ("non-commercial", "noncommercial"), ("favour", "favor"), ("https:", "http:"), ("&", " and ")]
+_EQUIVALENT = [("licence", "license"), ("sub license", "sublicense"), ("non infringement", "noninfringement"),
+               ("non commercial", "noncommercial"), ("favour", "favor"), ("https ", "http ")]
+# The known licences are sent to all tasks up to this many digests, about 100 MB.
+MOST_SENT = 1_000_000
 
 
-def canonical_line(line: Column) -> Column:
-    """A line in lower case and one spelling, its words parted by one space; empty for a copyright line."""
-    line = F.regexp_replace(F.lower(line), _HOLDER_LINE, "")
-    for spelling, usual in _EQUIVALENT:
-        line = F.replace(line, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(line, r"[^\p{L}\p{N}]+", " "))
-
+def canonical(text: Column) -> Column:
+    """The words of a text in lower case and one spelling, parted by one space, without copyright statements.
 
-def _lines(text: Column) -> Column:
-    return F.filter(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), canonical_line), lambda x: x != "")
+    Line breaks are white space like any other, so wrapping a text anew changes nothing.
+    """
+    text = F.replace(F.replace(F.lower(text), F.lit("&"), F.lit(" and ")), F.lit("©"), F.lit(" c "))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    for spelling, usual in _EQUIVALENT:
+        text = F.replace(text, F.lit(spelling), F.lit(usual))
+    return F.trim(F.regexp_replace(F.regexp_replace(text, _HOLDER, ""), " +", " "))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``(digest, licence)`` of the known licence texts, with and without title, and sentences that name one."""
-    texts = [(spdx, before + text) for spdx, title, text in LICENCE_TEXTS for before in ("", f"{title}\n")]
+    texts = [(spdx, f"{before}\n{text}") for spdx, title, text in LICENCE_TEXTS
+             for before in ("", title, f"The {title}", f"{title} ({spdx})", f"The {title} ({spdx})")]
     texts += [(spdx, f"{lead} {article}{name}") for spdx, names in LICENCE_NAMES for name in names for lead in LEADS
               for article in ("", "the ") if lead or not article]
     digests = [(digest, spdx) for spdx, known in LICENCE_DIGESTS for digest in known]
     return spark.createDataFrame(texts, "licence string, text string") \
-        .select(F.sha2(F.array_join(_lines(F.col("text")), " "), 256).alias("digest"), "licence") \
+        .select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "licence") \
         .union(spark.createDataFrame(digests, "digest string, licence string")) \
         .groupBy("digest").agg(F.min("licence").alias("licence"))
 
@@ -53,11 +61,13 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     empty texts match nothing. Other columns of ``docs`` are not read.
     """
     known = known_licences(docs.sparkSession) if known is None else known
-    lines = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                        _lines(F.col(text_col)).alias("lines"))
-    whole = F.array(F.struct(F.lit(True).alias("entire"), F.sha2(F.array_join("lines", " "), 256).alias("digest")))
-    each = F.transform("lines", lambda x: F.struct(F.lit(False).alias("entire"), F.sha2(x, 256).alias("digest")))
-    asked = lines.select("row", "id", F.explode(F.array_distinct(F.concat(whole, each))).alias("asked")) \
+    known = F.broadcast(known) if known.count() <= MOST_SENT else known
+    lines = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), canonical), lambda x: x != ""))
+    part = lambda entire, words: F.struct(F.lit(entire).alias("entire"), F.sha2(words, 256).alias("digest"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                           F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    asked = numbered.select("row", "id", F.explode(F.concat(
+        F.array(part(True, canonical(F.col("text")))), F.transform(lines, lambda x: part(False, x)))).alias("asked")) \
         .select("row", "id", "asked.*")
     # Only the row for the entire text and lines that are a licence leave their task.
     found = asked.join(known, "digest", "left").where("entire or licence is not null")
