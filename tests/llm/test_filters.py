@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_DOCUMENTS
 from tidemark.llm import contamination
@@ -18,7 +19,8 @@ from tidemark.llm.fm_index import FMIndex
 from tidemark.llm.licence_texts import LICENCE_TEXTS
 from tidemark.llm.licences import scan_licences
 from tidemark.llm.main_text import extract_main_text, main_text
-from tidemark.llm.quality import fit_quality, score_quality
+from tidemark.llm.passages import FEATURES
+from tidemark.llm.quality import QualityModel, fit_quality, score_quality
 from tidemark.llm.url_rules import judge_urls
 
 
@@ -198,6 +200,42 @@ def test_quality_on_held_out_clutter(spark, documents):
     assert len(odd) == len(ODD_DOCUMENTS) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_quality_gradients_match_small_steps():
+    rng = np.random.default_rng(4)
+    model = QualityModel(hidden=5, attention=3)
+    model.weights = {k: rng.normal(size=v.shape) * 0.5 for k, v in model.weights.items()}
+    features, owner = rng.normal(size=(9, FEATURES)), np.array([0, 0, 0, 0, 1, 2, 2, 2, 2])
+    labels = np.array([1.0, 0.0, 1.0])
+
+    def loss():
+        score = model.score(*model.sums(features, owner, 3))
+        return -np.mean(labels * np.log(score) + (1 - labels) * np.log(1 - score))
+
+    for name, gradient in model._gradients(features, owner, labels).items():
+        values = model.weights[name].reshape(-1)
+        for i in rng.integers(0, len(values), 6):
+            kept, step = values[i], 1e-5
+            values[i] = kept + step
+            above = loss()
+            values[i] = kept - step
+            below = loss()
+            values[i] = kept
+            assert abs((above - below) / (2 * step) - gradient.reshape(-1)[i]) < 1e-6, name
+
+
+def test_quality_learns_from_all_passages_of_whole_documents(spark, monkeypatch):
+    bags = []
+    monkeypatch.setattr(QualityModel, "fit", lambda self, found, labels: bags.append(sorted(map(len, found))))
+    # 64 words make a passage; id 3 is there twice, and id 4 has more passages than are wanted.
+    rows = [(1, "word " * 64 * 50), (2, ""), (3, "a"), (3, "a"), (4, "word " * 64 * 70), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    fit_quality(docs, labels, most_passages=60)
+    fit_quality(docs, labels)
+    fit_quality(docs, labels, most_documents=3)
+    assert bags[:2] == [[1, 1, 1, 50], [1, 1, 1, 50, 70]] and len(bags[2]) == 3
+
+
 def test_quality_without_labels_keeps_everything(documents, spark):
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id bigint, quality int")
     assert all(r.score > 0.9 for r in score_quality(documents, fit_quality(documents, labels)).collect())

@@ -56,6 +56,16 @@ def test_taken_documents_hold_the_planned_words(documents):
     assert taken.columns == documents.columns and +found == +planned
 
 
+def test_taken_documents_keep_columns_named_like_the_plans(documents):
+    names = ["size", "taken", "rows", "row_hash", "copies", "target"]
+    table = documents.withColumns({name: F.lit(i) for i, name in enumerate(names)}) \
+        .withColumn("notes", F.create_map(F.lit("source"), F.col("source")))
+    taken = take_mix(table, plan_mix(table, F.lit(1), block_words=4, shard_items=2))
+    rows = taken.collect()
+    assert taken.columns == table.columns and rows
+    assert all([r[name] for name in names] == list(range(6)) and r.notes == {"source": r.source} for r in rows)
+
+
 def test_mix_of_an_empty_table_and_of_texts_without_words(spark, documents):
     assert plan_mix(documents.limit(0), F.lit(1)).collect() == []
     blank = documents.where("doc_id in (3, 4, 5)")

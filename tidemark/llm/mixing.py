@@ -79,8 +79,9 @@ def _items(docs: DataFrame, id_col: str, source_col: str, text_col: str) -> Data
 
 
 def row_hash(docs: DataFrame) -> Column:
-    """A hash of all columns that tells rows apart."""
-    return F.xxhash64(F.struct(*(F.col(f"`{c}`") for c in docs.columns)))
+    """A hash of all columns that tells rows apart. Maps have no hash of their own and are taken as JSON."""
+    plain = lambda f: F.to_json(F.struct(F.col(f"`{f.name}`"))) if "map<" in f.dataType.simpleString() else F.col(f"`{f.name}`")
+    return F.xxhash64(F.struct(*(plain(f).alias(f"c{i}") for i, f in enumerate(docs.schema))))
 
 
 def plan_mix(docs: DataFrame, weigh: Column, ratio: float = 1.0, most_repeats: float = 2.0, block_words: int = 64,
@@ -144,7 +145,10 @@ def take_mix(docs: DataFrame, plan: DataFrame, text_col: str = "text") -> DataFr
     document at the edge of a quota appears with its first words only. A
     document without words cannot be taken and is left out.
     """
-    wanted = per_row(plan.where("taken > 0")).groupBy("row_hash", "size", "taken").agg(F.count("*").alias("rows"))
+    # All that comes from the plan stays under two names, so that ``docs`` may have columns named like the plan's.
+    wanted = per_row(plan.where("taken > 0")).groupBy("row_hash", "size", "taken").agg(F.count("*").alias("rows")) \
+        .select(F.col("row_hash").alias("__row_hash"), F.struct("size", "taken", "rows").alias("__mix"))
+    size, times, rows = (F.col(f"__mix.{c}") for c in ("size", "taken", "rows"))
     # Identical rows leave each task once; the plan says how often they come back.
     tagged = docs.withColumn("__row_hash", row_hash(docs))
     repeated = plan.where("copies > 1").select(F.col("row_hash").alias("__row_hash")).distinct()
@@ -152,9 +156,9 @@ def take_mix(docs: DataFrame, plan: DataFrame, text_col: str = "text") -> DataFr
     merged = tagged.join(repeated, "__row_hash", "left_semi").groupBy("__row_hash").agg(
         *(F.first(f"`{c}`").alias(c) for c in docs.columns)).select(tagged.columns)
     words = F.regexp_extract_all(F.col(f"`{text_col}`"), F.lit(rf"[\x20\x09-\x0D]*{_WORD}"), F.lit(0))
-    part = F.array_join(F.slice(words, F.lit(1), (F.col("taken") % F.col("size")).cast("int")), "")
-    whole = F.array_repeat(F.col(f"`{text_col}`"), F.floor(F.col("taken") / F.col("size")).cast("int"))
-    texts = F.when(F.col("taken") % F.col("size") == 0, whole).otherwise(F.concat(whole, F.array(part)))
-    taken = single.unionByName(merged).join(wanted, F.col("__row_hash") == F.col("row_hash"))
-    return taken.withColumn("__text", F.explode(F.flatten(F.array_repeat(texts, F.col("rows").cast("int"))))) \
+    part = F.array_join(F.slice(words, F.lit(1), (times % size).cast("int")), "")
+    whole = F.array_repeat(F.col(f"`{text_col}`"), F.floor(times / size).cast("int"))
+    texts = F.when(times % size == 0, whole).otherwise(F.concat(whole, F.array(part)))
+    return single.unionByName(merged).join(wanted, "__row_hash") \
+        .withColumn("__text", F.explode(F.flatten(F.array_repeat(texts, rows.cast("int"))))) \
         .select(*(F.col("__text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))

@@ -12,18 +12,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.passages import FEATURES, passage_features
 from tidemark.llm.tasks import shards
+from tidemark.sinks.files import materialize
 from tidemark.sources.tables import spread
 
 # Text bytes described at once; a longer text is scored in pieces that end at white space.
 _PIECE = 1 << 19
-# Bounds of the training sample.
+# Bounds of the training sample: labelled documents, and passages of all of them together (about 50 MB).
 MOST_DOCUMENTS = 8_000
-MOST_PASSAGES = 32
+MOST_PASSAGES = 250_000
 
 
 class QualityModel:
@@ -76,7 +77,7 @@ class QualityModel:
         """Train on one feature matrix per document with Adam steps."""
         every = np.concatenate(bags)
         self.center, self.scale = every.mean(0), np.maximum(every.std(0), 1e-3)
-        rng, step, epochs = np.random.default_rng(seed), 0, -(-steps * batch // len(bags))
+        rng, step, epochs = np.random.default_rng(seed), 0, -(-steps // -(-len(bags) // batch))
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for epoch in range(epochs):
             order = rng.permutation(len(bags))
@@ -104,13 +105,16 @@ def _pieces(text: bytes) -> list[bytes]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", most_documents: int = MOST_DOCUMENTS) -> QualityModel:
+                label_col: str = "quality", most_documents: int = MOST_DOCUMENTS,
+                most_passages: int = MOST_PASSAGES) -> QualityModel:
     """A model of ``labels(id, label)`` with labels 0 and 1, learned from the texts of ``docs``.
 
-    Training takes at most ``most_documents`` labelled documents, chosen by a
-    hash of their id, and of a long document ``MOST_PASSAGES`` passages spread
-    over its text. Other labels and null ids are passed over. Without any
-    labelled document the model finds every text good.
+    Training takes labelled documents in the order of a hash of their id, each
+    with all its passages, as long as there are at most ``most_documents`` of
+    them with ``most_passages`` passages together; a document with more passages
+    than that is passed over. Of documents with one id, one is taken. Other
+    labels and null ids are passed over. Without any labelled document the model
+    finds every text good.
     """
     label = F.col(label_col)
     chosen = labels.where(label.isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")) \
@@ -121,16 +125,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shards(batches, "text", _PIECE):
-            bags = []
-            for text in batch.column("text").to_pylist():
-                found = np.concatenate([passage_features([p])[0] for p in _pieces(text or b"")])
-                bags.append(found[np.unique(np.linspace(0, len(found) - 1, MOST_PASSAGES).astype(int))].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(bags, pa.binary())],
-                                             ["id", "label", "bag"])
-
-    # Ids can repeat in ``docs``, so the sample is bounded once more.
-    found = rows.mapInArrow(describe, f"id {rows.schema['id'].dataType.simpleString()}, label int, bag binary") \
-        .orderBy(F.xxhash64("id"), "bag").limit(most_documents).select("label", "bag").collect()
+            bags = [np.concatenate([passage_features([p])[0] for p in _pieces(text or b"")])
+                    for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("label"), pa.array([len(b) for b in bags], pa.int64()),
+                 pa.array([b.tobytes() if len(b) <= most_passages else None for b in bags], pa.binary())],
+                ["id", "label", "passages", "bag"])
+
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, label int, passages bigint, bag binary"
+    described = materialize(rows.mapInArrow(describe, schema).where("bag is not null")
+                            .withColumn("row", F.monotonically_increasing_id()), "labelled-passages")
+    # One row per id, so at most ``most_documents`` rows without their bags are put in order.
+    in_order = Window.orderBy(F.xxhash64("id"), "id")
+    taken = described.groupBy("id").agg(F.min(F.struct(F.xxhash64("bag"), "row", "passages")).alias("of")) \
+        .select("of.row", F.row_number().over(in_order).alias("place"), F.sum("of.passages").over(in_order).alias("total")) \
+        .where(F.col("total") <= most_passages)
+    found = sorted(described.join(F.broadcast(taken), "row").select("place", "label", "bag").collect())
     model = QualityModel()
     if found:
         bags = [np.frombuffer(r["bag"], np.float32).reshape(-1, FEATURES) for r in found]
