@@ -7,6 +7,9 @@ digests, and a join with the digests of known licences finds them.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +34,14 @@ def canonical(text: Column) -> Column:
 
     Line breaks are white space like any other, so wrapping a text anew changes nothing.
     """
-    text = F.replace(F.replace(F.lower(text), F.lit("&"), F.lit(" and ")), F.lit("©"), F.lit(" c "))
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    lower = F.lower(text)
+    words = F.regexp_replace(F.replace(F.replace(lower, F.lit("&"), F.lit(" and ")), F.lit("©"), F.lit(" c ")),
+                             r"[^\p{L}\p{N}]+", " ")
     for spelling, usual in _EQUIVALENT:
-        text = F.replace(text, F.lit(spelling), F.lit(usual))
-    return F.trim(F.regexp_replace(F.regexp_replace(text, _HOLDER, ""), " +", " "))
+        words = F.replace(words, F.lit(spelling), F.lit(usual))
+    # The search for statements is slow, and few texts have a word or mark of one.
+    marked = reduce(or_, (F.contains(lower, F.lit(mark)) for mark in ("copyright", "(c)", "©", "reserved")))
+    return F.trim(F.when(marked, F.regexp_replace(F.regexp_replace(words, _HOLDER, ""), " +", " ")).otherwise(words))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
