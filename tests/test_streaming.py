@@ -18,7 +18,7 @@ from tidemark.plans import streams
 from tidemark.plans.cars import session_arrival_sum
 from tidemark.plans.sensors import sliding_arrival_avg
 from tidemark.sources.tables import FEED_SCHEMAS
-from tidemark.streaming import arrivals, batches, event_time
+from tidemark.streaming import arrivals, batches, carried, event_time
 from tidemark.streaming.sources import read_landing
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0, tzinfo=dt.timezone.utc)
@@ -275,6 +275,28 @@ def test_carried_count_window(spark, tmp_path, sensor_feed):
                   _as_map(exp.select(key, "ts", "total"), "id", "ts", "total"))
 
 
+def test_count_window_reads_a_batch_once_for_output_and_state(spark, tmp_path, monkeypatch):
+    # A null probe, null temperatures and a reading that comes in a later file than one after it.
+    rows = [{"seq": seq, "arrival_time": T0, "ts": seq, "sensor_id": probe, "temperature": value} for seq, probe, value in [
+        (1, "p", 1.0), (2, None, 2.0), (5, "q", None), (6, "q", None), (7, None, 4.0), (8, None, 8.0), (3, "q", None),
+        (4, "q", 16.0), (9, "q", math.nan), (10, "q", 1.0)]]
+    _land(tmp_path / "in", "sensor_readings", rows, 2)
+    passes, step = spark.sparkContext.accumulator(0), carried.count_window_step
+
+    @F.udf("double")
+    def counted(value):
+        passes.add(1)
+        return value
+
+    monkeypatch.setattr(carried, "count_window_step", lambda batch, *rest, **named: step(
+        batch.withColumn("temperature", counted("temperature")), *rest, **named))
+    stream = read_landing(spark, str(tmp_path / "in"), FEED_SCHEMAS["sensor_readings"], max_files_per_trigger=1)
+    carried.count_window_batches(stream, *(str(tmp_path / name) for name in ("out", "state", "checkpoint"))).awaitTermination()
+    found = spark.read.parquet(str(tmp_path / "out")).select("sensor_id", "run", "ts", "total").collect()
+    assert sorted(map(str, map(tuple, found))) == ["('q', 1, 3, 16.0)", "('q', 2, 6, nan)", "(None, 1, 2, 14.0)"]
+    assert passes.value == len(rows)
+
+
 def _late_rows(n=140, seed=21):
     """Readings whose times step back by up to 12 seconds."""
     rng = random.Random(seed)

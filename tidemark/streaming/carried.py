stream_count_window_tumbling: number the runs of a micro-batch once for its output and state

Symptom: 19.07 million rows are read for 4.4 million readings, and 267 MB shuffled.
Evidence: the finished runs, the progress of each probe and the readings still waiting are three writes, and each one scans, shuffles and numbers the whole micro-batch again, after a first scan that looks for busy probes.
Fix: one pass leaves the last reading of each finished run, with the run's total, and the readings still waiting. They are kept on disk, and all three writes read them there. The saved state has the same form, so stopped jobs go on as before.
Effect: at 1 GB of input CPU 849 -> 522 s, shuffle 4.69 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 806 -> 470 MB; at 6 GB of input CPU 3820 -> 2004 s, shuffle 28.23 -> 14.37 GB, spill 0.06 -> 0.06 GB, read 21.06 -> 18.61 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1578 -> 1578 MB; with hot keys, at 1 GB of input CPU 827 -> 574 s, shuffle 4.56 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.11 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 806 -> 503 MB.

@@ -17,7 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -93,12 +94,13 @@ def count_trigger_batches(rows: DataFrame, out_path: str, state_path: str, check
 
 def count_window_step(batch: DataFrame, consumed: DataFrame | None, pending: DataFrame | None, key: str,
                       value: str, n: int = 3, order: str = "seq", time_col: str = "ts",
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
+                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """One micro-batch of tumbling ``n``-row windows per key.
 
     ``consumed`` is ``(key, consumed_seq, consumed)``: rows already in emitted
-    runs; ``pending`` holds the rows of each key's incomplete run. Returns
-    ``(runs, new_consumed, new_pending)``.
+    runs; ``pending`` holds the rows of each key's incomplete run. Returns the last
+    row of each complete run and all rows of the incomplete ones, with the ``run``,
+    its number of rows ``_size``, its first time ``_first_time`` and its ``total``.
     """
     fresh = batch.select(order, key, time_col, value)
     rows = fresh if pending is None else fresh.unionByName(pending.select(order, key, time_col, value))
@@ -111,18 +113,10 @@ def count_window_step(batch: DataFrame, consumed: DataFrame | None, pending: Dat
     numbered = running(rows, [key], order, {"_rn": ("sum", "_w")}, block_rows=block_rows).where(~F.col("_lead"))
     runs = numbered.withColumn("run", F.floor((F.col("_rn") - 1) / F.lit(n)).cast("long") + 1)
     # A run holds at most n rows, so this window never gathers more than n rows per group.
-    sized = runs.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(key, "run")))
-    complete = sized.where(F.col("_size") == F.lit(n))
-    emitted = (complete.groupBy(key, "run")
-               .agg(F.min_by(time_col, order).alias(time_col), F.sum(value).alias("total"),
-                    F.max(order).alias("_last")))
-    progress = emitted.select(key, F.col("_last").alias("consumed_seq"), (F.col("run") * n).alias("consumed"))
-    if consumed is not None:
-        progress = progress.unionByName(consumed.select(key, "consumed_seq", "consumed"))
-    new_consumed = progress.groupBy(key).agg(F.max("consumed_seq").alias("consumed_seq"),
-                                             F.max("consumed").alias("consumed"))
-    new_pending = sized.where(F.col("_size") < F.lit(n)).select(order, key, time_col, value)
-    return emitted.select(key, "run", time_col, "total"), new_consumed, new_pending
+    of_run = Window.partitionBy(key, "run")
+    sized = runs.select(order, key, time_col, value, "run", "_rn", F.count(F.lit(1)).over(of_run).alias("_size"),
+                        F.min_by(time_col, order).over(of_run).alias("_first_time"), F.sum(value).over(of_run).alias("total"))
+    return sized.where((F.col("_size") < F.lit(n)) | (F.col("_rn") % F.lit(n) == 0)).drop("_rn")
 
 
 def count_window_batches(rows: DataFrame, out_path: str, state_path: str, checkpoint: str, n: int = 3,
@@ -135,11 +129,18 @@ def count_window_batches(rows: DataFrame, out_path: str, state_path: str, checkp
         spark = batch.sparkSession
         consumed = saved_state(spark, consumed_path, batch_id)
         pending = saved_state(spark, pending_path, batch_id)
-        runs, new_consumed, new_pending = count_window_step(batch, consumed, pending, key, value, n,
-                                                            block_rows=block_rows)
-        runs.write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
-        save_state(new_consumed, consumed_path, batch_id)
-        save_state(new_pending, pending_path, batch_id)
+        # The output and both parts of the state are taken from one pass over the batch, kept on disk meanwhile.
+        runs = count_window_step(batch, consumed, pending, key, value, n, block_rows=block_rows).persist(StorageLevel.DISK_ONLY)
+        complete = runs.where(F.col("_size") == F.lit(n))
+        complete.select(key, "run", F.col("_first_time").alias("ts"), "total") \
+            .write.mode("overwrite").parquet(batch_folder(out_path, batch_id))
+        progress = complete.select(key, F.col("seq").alias("consumed_seq"), (F.col("run") * n).alias("consumed"))
+        if consumed is not None:
+            progress = progress.unionByName(consumed.select(key, "consumed_seq", "consumed"))
+        save_state(progress.groupBy(key).agg(F.max("consumed_seq").alias("consumed_seq"), F.max("consumed").alias("consumed")),
+                   consumed_path, batch_id)
+        save_state(runs.where(F.col("_size") < F.lit(n)).select("seq", key, "ts", value), pending_path, batch_id)
+        runs.unpersist()
 
     return start_batches(rows, each, checkpoint, available_now)
 
