@@ -156,6 +156,29 @@ def test_arrival_windows_lose_no_row(spark, tmp_path, files):
             assert found.select(columns).exceptAll(expected.select(columns)).count() == 0
 
 
+@pytest.mark.parametrize("size, slide", [("3 seconds", "1 second"), ("5 seconds", "2 seconds"), ("1 day", None)])
+def test_arrival_windows_are_grouped_by_their_start_alone(spark, size, slide):
+    # Arrivals around the start of a stretch, before 1970 and on a day of 23 hours; repeated seqs with other times; null and NaN.
+    rows = [(seq, None if at is None else round(at * 1_000_000), ts, probe, value) for seq, at, ts, probe, value in [
+        (1, 598.0, 1, "a", 1.0), (2, 599.999999, 9, "a", None), (2, 599.5, 7, "a", 4.0), (2, 600.0, 8, "a", 8.0), (3, 601.5, None, "a", 2.0),
+        (1, 1774746000.0, 5, None, None), (4, 1774749600.0, 6, None, math.nan), (5, -0.5, 4, "b", 3.0), (7, None, 2, "b", 1.0)]]
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.createDataFrame(rows, "seq long, at long, ts long, sensor_id string, value double") \
+            .withColumn("arrival_time", F.timestamp_micros("at"))
+        windows = arrivals.Windows(["sensor_id"], {"mean": ("avg", "value"), "n": ("rows", None)}, size=size, slide=slide, carry="last")
+        pieces = windows.pieces(df)
+        plain = df.groupBy("sensor_id", F.window("arrival_time", size, slide).alias("w")).agg(
+            F.max(F.struct("seq", "ts")).alias("last"), F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n")).select(
+            "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "last.ts", "mean", "n")
+        times = [F.unix_micros("window_start").alias("start"), F.unix_micros("window_end").alias("end"), "sensor_id", "ts", "mean", "n"]
+        assert sorted(map(str, windows.results(pieces).select(times).collect())) == sorted(map(str, plain.select(times).collect()))
+        plan = pieces._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not any("window#" in line for line in plan if "Sort [" in line or "Exchange" in line)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_open_windows_can_be_left_out(spark, tmp_path):
     at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
     rows = [{"seq": i, "arrival_time": at(t), "ts": i, "car_id": 7, "value": 1.0} for i, t in enumerate([0, 1, 3, 9, 9.5])]

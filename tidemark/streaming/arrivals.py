@@ -44,10 +44,12 @@ class Windows(NamedTuple):
     def pieces(self, rows: DataFrame) -> DataFrame:
         if self.gap:
             return session_pieces(rows, self.keys, F.col(self.arrival), self.gap, self.parts, STRETCH_S)
-        window = F.window(self.arrival, self.size, self.slide)
-        stretch = F.floor(F.unix_micros("_w.start") / F.lit(STRETCH_S * 1_000_000)).cast("long")
-        return rows.groupBy(*self.keys, window.alias("_w")).agg(*self.parts.made).select(
-            *self.keys, stretch.alias("_cut"), F.col("_w.start").alias("_start"), F.col("_w.end").alias("_end"), *self.parts.names)
+        # The start alone stands for a window in the grouping: what is sorted and shuffled is narrower without its end.
+        start = F.window(self.arrival, self.size, self.slide).getField("start")
+        length = F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {self.size}"))
+        stretch = F.floor(F.unix_micros("_start") / F.lit(STRETCH_S * 1_000_000)).cast("long")
+        return rows.groupBy(*self.keys, start.alias("_start")).agg(*self.parts.made).select(
+            *self.keys, stretch.alias("_cut"), "_start", F.timestamp_micros(F.unix_micros("_start") + length).alias("_end"), *self.parts.names)
 
     def merged(self, pieces: DataFrame) -> DataFrame:
         if self.gap:
